@@ -1,0 +1,23 @@
+-- Comma-separated word counts over the newest visible files under /landing/words/,
+-- stated in DuckDB SQL over the landed_files table.
+WITH newest AS (
+    SELECT path, content
+    FROM landed_files f
+    WHERE starts_with(path, '/landing/words/')
+      AND NOT regexp_matches(path, '/[._][^/]*$')
+      AND modificationTime = (SELECT max(modificationTime) FROM landed_files g WHERE g.path = f.path)
+), texts AS (
+    SELECT path, decode(content) AS t FROM newest
+), bodies AS (
+    SELECT path, CASE WHEN suffix(t, chr(10)) THEN left(t, length(t) - 1) ELSE t END AS body
+    FROM texts WHERE t <> ''
+), raw_lines AS (
+    SELECT path, unnest(string_split(body, chr(10))) AS raw FROM bodies
+), lines AS (
+    SELECT CASE WHEN suffix(raw, chr(13)) THEN left(raw, length(raw) - 1) ELSE raw END AS line
+    FROM raw_lines
+), tokens AS (
+    SELECT unnest(string_split(rtrim(line, ','), ',')) AS word
+    FROM lines WHERE line = '' OR rtrim(line, ',') <> ''
+)
+SELECT word, CAST(count(*) AS BIGINT) AS cnt FROM tokens GROUP BY word
