@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.tokenize import tokenize, word_count
+from tidepool.plans import sql_views
 from tidepool.plans.word_counts import LINES_FOLDER, WORDS_FOLDER, comma_word_counts
 from tidepool.session import new_work_dir
 from tidepool.sinks.text import labelled, pair_text, write_lines
@@ -141,3 +142,39 @@ def word_count_both_ways(spark: SparkSession, folder: str, work: str) -> tuple[D
     run_to_end(keep_totals(counts, f"{work}/totals", f"{work}/checkpoint"))
     streamed = current_totals(spark, f"{work}/totals", ["word"], ["cnt"], "word string, cnt bigint")
     return batch, streamed
+
+
+# ------------------------------------------------------------------ DuckDB statements of the results
+
+LINE_FILE_LINES_SQL = f"""
+WITH {sql_views.file_lines(sql_views.newest_visible_files(LINES_FOLDER))}
+SELECT path, CAST(line_no AS BIGINT) AS line_no, line FROM lines"""
+
+WORD_FILE_LINES_SQL = f"""
+WITH {sql_views.file_lines(sql_views.newest_visible_files(WORDS_FOLDER))}
+SELECT path, CAST(line_no AS BIGINT) AS line_no, line FROM lines"""
+
+COMMA_TOKENS_SQL = f"""
+WITH {sql_views.file_lines(sql_views.newest_visible_files(WORDS_FOLDER))}
+SELECT path, CAST(line_no AS BIGINT) AS line_no, CAST(pos AS INTEGER) AS pos, word, 1 AS one
+FROM ({sql_views.tokens_of('lines', 'path, line_no', ',')})"""
+
+EVERY_VERSION_LINES_SQL = f"""
+WITH {sql_views.file_lines(sql_views.every_visible_version(LINES_FOLDER))}
+SELECT path, modificationTime, CAST(line_no AS BIGINT) AS line_no, line FROM lines"""
+
+LABELLED_WORD_COUNTS_SQL = f"""
+WITH {sql_views.file_lines(sql_views.newest_visible_files(WORDS_FOLDER))},
+tokens AS ({sql_views.tokens_of('lines', 'path', ',')})
+SELECT word, '{RESULT_LABEL}> (' || word || ',' || CAST(count(*) AS VARCHAR) || ')' AS text
+FROM tokens GROUP BY word"""
+
+READ_TWICE_SQL = f"""
+WITH {sql_views.file_lines(sql_views.newest_visible_files(LINES_FOLDER))}
+SELECT label, path, CAST(line_no AS BIGINT) AS line_no, line
+FROM lines, (VALUES ('{STREAM_LABEL}'), ('{BATCH_LABEL}')) AS labels(label)"""
+
+SPACE_WORD_COUNTS_OF_FILES_SQL = f"""
+WITH {sql_views.file_lines(sql_views.newest_visible_files(LINES_FOLDER))},
+tokens AS ({sql_views.tokens_of('lines', 'path', ' ')})
+SELECT word, CAST(count(*) AS BIGINT) AS cnt FROM tokens GROUP BY word"""

@@ -14,6 +14,7 @@ from tidepool.operators.indexing import with_position
 from tidepool.operators.running import running_total
 from tidepool.operators.tokenize import tokenize, with_one, word_count
 from tidepool.operators.udf import flat_map, map_filter
+from tidepool.plans import sql_views
 from tidepool.session import new_work_dir
 from tidepool.sinks import kv_store
 from tidepool.sinks.topics import message_columns, text_message_value
@@ -277,3 +278,62 @@ def line_kv_sink_job(spark: SparkSession, tables: str, work: str | None = None)
     writes = kv_store.as_writes(arrivals, F.col("conn_id"), F.col("line"), F.col("line_seq"))
     run_to_end(kv_store.upsert_stream(writes, f"{work}/store", f"{work}/checkpoint"))
     return kv_store.read_store(spark, f"{work}/store")
+
+
+# ------------------------------------------------------------------ DuckDB statements of the results
+
+_TOKENS = sql_views.tokens_of("line_arrivals", "line_seq, conn_id", " ")
+
+SPACE_TOKENS_SQL = f"""
+SELECT line_seq, CAST(pos AS INTEGER) AS pos, word, 1 AS one FROM ({_TOKENS})"""
+
+SPLIT_LINE_TOKENS_SQL = f"""
+SELECT line_seq, {sql_views.java_split('line', ' ')} AS tokens FROM line_arrivals"""
+
+CONNECTION_TOKEN_TOTALS_SQL = f"""
+SELECT conn_id, CAST(sum(len({sql_views.java_split('line', ' ')})) AS BIGINT) AS total
+FROM line_arrivals GROUP BY conn_id"""
+
+RUNNING_CONNECTION_TOKEN_TOTALS_SQL = f"""
+SELECT line_seq, conn_id, tokens,
+       CAST(sum(tokens) OVER (PARTITION BY conn_id ORDER BY line_seq
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS total
+FROM (SELECT line_seq, conn_id, CAST(len({sql_views.java_split('line', ' ')}) AS INTEGER) AS tokens
+      FROM line_arrivals)"""
+
+RUNNING_WORD_COUNTS_SQL = f"""
+SELECT line_seq, CAST(pos AS INTEGER) AS pos, word,
+       CAST(count(*) OVER (PARTITION BY word ORDER BY line_seq, pos
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cnt
+FROM ({_TOKENS})"""
+
+SPACE_WORD_COUNTS_SQL = f"""
+SELECT word, CAST(count(*) AS BIGINT) AS cnt FROM ({_TOKENS}) GROUP BY word"""
+
+LINE_POSITIONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY line_seq) - 1 AS INTEGER) AS idx, line AS value
+FROM line_arrivals"""
+
+ARRIVED_LINES_SQL = "SELECT line_seq, line FROM line_arrivals"
+
+LINE_MESSAGES_SQL = f"""
+SELECT line_seq, '{TARGET_TOPIC}' AS topic, CAST(NULL AS BLOB) AS key, encode(line) AS value
+FROM line_arrivals"""
+
+VISIBLE_LINE_LENGTHS_SQL = """
+SELECT line_seq, CAST(length(line) AS INTEGER) AS n_chars FROM line_arrivals
+WHERE rtrim(line, ' ') <> ''"""
+
+NON_EMPTY_TOKENS_SQL = f"""
+SELECT line_seq, CAST(pos AS INTEGER) AS pos, word, CAST(length(word) AS INTEGER) AS len
+FROM ({_TOKENS}) WHERE word <> ''"""
+
+LATEST_CONNECTION_LINES_SQL = """
+SELECT conn_id AS key, line AS value, line_seq AS seq FROM (
+    SELECT *, row_number() OVER (PARTITION BY conn_id ORDER BY line_seq DESC) AS rn FROM line_arrivals)
+WHERE rn = 1"""
+
+LATEST_KEY_VALUES_SQL = """
+SELECT key, value, seq FROM (
+    SELECT *, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS rn FROM kv_updates)
+WHERE rn = 1"""

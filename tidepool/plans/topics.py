@@ -19,6 +19,7 @@ from tidepool.functions.event_json import parse_ad_event
 from tidepool.functions.text import utf8_bytes, utf8_text
 from tidepool.operators import sketches
 from tidepool.operators.tokenize import word_count
+from tidepool.plans import sql_views
 from tidepool.plans.word_counts import message_tokens
 from tidepool.session import new_work_dir
 from tidepool.sinks.text import labelled, write_lines
@@ -288,3 +289,51 @@ def topic_ingest_word_count(spark: SparkSession, tables: str, work: str | None =
     counts = word_count(message_tokens(stream))
     run_to_end(keep_totals(counts, f"{work}/totals", f"{work}/checkpoint"))
     return current_totals(spark, f"{work}/totals", ["word"], ["cnt"], "word string, cnt bigint")
+
+
+# ------------------------------------------------------------------ DuckDB statements of the results
+
+def _names(topic_list: list[str]) -> str:
+    return ", ".join(f"'{t}'" for t in topic_list)
+
+
+KEY_MESSAGE_SUMS_SQL = """
+SELECT key, CAST(count(*) AS BIGINT) AS messages,
+       CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS value_bytes
+FROM topic_log GROUP BY key"""
+
+CONSUMER_LAG_SQL = """
+SELECT c.group_id, c.topic, c."partition", c.next_offset, p.latest_offset,
+       p.latest_offset - c.next_offset AS lag
+FROM committed_offsets c LEFT JOIN partition_offsets p
+  ON c.topic = p.topic AND c."partition" = p."partition\""""
+
+COMPACTED_VIEW_SQL = """
+SELECT topic, "partition", key, "offset", value FROM (
+    SELECT *, row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) AS rn
+    FROM topic_log WHERE key IS NOT NULL)
+WHERE rn = 1 AND value IS NOT NULL"""
+
+SUBSCRIBED_MESSAGES_SQL = f"""
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType
+FROM topic_log WHERE topic IN ({_names(INGEST_TOPICS)})"""
+
+NON_NULL_VALUES_SQL = """
+SELECT topic, "partition", "offset", value FROM topic_log WHERE value IS NOT NULL"""
+
+RESUMED_AT_COMMIT_OR_END_SQL = f"""
+SELECT topic, "partition", "offset", value FROM ({sql_views.resumed(
+    INGEST_TOPICS, sql_views.group_starts(INGEST_GROUP, INGEST_TOPICS, 'latest'))})"""
+
+RESUMED_AT_COMMIT_OR_FIRST_SQL = f"""
+SELECT topic, "partition", "offset", value FROM ({sql_views.resumed(
+    RELAY_TOPICS, sql_views.group_starts(RELAY_GROUP, RELAY_TOPICS, None))})"""
+
+READ_BELOW_SNAPSHOT_SQL = f"""
+SELECT l.topic, l."partition", l."offset", l.value
+FROM topic_log l JOIN partition_offsets p ON l.topic = p.topic AND l."partition" = p."partition"
+WHERE l.topic IN ({_names(INGEST_TOPICS)}) AND l."offset" < p.latest_offset"""
+
+RELAY_SOURCE_MESSAGES_SQL = f"""
+SELECT topic AS src_topic, "partition" AS src_partition, "offset" AS src_offset, value
+FROM topic_log WHERE topic IN ({_names(RELAY_TOPICS)}) AND value IS NOT NULL"""
