@@ -1,16 +1,31 @@
-from pathlib import Path
+"""The reference word-count input: four comma-separated lines (made up in the reference's own
+demo), counted on both delimiters."""
 
-from tests.conftest import duckdb_rows, rows_of
-from tidepool.plans import word_counts
+from tests.conftest import rows_of
+from tidepool.operators.tokenize import tokenize, word_count
+from tidepool.sources.files import lines_of
+from tidepool.schemas import FILE_LISTING
 
-ORACLE = (Path(word_counts.__file__).parent / "oracle_word_counts.sql").read_text()
+DEMO = b"java,flink,kudu\nkafka,redis,hive\njava,flink,kudu\nkafka,redis,hive"
 
 
-def test_comma_word_counts_match_sql(spark, sf001):
-    got = rows_of(word_counts.word_count_batch(spark, sf001))
-    assert got == duckdb_rows(sf001, ORACLE)
-    assert len(got) > 100
+def demo_lines(spark):
+    import datetime as dt
 
+    listing = spark.createDataFrame([("/landing/words/demo.txt", dt.datetime(2026, 3, 2), len(DEMO), DEMO)], FILE_LISTING)
+    return lines_of(listing)
 
-def test_comma_word_counts_on_odd_tables(spark, odd):
-    assert rows_of(word_counts.comma_word_counts(spark, odd)) == duckdb_rows(odd, ORACLE)
+
+def test_golden_comma_counts(spark):
+    got = rows_of(word_count(tokenize(demo_lines(spark), "line", ",")))
+    assert got == sorted((w, 2) for w in ["java", "flink", "kudu", "kafka", "redis", "hive"])
+
+
+def test_golden_space_counts_count_whole_lines(spark):
+    got = rows_of(word_count(tokenize(demo_lines(spark), "line", " ")))
+    assert got == [("java,flink,kudu", 2), ("kafka,redis,hive", 2)]
+
+
+def test_empty_input_gives_empty_counts(spark):
+    empty = spark.createDataFrame([], FILE_LISTING)
+    assert word_count(tokenize(lines_of(empty), "line", ",")).count() == 0

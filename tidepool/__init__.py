@@ -16,3 +16,21 @@ Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    """Send this package's functions to executors by value.
+
+    Pandas UDFs, state functions and the user-defined source are defined in this package; with
+    by-value pickling, executors need not have the package installed or on their path.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()

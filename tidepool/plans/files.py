@@ -46,21 +46,27 @@ def changed_versions(listing: DataFrame, seen: DataFrame | None) -> DataFrame:
     return listing.join(seen.select("path", "modificationTime"), ["path", "modificationTime"], "left_anti")
 
 
-def watch_folder(spark: SparkSession, listing: DataFrame, folder: str, seen_table: str) -> DataFrame:
+def watch_folder(spark: SparkSession, listing: DataFrame, folder: str, work: str) -> DataFrame:
     """One look of a continuous folder watch: the lines of every visible file version under
-    ``folder`` that ``seen_table`` does not hold yet, each version read whole from its start.
+    ``folder`` that the watch has not seen yet, each version read whole from its start.
 
-    The versions found are appended to ``seen_table`` so that the next look skips them.
-    Returns ``path, modificationTime, line_no, line``.
+    The lines are written to a new table below ``work/lines`` first; only then are the versions
+    added to ``work/seen``, so a look that fails part way is simply repeated by the next one.
+    Returns ``path, modificationTime, line_no, line`` of this look.
     """
+    import uuid
+
+    seen_table = f"{work}/seen"
     try:
         seen = spark.read.parquet(seen_table)
     except Exception:
         seen = None
-    candidates = files.under_folder(listing, folder)
-    new = changed_versions(candidates, seen).select("path", "modificationTime", "content").checkpoint()
-    new.select("path", "modificationTime").write.mode("append").parquet(seen_table)
-    return files.lines_of(new, "modificationTime")
+    new = changed_versions(files.under_folder(listing, folder), seen)
+    out = f"{work}/lines/look={uuid.uuid4().hex}"
+    files.lines_of(new, "modificationTime").write.parquet(out)
+    looked = spark.read.parquet(out)
+    looked.select("path", "modificationTime").distinct().write.mode("append").parquet(seen_table)
+    return looked
 
 
 def text_reread_changed(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
@@ -68,7 +74,7 @@ def text_reread_changed(spark: SparkSession, tables: str, work: str | None = Non
     file again from its start reports them; each version seen is remembered in ``work``."""
     work = work or new_work_dir(spark, "text_reread_changed")
     listing = read_table(spark, tables, "landed_files")
-    return watch_folder(spark, listing, LINES_FOLDER, f"{work}/seen")
+    return watch_folder(spark, listing, LINES_FOLDER, work)
 
 
 def labelled_text_sink(spark: SparkSession, tables: str, label: str | None = RESULT_LABEL) -> DataFrame:

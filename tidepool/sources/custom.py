@@ -59,7 +59,11 @@ class SourcePartition(InputPartition):
         self.files = files
 
 
-def _read_partition(partition: SourcePartition) -> Iterator[tuple]:
+def _read_partition(partition: SourcePartition) -> Iterator:
+    """Arrow record batches of one source's rows: the record's fields flattened, with
+    ``has_event`` false for null records.  No row is converted to Python objects."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
     import pyarrow.dataset as ds
 
     if not partition.files:
@@ -68,24 +72,18 @@ def _read_partition(partition: SourcePartition) -> Iterator[tuple]:
     scanner = data.scanner(
         columns=["source_id", "event"], filter=ds.field("source_id") == partition.source_id
     )
-    try:
-        for batch in scanner.to_batches():
-            for row in batch.to_pylist():
-                event = row["event"]
-                if event is None:
-                    yield (row["source_id"], None, None, None, None, False)
-                    continue
-                info = event.get("eventInfo")
-                yield (
-                    row["source_id"],
-                    event.get("eventTime"),
-                    event.get("eventId"),
-                    event.get("eventType"),
-                    None if info is None else dict(info),
-                    True,
-                )
-    finally:
-        del scanner, data
+    for batch in scanner.to_batches():
+        if batch.num_rows == 0:
+            continue
+        event = batch.column("event")
+        fields = event.flatten()
+        names = [f.name for f in event.type]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("source_id")]
+            + [fields[names.index(n)] for n in ("eventTime", "eventId", "eventType", "eventInfo")]
+            + [pc.is_valid(event)],
+            names=["source_id", "eventTime", "eventId", "eventType", "eventInfo", "has_event"],
+        )
 
 
 class _BatchReader(DataSourceReader):
