@@ -52,8 +52,14 @@ def stream_table(
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder, asked of the file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+    """Whether ``path`` is a folder, asked of the Hadoop file system that holds it (local
+    paths are checked directly when no JVM gateway is at hand)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+    except Exception:
+        import os
+
+        return os.path.isdir(path.removeprefix("file:"))
