@@ -135,3 +135,34 @@ def test_kv_store_keeps_latest_per_key_and_ignores_replays(spark):
     run()
     got = rows_of(kv_store.read_store(spark, f"{work}/store"))
     assert got == sorted([("k1", "c", 3), ("k2", "b", 2), ("k1 ", None, 4), ("K1", "", 5)], key=repr)
+
+
+def test_kv_store_compaction_keeps_contents(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store = f"{work}/store"
+    batches = [
+        [("a", "1", 1), ("b", "2", 2)],
+        [("a", "3", 3), ("c", None, 4)],
+        [("b", "5", 5), ("a", "3", 3)],
+    ]
+    merge = kv_store.merge_into(store)
+    for batch_id, rows in enumerate(batches[:2]):
+        merge(spark.createDataFrame(rows, "key string, value string, seq bigint"), batch_id)
+    kv_store.compact_store(spark, store, 1)
+    merge(spark.createDataFrame(batches[2], "key string, value string, seq bigint"), 2)
+    want = sorted([("a", "3", 3), ("b", "5", 5), ("c", None, 4)], key=repr)
+    assert rows_of(kv_store.read_store(spark, store)) == want
+    # A replay of an already compacted batch changes nothing.
+    merge(spark.createDataFrame(batches[0], "key string, value string, seq bigint"), 0)
+    assert rows_of(kv_store.read_store(spark, store)) == want
+
+
+def test_word_totals_compaction(spark, line_folder):
+    from tidepool.schemas import WORD_COUNTS
+    from tidepool.streaming.totals import compact_totals
+
+    work, folder = line_folder
+    line_jobs.streaming_word_totals(line_stream(spark, folder), work)
+    compact_totals(spark, f"{work}/totals", ["word"], WORD_COUNTS, 1)
+    want = collections.Counter(w for line in LINES for w in java_split(line, " "))
+    assert rows_of(line_jobs.word_totals(spark, work)) == sorted(want.items(), key=repr)

@@ -20,6 +20,7 @@ from tidepool.sources import files
 from tidepool.sources.tables import read_table
 from tidepool.streaming.outputs import read_output
 from tidepool.streaming.runner import exactly_once_files, run_to_end
+from tidepool.schemas import WORD_COUNTS
 from tidepool.streaming.totals import current_totals, keep_totals
 
 RESULT_LABEL = "resultStream"
@@ -146,7 +147,7 @@ def word_count_both_ways(spark: SparkSession, folder: str, work: str) -> tuple[D
     batch = space_word_count(files.lines_of(files.read_folder(spark, folder)))
     counts = space_word_count(folder_stream_lines(spark, folder))
     run_to_end(keep_totals(counts, f"{work}/totals", f"{work}/checkpoint"))
-    streamed = current_totals(spark, f"{work}/totals", ["word"], ["cnt"], "word string, cnt bigint")
+    streamed = current_totals(spark, f"{work}/totals", ["word"], WORD_COUNTS)
     return batch, streamed
 
 

@@ -22,6 +22,7 @@ from tidepool.sources.tables import read_table, stream_table
 from tidepool.streaming.outputs import read_output
 from tidepool.streaming.runner import exactly_once_files, run_to_end
 from tidepool.streaming.state import running_totals
+from tidepool.schemas import WORD_COUNTS
 from tidepool.streaming.totals import current_totals, keep_totals
 
 INLINE_LETTERS = ["a", "b", "c", "d", "e", "f"]
@@ -223,7 +224,7 @@ def streaming_word_totals(line_stream: DataFrame, work: str) -> None:
 
 def word_totals(spark: SparkSession, work: str) -> DataFrame:
     """The current totals of a streaming word count run in ``work``."""
-    return current_totals(spark, f"{work}/totals", ["word"], ["cnt"], "word string, cnt bigint")
+    return current_totals(spark, f"{work}/totals", ["word"], WORD_COUNTS)
 
 
 def word_count_stream_totals(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:

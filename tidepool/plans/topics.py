@@ -27,6 +27,7 @@ from tidepool.sources import topics
 from tidepool.sources.tables import read_table, stream_table
 from tidepool.streaming.outputs import read_output
 from tidepool.streaming.runner import exactly_once_files, run_to_end
+from tidepool.schemas import WORD_COUNTS
 from tidepool.streaming.totals import current_totals, keep_totals
 
 INGEST_TOPICS = ["topic01", "topic02"]
@@ -288,7 +289,7 @@ def topic_ingest_word_count(spark: SparkSession, tables: str, work: str | None =
     stream = resumed_messages(spark, tables, work, INGEST_GROUP, ["topic01"], "latest")
     counts = word_count(message_tokens(stream))
     run_to_end(keep_totals(counts, f"{work}/totals", f"{work}/checkpoint"))
-    return current_totals(spark, f"{work}/totals", ["word"], ["cnt"], "word string, cnt bigint")
+    return current_totals(spark, f"{work}/totals", ["word"], WORD_COUNTS)
 
 
 # ------------------------------------------------------------------ DuckDB statements of the results

@@ -99,6 +99,9 @@ TOPIC_MESSAGE = T.StructType(
     ]
 )
 
+# Word counts: one row per distinct token.
+WORD_COUNTS = T.StructType([T.StructField("word", T.StringType()), T.StructField("cnt", T.LongType())])
+
 TABLE_SCHEMAS = {
     "topic_log": TOPIC_LOG,
     "partition_offsets": PARTITION_OFFSETS,

@@ -1,26 +1,37 @@
 """A key-value table that keeps the latest value per key, merged batch by batch.
 
 Each batch of writes is reduced to its latest write per key (greatest ``seq``) and appended to
-the store with the batch id.  Reading the store resolves every key to its write with the
-greatest ``seq`` over all batches.  Both steps are max-aggregations that combine on the map
-side, so a hot key costs one partial row per task.  Replayed writes are exact copies with the
-same ``seq``, so replaying a batch or reading writes in any order gives the same store.
+a keyed log (:mod:`tidepool.sinks.keyed_log`).  Reading the store resolves every key to its
+write with the greatest ``seq`` over the newest snapshot and the later batches.  Both steps are
+max-aggregations that combine on the map side, so a hot key costs one partial row per task.
+Replayed writes are exact copies with the same ``seq``, so replaying a batch or reading writes
+in any order gives the same store.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tidepool.sinks import keyed_log
 from tidepool.streaming.runner import each_batch
 
-STORE_SCHEMA = "key string, value string, seq bigint"
+STORE = T.StructType(
+    [
+        T.StructField("key", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("seq", T.LongType()),
+    ]
+)
 
 
 def latest_per_key(writes: DataFrame) -> DataFrame:
-    """``key, value, seq`` of the write with the greatest ``seq`` per exact key."""
-    latest = writes.groupBy("key").agg(F.max(F.struct("seq", "value")).alias("w"))
-    return latest.select("key", F.col("w.value").alias("value"), F.col("w.seq").alias("seq"))
+    """``key, value, seq`` of the write with the greatest ``seq`` per exact key (other columns,
+    such as ``batch_id``, come from the same write)."""
+    others = [c for c in writes.columns if c not in ("key", "seq", "value")]
+    latest = writes.groupBy("key").agg(F.max(F.struct("seq", "value", *others)).alias("w"))
+    return latest.select("key", *[F.col(f"w.{c}").alias(c) for c in ["value", "seq", *others]])
 
 
 def as_writes(df: DataFrame, key: Column, value: Column, seq: Column) -> DataFrame:
@@ -34,9 +45,7 @@ def merge_into(store: str):
     """A foreachBatch handler merging each batch of writes into the store at ``store``."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        latest_per_key(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode(
-            "append"
-        ).parquet(store)
+        keyed_log.append(latest_per_key(batch.select("key", "value", "seq")), batch_id, store)
 
     return merge
 
@@ -48,8 +57,9 @@ def upsert_stream(writes: DataFrame, store: str, checkpoint: str):
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The store's current contents: one row per key with its latest value."""
-    try:
-        merged = spark.read.parquet(store)
-    except Exception:
-        return spark.createDataFrame([], STORE_SCHEMA)
-    return latest_per_key(merged)
+    return keyed_log.current(spark, store, STORE, latest_per_key)
+
+
+def compact_store(spark: SparkSession, store: str, upto: int) -> None:
+    """Fold the store's batches up to ``upto`` into a snapshot, so reads skip them."""
+    keyed_log.compact(spark, store, STORE, latest_per_key, upto)
