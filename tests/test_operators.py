@@ -63,3 +63,15 @@ def test_generated_stream_equals_table(spark, tmp_path):
     n = got.count()
     assert n >= 1000
     assert rows_of(got) == rows_of(generate_ad_events(spark, n, 11, 1_772_409_849_237))
+
+
+@pytest.mark.parametrize("width", [1, 4, 1000])
+def test_running_max_before_matches_window(spark, width):
+    from tidepool.operators.running import running_aggregate
+
+    rows = [(i, "hot" if i % 4 else "cold", (i * 37) % 101) for i in range(400)]
+    df = spark.createDataFrame(rows, "seq long, key string, v long").repartition(5)
+    got = running_aggregate(df, ["key"], ["seq"], F.col("v"), "m", how="max", include_current=False, range_width=width)
+    w = Window.partitionBy("key").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("m", F.max("v").over(w))
+    assert rows_of(got.select("seq", "key", "v", "m")) == rows_of(want)

@@ -92,3 +92,31 @@ def test_value_size_quantile_ranks(spark, scale):
         for q, est in zip((0.5, 0.99), got[t]):
             lo, hi = max(1, math.floor((q - 0.01) * n)), min(n, math.ceil((q + 0.01) * n))
             assert est in values[lo - 1 : hi]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_delivery_delay_per_source(spark, scale):
+    import datetime as dt
+
+    from tidepool.plans import events
+
+    folder = data_dir(scale)
+    delays = collections.defaultdict(list)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    for r in ref.table(folder, "ad_events"):
+        e = r["event"]
+        if e is None or e["eventTime"] is None:
+            continue
+        received = (r["received_at"] - epoch) // dt.timedelta(milliseconds=1)
+        delays[r["source_id"]].append(received - e["eventTime"])
+    got = {r["source_id"]: r for r in events.ad_event_delivery_delay(spark, folder).collect()}
+    assert set(got) == set(delays)
+    for source, values in delays.items():
+        values.sort()
+        n = len(values)
+        row = got[source]
+        assert row["records"] == n
+        assert row["late"] == sum(v > 60_000 for v in values)
+        for q, est in ((0.5, row["p50_ms"]), (0.99, row["p99_ms"])):
+            lo, hi = max(1, math.floor((q - 0.01) * n)), min(n, math.ceil((q + 0.01) * n))
+            assert est in values[lo - 1 : hi]

@@ -1,21 +1,55 @@
-"""Running totals per key on bounded input, safe for very hot keys.
+"""Running aggregates per key on bounded input, safe for very hot keys.
 
 A plain window ``sum(v) over (partition by key order by o)`` sends every row of a key to one
 task; a key that holds a third of all rows would then be one task's work.  Here each key's rows
-are cut into ranges of the first order column.  Range totals are summed per key in a small
-window over ranges, and rows are summed within their own ``(key, range)`` only, so no task
-holds more than one range of one key.
+are cut into ranges of the first order column.  Range aggregates are combined per key in a
+small window over ranges, and rows are aggregated within their own ``(key, range)`` only, so no
+task holds more than one range of one key.  This works for any associative aggregate; sums
+and maxima are offered.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_RANGE_WIDTH = 1 << 16
 
+_AGGREGATES = {"sum": F.sum, "max": F.max}
+
+
+def running_aggregate(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    out: str,
+    how: str = "sum",
+    include_current: bool = True,
+    range_width: int = DEFAULT_RANGE_WIDTH,
+) -> DataFrame:
+    """Add ``out``: the ``how`` aggregate of ``value`` over rows of the same keys before this row
+    in ``order`` (and this row too, when ``include_current``).  ``order`` must be unique
+    within a key and its first column integral; ``range_width`` is the width of one range of
+    that column.  Keys must not be null."""
+    agg = _AGGREGATES[how]
+    keys, order = list(keys), list(order)
+    ranged = df.withColumn("_range", F.floor(F.col(order[0]) / F.lit(range_width))).withColumn("_v", value)
+    per_range = ranged.groupBy(*keys, "_range").agg(agg("_v").alias("_range_agg"))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_range.select(*keys, "_range", agg("_range_agg").over(earlier).alias("_before"))
+    last = Window.currentRow if include_current else -1
+    within = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
+    joined = ranged.join(offsets, [*keys, "_range"])
+    inside = agg("_v").over(within)
+    if how == "sum":
+        combined = F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(inside, F.lit(0))
+    else:
+        combined = F.greatest(F.col("_before"), inside)
+    return joined.withColumn(out, combined).drop("_range", "_v", "_before")
+
 
 def running_total(
     df: DataFrame,
@@ -26,24 +60,6 @@ def running_total(
     range_width: int = DEFAULT_RANGE_WIDTH,
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` (count when None) over rows of the same keys at or
-    before this row in ``order``.  ``order`` must be unique within a key and its first column
-    integral; ``range_width`` is the width of one range of that column."""
-    keys, order = list(keys), list(order)
+    before this row in ``order``."""
     addend = F.col(value).cast("bigint") if value else F.lit(1).cast("bigint")
-    ranged = df.withColumn("_range", F.floor(F.col(order[0]) / F.lit(range_width))).withColumn(
-        "_addend", addend
-    )
-    range_sums = ranged.groupBy(*keys, "_range").agg(F.sum("_addend").alias("_range_sum"))
-    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = range_sums.select(
-        *keys, "_range", F.coalesce(F.sum("_range_sum").over(earlier), F.lit(0)).alias("_before")
-    )
-    within = (
-        Window.partitionBy(*keys, "_range")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    joined = ranged.join(offsets, [*keys, "_range"])
-    return joined.withColumn(out, F.col("_before") + F.sum("_addend").over(within)).drop(
-        "_range", "_addend", "_before"
-    )
+    return running_aggregate(df, keys, order, addend, out, "sum", True, range_width)

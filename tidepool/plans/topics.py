@@ -338,3 +338,47 @@ WHERE l.topic IN ({_names(INGEST_TOPICS)}) AND l."offset" < p.latest_offset"""
 RELAY_SOURCE_MESSAGES_SQL = f"""
 SELECT topic AS src_topic, "partition" AS src_partition, "offset" AS src_offset, value
 FROM topic_log WHERE topic IN ({_names(RELAY_TOPICS)}) AND value IS NOT NULL"""
+
+
+# ------------------------------------------------------------------ late messages
+
+LATE_AFTER_MS = 60_000
+
+
+def topic_late_messages(spark: SparkSession, tables: str, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:
+    """Messages whose create time lies more than ``late_after_ms`` behind the newest create time
+    of earlier messages of the same partition: ``topic, partition, offset, timestamp,
+    behind_ms``.  Log-append times are left out, since the log sets them in order.  Sizes the
+    lateness a windowed consumer of the topic must allow for.
+    """
+    from tidepool.operators.running import running_aggregate
+
+    created = read_table(spark, tables, "topic_log").where(F.col("timestampType") == 0).select(
+        *topics.POSITION, "timestamp"
+    )
+    with_newest = running_aggregate(
+        created,
+        ["topic", "partition"],
+        ["offset"],
+        F.unix_micros("timestamp"),
+        "newest_before_us",
+        how="max",
+        include_current=False,
+    )
+    behind_us = (F.col("newest_before_us") - F.unix_micros("timestamp")).cast("decimal(20,0)")
+    behind = F.floor(behind_us / F.lit(1000)).cast("bigint")
+    return (
+        with_newest.withColumn("behind_ms", behind)
+        .where(F.col("behind_ms") > late_after_ms)
+        .select(*topics.POSITION, "timestamp", "behind_ms")
+    )
+
+
+LATE_MESSAGES_SQL = f"""
+SELECT topic, "partition", "offset", "timestamp", behind_ms FROM (
+    SELECT *, (epoch_us(newest) - epoch_us("timestamp")) // 1000 AS behind_ms FROM (
+        SELECT topic, "partition", "offset", "timestamp",
+               max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+        FROM topic_log WHERE timestampType = 0))
+WHERE behind_ms > {LATE_AFTER_MS}"""
