@@ -4,7 +4,7 @@ import collections
 
 import pytest
 
-from tests import reference as ref
+from tests import plain as ref
 from tests.conftest import data_dir, rows_of
 from tidepool.plans import events, files, lines, topics, word_counts
 

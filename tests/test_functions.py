@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.event_json import parse_event
 from tidepool.functions.text import file_text_lines, drop_one_trailing_cr, message_lines, split_tokens, utf8_text
-from tests.reference import java_split
+from tests.plain import java_split
 
 
 SPLIT_CASES = ["", ",,", ",a", "a,,a", "a,,", "a, a", "a", ",", "a,b,", " ", "  ", " a", "a  b", "a ", "\t", "ß,Σ"]

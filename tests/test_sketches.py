@@ -5,7 +5,7 @@ import math
 
 import pytest
 
-from tests import reference as ref
+from tests import plain as ref
 from tests.conftest import data_dir
 from tidepool.plans import lines, topics
 

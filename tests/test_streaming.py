@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import rows_of
-from tests.reference import java_split
+from tests.plain import java_split
 from tidepool.operators.tokenize import tokenize
 from tidepool.plans import lines as line_jobs
 from tidepool.schemas import KV_UPDATES, LINE_ARRIVALS

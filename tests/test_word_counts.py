@@ -1,5 +1,4 @@
-"""The reference word-count input: four comma-separated lines (made up in the reference's own
-demo), counted on both delimiters."""
+"""A four-line comma-separated word file, made up for the test, counted on both delimiters."""
 
 from tests.conftest import rows_of
 from tidepool.operators.tokenize import tokenize, word_count
