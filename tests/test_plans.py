@@ -77,3 +77,22 @@ def test_custom_source_same_as_table_and_stream(spark):
     batch = read_ad_events(spark, path, source_ids(spark, path))
     assert rows_of(batch) == rows_of(events.custom_source(spark, folder))
     assert batch.rdd.getNumPartitions() == len(source_ids(spark, path))
+
+
+def test_kafka_starting_offsets_from_resolved_starts(spark):
+    import json
+
+    from tidepool.sources.topics import kafka_starting_offsets, resolve_start_offsets
+
+    # Offsets made up for the test.
+    committed = spark.createDataFrame(
+        [("g", "t1", 0, 5, None), ("other", "t1", 1, 9, None)], "group_id string, topic string, partition int, next_offset long, committed_at timestamp"
+    )
+    ends = spark.createDataFrame(
+        [("t1", 0, 0, 10, None), ("t1", 1, 2, 20, None)],
+        "topic string, partition int, earliest_offset long, latest_offset long, taken_at timestamp",
+    )
+    starts = resolve_start_offsets(committed, ends, "g", ["t1"], "latest")
+    assert json.loads(kafka_starting_offsets(starts)) == {"t1": {"0": 5, "1": 20}}
+    starts = resolve_start_offsets(committed, ends, "g", ["t1"], "earliest")
+    assert json.loads(kafka_starting_offsets(starts)) == {"t1": {"0": 5, "1": 2}}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.functions.text import code_points, full_lower, full_upper, split_tokens
+from tidepool.functions.text import full_lower, full_upper, split_tokens
 from tidepool.operators import sketches
 from tidepool.operators.indexing import with_position
 from tidepool.operators.running import running_total
@@ -33,11 +33,6 @@ def lines(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "line_arrivals")
 
 
-def line_tokens(line_frame: DataFrame) -> DataFrame:
-    """``line_seq, conn_id, pos, word`` of the space-separated tokens of each line."""
-    return tokenize(line_frame, "line", " ", "line_seq", "conn_id")
-
-
 def token_counts_per_line(line_frame: DataFrame) -> DataFrame:
     """``line_seq, conn_id, tokens``: the number of space-separated tokens of each line."""
     return line_frame.select("line_seq", "conn_id", F.size(split_tokens(F.col("line"), " ")).alias("tokens"))

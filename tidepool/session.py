@@ -27,7 +27,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs keep their outputs, stream checkpoints and saved start offsets below it, so that every
     executor and a restarted driver see them.  It is never a machine-local default.
     """
-    folder = spark.sparkContext.getCheckpointDir()
+    try:
+        folder = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        folder = None
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
