@@ -101,19 +101,29 @@ def _relative(path_col, root: str | None):
     return F.when(path_col.startswith(prefix), path_col.substr(F.lit(len(prefix) + 1), F.length(path_col))).otherwise(path_col)
 
 
-def folder_stream_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def folder_stream_lines(
+    spark: SparkSession, folder: str, root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """The lines of every file of ``folder`` as a stream: ``path, line_no, line``."""
-    listing = files.stream_folder(spark, folder).withColumn("path", _relative(F.col("path"), root))
+    listing = files.stream_folder(spark, folder, max_files_per_trigger).withColumn(
+        "path", _relative(F.col("path"), root)
+    )
     return files.lines_of(listing)
 
 
-def stream_once(spark: SparkSession, folder: str, work: str, root: str | None = None) -> DataFrame:
+def stream_once(
+    spark: SparkSession,
+    folder: str,
+    work: str,
+    root: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Stream the files present in ``folder`` when the job starts, each line once, then stop.
 
     The checkpoint in ``work`` records the files processed, so a restart before the end neither
     repeats nor skips a file.  Returns the committed ``path, line_no, line`` rows.
     """
-    lines = folder_stream_lines(spark, folder, root)
+    lines = folder_stream_lines(spark, folder, root, max_files_per_trigger)
     run_to_end(exactly_once_files(lines, f"{work}/output", f"{work}/checkpoint"))
     return read_output(spark, f"{work}/output", lines.schema)
 

@@ -62,8 +62,6 @@ class SourcePartition(InputPartition):
 def _read_partition(partition: SourcePartition) -> Iterator:
     """Arrow record batches of one source's rows: the record's fields flattened, with
     ``has_event`` false for null records.  No row is converted to Python objects."""
-    import pyarrow as pa
-    import pyarrow.compute as pc
     import pyarrow.dataset as ds
 
     if not partition.files:
@@ -72,7 +70,19 @@ def _read_partition(partition: SourcePartition) -> Iterator:
     scanner = data.scanner(
         columns=["source_id", "event"], filter=ds.field("source_id") == partition.source_id
     )
-    for batch in scanner.to_batches():
+    batches = scanner.to_batches()
+    try:
+        yield from _flattened(batches)
+    finally:
+        # Close the scan of this partition's files before the task ends.
+        del batches, scanner, data
+
+
+def _flattened(batches) -> Iterator:
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    for batch in batches:
         if batch.num_rows == 0:
             continue
         event = batch.column("event")
