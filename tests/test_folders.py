@@ -62,3 +62,23 @@ def test_stream_once_restarted_part_way_reads_each_line_once(spark):
     first.stop()
     got = rows_of(stream_once(spark, folder, work, f"file:{folder}", max_files_per_trigger=1))
     assert got == expected("")
+
+
+def test_split_folder_lines_match_whole_file_lines(spark):
+    from tidepool.sources.files import read_folder_lines
+
+    root, folder = make_folder()
+    # A longer file, so that tiny splits cut it in many places.
+    with open(os.path.join(folder, "a", "long.txt"), "wb") as handle:
+        handle.write(b"".join(f"line {i},{'x' * (i % 7)}\r\n".encode() for i in range(300)) + b"tail\r")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        scan = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder)
+        assert scan.rdd.getNumPartitions() > 10
+        got = rows_of(read_folder_lines(spark, folder))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == rows_of(lines_of(read_folder(spark, folder)))

@@ -137,8 +137,9 @@ def read_twice(spark: SparkSession, folder: str, work: str, root: str | None = N
     streamed = stream_once(spark, folder, f"{work}/stream", root).select(
         F.lit(STREAM_LABEL).alias("label"), "path", "line_no", "line"
     )
-    listing = files.read_folder(spark, folder).withColumn("path", _relative(F.col("path"), root))
-    batch = files.lines_of(listing).select(F.lit(BATCH_LABEL).alias("label"), "path", "line_no", "line")
+    batch = files.read_folder_lines(spark, folder).select(
+        F.lit(BATCH_LABEL).alias("label"), _relative(F.col("path"), root).alias("path"), "line_no", "line"
+    )
     both = streamed.unionByName(batch)
     printed = both.select(F.concat(F.col("label"), F.lit("> "), F.col("line")).alias("text"))
     write_lines(printed, "text", f"{work}/printed")
@@ -154,7 +155,7 @@ def space_word_count(lines: DataFrame) -> DataFrame:
 def word_count_both_ways(spark: SparkSession, folder: str, work: str) -> tuple[DataFrame, DataFrame]:
     """Run :func:`space_word_count` on a batch read of ``folder`` and on a stream of the same
     files that stops once they are consumed; returns ``(batch, streamed)`` counts."""
-    batch = space_word_count(files.lines_of(files.read_folder(spark, folder)))
+    batch = space_word_count(files.read_folder_lines(spark, folder))
     counts = space_word_count(folder_stream_lines(spark, folder))
     run_to_end(keep_totals(counts, f"{work}/totals", f"{work}/checkpoint"))
     streamed = current_totals(spark, f"{work}/totals", ["word"], WORD_COUNTS)

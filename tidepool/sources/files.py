@@ -113,3 +113,39 @@ def all_version_lines(listing: DataFrame, folder: str) -> DataFrame:
     A file that was appended to is read whole again, so its old lines repeat.
     """
     return lines_of(under_folder(listing, folder), "modificationTime")
+
+
+def read_folder_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``path, line_no, line`` for every line of every visible file under ``folder``, with
+    large files split across tasks.
+
+    Spark's text reader splits files into blocks and reads lines at LF only (``lineSep``), so a
+    CR before an LF stays at the line's end and is dropped here, as are the other line rules of
+    :func:`lines_of`.  A line's number in its file is the number of lines in the earlier blocks
+    of the file plus its index within its own block.  Blocks are read in order within a task,
+    so that index comes from the row id; the per-block line counts are one small aggregate.
+    """
+    from pyspark.sql import Window
+
+    raw = (
+        spark.read.option("recursiveFileLookup", "true")
+        .option("lineSep", "\n")
+        .text(folder)
+        .select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("_id"),
+            F.col("value").alias("raw"),
+        )
+    )
+    blocks = raw.groupBy("path", "block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        "path", "block", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before")
+    )
+    numbered = raw.join(offsets, ["path", "block"])
+    return numbered.select(
+        "path",
+        (F.col("_before") + F.col("_id") - F.col("_first")).cast("bigint").alias("line_no"),
+        drop_one_trailing_cr(F.make_valid_utf8(F.col("raw"))).alias("line"),
+    )
