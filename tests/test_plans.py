@@ -4,14 +4,12 @@ the batch and streaming forms of a definition agree."""
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, rows_of
 from tidepool.plans import events, files, lines, topics, word_counts
 from tidepool.sources.custom import read_ad_events, source_ids
 from tidepool.sources.tables import stream_table, table_path
-from tidepool.streaming.runner import exactly_once_files, run_to_end
-from tidepool.streaming.outputs import read_output
+from tidepool.streaming.runner import run_to_end
 from tidepool.streaming.totals import current_totals, keep_totals
 from pyspark.sql import types as T
 

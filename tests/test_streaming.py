@@ -9,7 +9,6 @@ import time
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import rows_of
 from tests.plain import java_split

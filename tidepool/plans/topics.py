@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidepool.functions.event_json import parse_ad_event
 from tidepool.functions.text import utf8_bytes, utf8_text
