@@ -75,3 +75,14 @@ def test_running_max_before_matches_window(spark, width):
     w = Window.partitionBy("key").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     want = df.withColumn("m", F.max("v").over(w))
     assert rows_of(got.select("seq", "key", "v", "m")) == rows_of(want)
+
+
+@pytest.mark.parametrize("width", [1, 5, 1000])
+def test_next_in_order_matches_lead(spark, width):
+    from tidepool.operators.running import next_in_order
+
+    rows = [(i * 3, "hot" if i % 5 else f"k{i % 3}") for i in range(300)]
+    df = spark.createDataFrame(rows, "seq long, key string").repartition(6)
+    got = next_in_order(df, ["key"], "seq", "nxt", range_width=width)
+    want = df.withColumn("nxt", F.lead("seq").over(Window.partitionBy("key").orderBy("seq")))
+    assert rows_of(got.select("seq", "key", "nxt")) == rows_of(want)

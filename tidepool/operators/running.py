@@ -63,3 +63,27 @@ def running_total(
     before this row in ``order``."""
     addend = F.col(value).cast("bigint") if value else F.lit(1).cast("bigint")
     return running_aggregate(df, keys, order, addend, out, "sum", True, range_width)
+
+
+def next_in_order(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    out: str,
+    range_width: int = DEFAULT_RANGE_WIDTH,
+) -> DataFrame:
+    """Add ``out``: the next value of the integral column ``order`` among rows of the same keys
+    (null for each key's last row).  ``order`` must be unique within a key.
+
+    Within a ``(key, range)`` the next value comes from ``lead``; the last row of a range takes
+    the first value of the key's next non-empty range, found in a small window over ranges.
+    """
+    keys = list(keys)
+    ranged = df.withColumn("_range", F.floor(F.col(order) / F.lit(range_width)))
+    firsts = ranged.groupBy(*keys, "_range").agg(F.min(order).alias("_first"))
+    following = Window.partitionBy(*keys).orderBy("_range")
+    starts = firsts.select(*keys, "_range", F.lead("_first").over(following).alias("_next_range_first"))
+    within = Window.partitionBy(*keys, "_range").orderBy(order)
+    joined = ranged.join(starts, [*keys, "_range"])
+    nxt = F.coalesce(F.lead(order).over(within), F.col("_next_range_first"))
+    return joined.withColumn(out, nxt).drop("_range", "_next_range_first")

@@ -333,3 +333,20 @@ LATEST_KEY_VALUES_SQL = """
 SELECT key, value, seq FROM (
     SELECT *, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS rn FROM kv_updates)
 WHERE rn = 1"""
+
+
+def kv_value_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every value each key held: ``key, value, from_seq, until_seq``, where the write at
+    ``from_seq`` stayed current until the key's next write at ``until_seq`` (null while it is
+    still current).  Replayed writes are copies of one write and count once.  Hot keys are
+    split into ranges of ``seq``, so no task holds a whole key."""
+    from tidepool.operators.running import next_in_order
+
+    writes = read_table(spark, tables, "kv_updates").select("key", "value", "seq").dropDuplicates(["seq"])
+    history = next_in_order(writes, ["key"], "seq", "until_seq")
+    return history.select("key", "value", F.col("seq").alias("from_seq"), "until_seq")
+
+
+VALUE_HISTORY_SQL = """
+SELECT key, value, seq AS from_seq, lead(seq) OVER (PARTITION BY key ORDER BY seq) AS until_seq
+FROM (SELECT DISTINCT key, value, seq FROM kv_updates)"""

@@ -20,7 +20,7 @@ from tidepool.operators import sketches
 from tidepool.operators.tokenize import word_count
 from tidepool.plans import sql_views
 from tidepool.plans.word_counts import message_tokens
-from tidepool.session import new_work_dir
+from tidepool.session import broadcast_if_small, new_work_dir
 from tidepool.sinks.text import labelled, write_lines
 from tidepool.sources import topics
 from tidepool.sources.tables import read_table, stream_table
@@ -381,3 +381,39 @@ SELECT topic, "partition", "offset", "timestamp", behind_ms FROM (
                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
         FROM topic_log WHERE timestampType = 0))
 WHERE behind_ms > {LATE_AFTER_MS}"""
+
+
+def topic_partition_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Integrity of each topic partition in the log: ``topic, partition, messages,
+    first_offset, last_offset, missing`` (offsets between the first and last that hold no
+    message), and ``latest_offset`` and ``unread_tail`` (messages the snapshot's end says exist
+    beyond the log's last offset), from one aggregation and a broadcast join of the snapshot."""
+    log = read_table(spark, tables, "topic_log")
+    per_partition = log.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+    )
+    ends = read_table(spark, tables, "partition_offsets").select("topic", "partition", "latest_offset")
+    joined = per_partition.join(
+        broadcast_if_small(ends, topics.MAX_BROADCAST_PARTITIONS), ["topic", "partition"], "left"
+    )
+    return joined.select(
+        "topic",
+        "partition",
+        "messages",
+        "first_offset",
+        "last_offset",
+        (F.col("last_offset") - F.col("first_offset") + 1 - F.col("messages")).alias("missing"),
+        "latest_offset",
+        F.greatest(F.col("latest_offset") - F.col("last_offset") - 1, F.lit(0)).alias("unread_tail"),
+    )
+
+
+PARTITION_GAPS_SQL = """
+SELECT g.topic, g."partition", messages, first_offset, last_offset,
+       last_offset - first_offset + 1 - messages AS missing, p.latest_offset,
+       greatest(p.latest_offset - last_offset - 1, 0) AS unread_tail
+FROM (SELECT topic, "partition", CAST(count(*) AS BIGINT) AS messages, min("offset") AS first_offset,
+             max("offset") AS last_offset FROM topic_log GROUP BY topic, "partition") g
+LEFT JOIN partition_offsets p ON g.topic = p.topic AND g."partition" = p."partition\""""
