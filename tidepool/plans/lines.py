@@ -30,6 +30,7 @@ TARGET_TOPIC = "topic3"
 
 
 def lines(spark: SparkSession, tables: str) -> DataFrame:
+    """The line_arrivals table of a landing folder."""
     return read_table(spark, tables, "line_arrivals")
 
 
