@@ -94,3 +94,11 @@ def test_kafka_starting_offsets_from_resolved_starts(spark):
     assert json.loads(kafka_starting_offsets(starts)) == {"t1": {"0": 5, "1": 20}}
     starts = resolve_start_offsets(committed, ends, "g", ["t1"], "earliest")
     assert json.loads(kafka_starting_offsets(starts)) == {"t1": {"0": 5, "1": 2}}
+
+
+def test_source_headers_name_each_position(spark):
+    from tidepool.sinks.topics import with_source_headers
+
+    rows = spark.createDataFrame([("topic1", 0, 41, "topic3", b"v")], "src_topic string, src_partition int, src_offset long, topic string, value binary")
+    (row,) = with_source_headers(rows).collect()
+    assert [(h.key, bytes(h.value)) for h in row.headers] == [("src_topic", b"topic1"), ("src_partition", b"0"), ("src_offset", b"41")]
