@@ -165,3 +165,35 @@ def test_word_totals_compaction(spark, line_folder):
     compact_totals(spark, f"{work}/totals", ["word"], WORD_COUNTS, 1)
     want = collections.Counter(w for line in LINES for w in java_split(line, " "))
     assert rows_of(line_jobs.word_totals(spark, work)) == sorted(want.items(), key=repr)
+
+
+def _ordered_counts(spark, folder, work, per_trigger):
+    from tidepool.streaming.ordered_totals import read_running_totals, running_totals_writer
+
+    tokens = tokenize(line_stream(spark, folder, per_trigger), "line", " ", "line_seq")
+    return running_totals_writer(tokens, ["word"], ["line_seq", "pos"], None, "cnt", work, range_width=3, compact_every=2)
+
+
+@pytest.mark.parametrize("per_trigger", [1, 4, 100])
+def test_jvm_running_counts_do_not_depend_on_batches(spark, line_folder, per_trigger):
+    from tidepool.streaming.ordered_totals import read_running_totals
+
+    work, folder = line_folder
+    run_to_end(_ordered_counts(spark, folder, f"{work}/w{per_trigger}", per_trigger))
+    got = rows_of(read_running_totals(spark, f"{work}/w{per_trigger}", tokenize(line_stream(spark, folder), "line", " ", "line_seq").schema.add("cnt", "long")).select("line_seq", "pos", "word", "cnt"))
+    assert got == expected_running_counts()
+
+
+def test_jvm_running_counts_survive_restart_and_replay(spark, line_folder):
+    from tidepool.streaming.ordered_totals import read_running_totals
+
+    work, folder = line_folder
+    first = _ordered_counts(spark, folder, f"{work}/w", 1).trigger(processingTime="0 seconds").start()
+    while len(first.recentProgress) < 3 and first.isActive:
+        time.sleep(0.1)
+    first.stop()
+    drop_last_commit(f"{work}/w/checkpoint")
+    run_to_end(_ordered_counts(spark, folder, f"{work}/w", 1))
+    schema = tokenize(line_stream(spark, folder), "line", " ", "line_seq").schema.add("cnt", "long")
+    got = rows_of(read_running_totals(spark, f"{work}/w", schema).select("line_seq", "pos", "word", "cnt"))
+    assert got == expected_running_counts()

@@ -21,6 +21,7 @@ from tidepool.sinks.topics import message_columns, text_message_value
 from tidepool.sources.tables import read_table, stream_table
 from tidepool.streaming.outputs import read_output
 from tidepool.streaming.runner import exactly_once_files, run_to_end
+from tidepool.streaming.ordered_totals import read_running_totals, running_totals_writer
 from tidepool.streaming.state import running_totals
 from tidepool.schemas import WORD_COUNTS
 from tidepool.streaming.totals import current_totals, keep_totals
@@ -176,11 +177,40 @@ def rolling_sum_batch(spark: SparkSession, tables: str) -> DataFrame:
     return totals.select("line_seq", "conn_id", "tokens", "total")
 
 
+ROLLING_SUM = T.StructType(
+    [
+        T.StructField("line_seq", T.LongType()),
+        T.StructField("conn_id", T.StringType()),
+        T.StructField("tokens", T.IntegerType()),
+        T.StructField("total", T.LongType()),
+    ]
+)
+RUNNING_WORD_COUNTS = T.StructType(
+    [
+        T.StructField("line_seq", T.LongType()),
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("word", T.StringType()),
+        T.StructField("cnt", T.LongType()),
+    ]
+)
+
+
 def rolling_sum(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
-    """For every line, its connection's running token total, computed on the line stream with
-    per-connection state that survives restarts."""
+    """For every line, its connection's running token total, computed on the line stream.
+
+    Each micro-batch is summed on the JVM with hot connections split into ranges and added to
+    the connection totals of earlier batches, which are kept in a keyed log across restarts."""
     work = work or new_work_dir(spark, "rolling_sum")
     counts = token_counts_per_line(stream_table(spark, tables, "line_arrivals"))
+    run_to_end(running_totals_writer(counts, ["conn_id"], ["line_seq"], "tokens", "total", work))
+    return read_running_totals(spark, work, ROLLING_SUM)
+
+
+def rolling_sum_state(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
+    """:func:`rolling_sum` with the totals in Spark's state store, through a pandas function per
+    key bucket (see :mod:`tidepool.streaming.state`)."""
+    work = work or new_work_dir(spark, "rolling_sum_state")
+    counts = token_counts_per_line(stream_table(spark, tables, "line_arrivals"))
     totals = running_totals(counts, "conn_id", ["line_seq"], "tokens", "total")
     out = totals.select("line_seq", "conn_id", "tokens", "total")
     run_to_end(exactly_once_files(out, f"{work}/output", f"{work}/checkpoint"))
@@ -189,9 +219,21 @@ def rolling_sum(spark: SparkSession, tables: str, work: str | None = None) -> Da
 
 def word_count_stream(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """Running count of each token on the line stream: one row per token occurrence with the
-    word's count so far in ``(line_seq, pos)`` order."""
+    word's count so far in ``(line_seq, pos)`` order.
+
+    Each micro-batch is counted on the JVM with hot words split into ranges and added to the
+    word totals of earlier batches, which are kept in a keyed log across restarts."""
     work = work or new_work_dir(spark, "word_count_stream")
     tokens = tokenize(stream_table(spark, tables, "line_arrivals"), "line", " ", "line_seq")
+    run_to_end(running_totals_writer(tokens, ["word"], ["line_seq", "pos"], None, "cnt", work))
+    return read_running_totals(spark, work, RUNNING_WORD_COUNTS)
+
+
+def word_count_stream_state(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
+    """:func:`word_count_stream` with the totals in Spark's state store, through a pandas
+    function per key bucket (see :mod:`tidepool.streaming.state`)."""
+    work = work or new_work_dir(spark, "word_count_stream_state")
+    tokens = tokenize(stream_table(spark, tables, "line_arrivals"), "line", " ", "line_seq")
     counted = running_totals(tokens, "word", ["line_seq", "pos"], None, "cnt")
     out = counted.select("line_seq", "pos", "word", "cnt")
     run_to_end(exactly_once_files(out, f"{work}/output", f"{work}/checkpoint"))
