@@ -64,7 +64,7 @@ def test_keyed_sum_same_on_stream_and_batch(spark):
     folder = data_dir("sf0.01")
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     streamed = lines.keyed_sum(lines.token_counts_per_line(stream_table(spark, folder, "line_arrivals")))
-    run_to_end(keep_totals(streamed, f"{work}/totals", f"{work}/ck"))
+    run_to_end(keep_totals(streamed, ["conn_id"], f"{work}/totals", f"{work}/ck"))
     schema = T.StructType([T.StructField("conn_id", T.StringType()), T.StructField("total", T.LongType())])
     assert rows_of(current_totals(spark, f"{work}/totals", ["conn_id"], schema)) == rows_of(lines.keyed_sum_final(spark, folder))
 

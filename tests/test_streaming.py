@@ -197,3 +197,26 @@ def test_jvm_running_counts_survive_restart_and_replay(spark, line_folder):
     schema = tokenize(line_stream(spark, folder), "line", " ", "line_seq").schema.add("cnt", "long")
     got = rows_of(read_running_totals(spark, f"{work}/w", schema).select("line_seq", "pos", "word", "cnt"))
     assert got == expected_running_counts()
+
+
+def test_word_totals_compact_themselves(spark, line_folder):
+    from tidepool.operators.tokenize import word_count
+    from tidepool.streaming.totals import keep_totals
+
+    work, folder = line_folder
+    counts = word_count(tokenize(line_stream(spark, folder), "line", " "))
+    run_to_end(keep_totals(counts, ["word"], f"{work}/totals", f"{work}/ck", compact_every=2))
+    assert os.path.isdir(f"{work}/totals/snapshots/upto=1")
+    want = collections.Counter(w for line in LINES for w in java_split(line, " "))
+    assert rows_of(line_jobs.word_totals(spark, work)) == sorted(want.items(), key=repr)
+
+
+def test_kv_store_compacts_itself(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Writes made up for the test.
+    rows = [(f"k{i % 3}", f"v{i}", i, None) for i in range(9)]
+    folder = write_files(f"{work}/kv", rows, KV_UPDATES, 2, ["key", "value", "seq", "written_at"])
+    stream = spark.readStream.schema(KV_UPDATES).option("maxFilesPerTrigger", 1).parquet(folder)
+    run_to_end(kv_store.upsert_stream(stream.select("key", "value", "seq"), f"{work}/store", f"{work}/ck", compact_every=2))
+    assert os.path.isdir(f"{work}/store/snapshots/upto=3")
+    assert rows_of(kv_store.read_store(spark, f"{work}/store")) == [("k0", "v6", 6), ("k1", "v7", 7), ("k2", "v8", 8)]

@@ -157,7 +157,7 @@ def word_count_both_ways(spark: SparkSession, folder: str, work: str) -> tuple[D
     files that stops once they are consumed; returns ``(batch, streamed)`` counts."""
     batch = space_word_count(files.read_folder_lines(spark, folder))
     counts = space_word_count(folder_stream_lines(spark, folder))
-    run_to_end(keep_totals(counts, f"{work}/totals", f"{work}/checkpoint"))
+    run_to_end(keep_totals(counts, ["word"], f"{work}/totals", f"{work}/checkpoint"))
     streamed = current_totals(spark, f"{work}/totals", ["word"], WORD_COUNTS)
     return batch, streamed
 

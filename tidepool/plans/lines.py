@@ -252,7 +252,7 @@ def word_totals_writer(line_stream: DataFrame, work: str):
     totals appended to ``work/totals`` after each micro-batch, progress in ``work/checkpoint``.
     Starting it again with the same ``work`` resumes from the saved progress."""
     counts = word_count(tokenize(line_stream, "line", " "))
-    return keep_totals(counts, f"{work}/totals", f"{work}/checkpoint")
+    return keep_totals(counts, ["word"], f"{work}/totals", f"{work}/checkpoint")
 
 
 def streaming_word_totals(line_stream: DataFrame, work: str) -> None:

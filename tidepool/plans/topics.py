@@ -287,7 +287,7 @@ def topic_ingest_word_count(spark: SparkSession, tables: str, work: str | None =
     work = work or new_work_dir(spark, "topic_ingest_word_count")
     stream = resumed_messages(spark, tables, work, INGEST_GROUP, ["topic01"], "latest")
     counts = word_count(message_tokens(stream))
-    run_to_end(keep_totals(counts, f"{work}/totals", f"{work}/checkpoint"))
+    run_to_end(keep_totals(counts, ["word"], f"{work}/totals", f"{work}/checkpoint"))
     return current_totals(spark, f"{work}/totals", ["word"], WORD_COUNTS)
 
 

@@ -41,18 +41,21 @@ def as_writes(df: DataFrame, key: Column, value: Column, seq: Column) -> DataFra
     )
 
 
-def merge_into(store: str):
-    """A foreachBatch handler merging each batch of writes into the store at ``store``."""
+def merge_into(store: str, compact_every: int | None = None):
+    """A foreachBatch handler merging each batch of writes into the store at ``store``, and
+    compacting the store every ``compact_every`` batches."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         keyed_log.append(latest_per_key(batch.select("key", "value", "seq")), batch_id, store)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            compact_store(batch.sparkSession, store, batch_id)
 
     return merge
 
 
-def upsert_stream(writes: DataFrame, store: str, checkpoint: str):
+def upsert_stream(writes: DataFrame, store: str, checkpoint: str, compact_every: int | None = 50):
     """Writer that merges a stream of ``key, value, seq`` writes into the store."""
-    return each_batch(writes, checkpoint, merge_into(store))
+    return each_batch(writes, checkpoint, merge_into(store, compact_every))
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
