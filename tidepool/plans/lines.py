@@ -30,7 +30,7 @@ INLINE_LETTERS = ["a", "b", "c", "d", "e", "f"]
 TARGET_TOPIC = "topic3"
 
 
-def lines(spark: SparkSession, tables: str) -> DataFrame:
+def _arrivals(spark: SparkSession, tables: str) -> DataFrame:
     """The line_arrivals table of a landing folder."""
     return read_table(spark, tables, "line_arrivals")
 
@@ -45,27 +45,27 @@ def token_counts_per_line(line_frame: DataFrame) -> DataFrame:
 
 def to_upper(spark: SparkSession, tables: str) -> DataFrame:
     """Each line upper-cased by the Unicode default full case mapping."""
-    return lines(spark, tables).select("line_seq", full_upper(F.col("line")).alias("value"))
+    return _arrivals(spark, tables).select("line_seq", full_upper(F.col("line")).alias("value"))
 
 
 def to_lower(spark: SparkSession, tables: str) -> DataFrame:
     """Each line lower-cased by the Unicode default full case mapping."""
-    return lines(spark, tables).select("line_seq", full_lower(F.col("line")).alias("value"))
+    return _arrivals(spark, tables).select("line_seq", full_lower(F.col("line")).alias("value"))
 
 
 def split_line_tokens(spark: SparkSession, tables: str, delimiter: str = " ") -> DataFrame:
     """``line_seq, tokens``: each line split at ``delimiter``, trailing empty tokens dropped."""
-    return lines(spark, tables).select("line_seq", split_tokens(F.col("line"), delimiter).alias("tokens"))
+    return _arrivals(spark, tables).select("line_seq", split_tokens(F.col("line"), delimiter).alias("tokens"))
 
 
 def tokenize_space(spark: SparkSession, tables: str) -> DataFrame:
     """``line_seq, pos, word, one`` for every space-separated token."""
-    return with_one(tokenize(lines(spark, tables), "line", " ", "line_seq"))
+    return with_one(tokenize(_arrivals(spark, tables), "line", " ", "line_seq"))
 
 
 def topic_encode_records(spark: SparkSession, tables: str, topic: str = TARGET_TOPIC) -> DataFrame:
     """Each line as a keyless message for ``topic``: ``line_seq, topic, key, value``."""
-    return lines(spark, tables).select(
+    return _arrivals(spark, tables).select(
         "line_seq", *message_columns(topic, text_message_value(F.col("line")))
     )
 
@@ -73,7 +73,7 @@ def topic_encode_records(spark: SparkSession, tables: str, topic: str = TARGET_T
 def inline_table(spark: SparkSession, tables: str) -> DataFrame:
     """``idx, value``: a bounded table of the line values in arrival order, repeats included,
     with each value's 0-based position."""
-    positioned = with_position(lines(spark, tables).select("line_seq", "line"), "line_seq", "idx")
+    positioned = with_position(_arrivals(spark, tables).select("line_seq", "line"), "line_seq", "idx")
     return positioned.select(F.col("idx").cast("int").alias("idx"), F.col("line").alias("value"))
 
 
@@ -100,7 +100,7 @@ def code_point_length(values: pd.Series) -> pd.Series:
 def udf_map_filter(spark: SparkSession, tables: str) -> DataFrame:
     """``line_seq, n_chars`` for lines holding a character other than a space, through a
     user's predicate and function."""
-    return map_filter(lines(spark, tables), ["line_seq"], has_visible_char, code_point_length, "line", "n_chars")
+    return map_filter(_arrivals(spark, tables), ["line_seq"], has_visible_char, code_point_length, "line", "n_chars")
 
 
 def java_split(text: str, delimiter: str = " ") -> list[str]:
@@ -132,14 +132,14 @@ TOKEN_SCHEMA = T.StructType(
 def udtf_flat_map(spark: SparkSession, tables: str) -> DataFrame:
     """``line_seq, pos, word, len`` of the non-empty tokens of each line, through a user's
     one-to-many function."""
-    return flat_map(lines(spark, tables), ["line_seq"], "line", non_empty_tokens, TOKEN_SCHEMA)
+    return flat_map(_arrivals(spark, tables), ["line_seq"], "line", non_empty_tokens, TOKEN_SCHEMA)
 
 
 # ------------------------------------------------------------------ sketches
 
 
 def _words(spark: SparkSession, tables: str) -> DataFrame:
-    return tokenize(lines(spark, tables), "line", " ")
+    return tokenize(_arrivals(spark, tables), "line", " ")
 
 
 def approx_distinct_words(spark: SparkSession, tables: str) -> DataFrame:
@@ -167,12 +167,12 @@ def keyed_sum(token_counts: DataFrame) -> DataFrame:
 
 def keyed_sum_final(spark: SparkSession, tables: str) -> DataFrame:
     """Final token totals per connection over the bounded table; no intermediate totals."""
-    return keyed_sum(token_counts_per_line(lines(spark, tables)))
+    return keyed_sum(token_counts_per_line(_arrivals(spark, tables)))
 
 
 def rolling_sum_batch(spark: SparkSession, tables: str) -> DataFrame:
     """Bounded-input form of :func:`rolling_sum`, with hot connections split into ranges."""
-    counts = token_counts_per_line(lines(spark, tables))
+    counts = token_counts_per_line(_arrivals(spark, tables))
     totals = running_total(counts, ["conn_id"], ["line_seq"], "tokens", "total")
     return totals.select("line_seq", "conn_id", "tokens", "total")
 
@@ -242,7 +242,7 @@ def word_count_stream_state(spark: SparkSession, tables: str, work: str | None =
 
 def word_count_stream_batch(spark: SparkSession, tables: str) -> DataFrame:
     """Bounded-input form of :func:`word_count_stream`, with hot words split into ranges."""
-    tokens = tokenize(lines(spark, tables), "line", " ", "line_seq")
+    tokens = tokenize(_arrivals(spark, tables), "line", " ", "line_seq")
     counted = running_total(tokens, ["word"], ["line_seq", "pos"], None, "cnt")
     return counted.select("line_seq", "pos", "word", "cnt")
 
