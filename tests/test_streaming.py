@@ -220,3 +220,17 @@ def test_kv_store_compacts_itself(spark):
     run_to_end(kv_store.upsert_stream(stream.select("key", "value", "seq"), f"{work}/store", f"{work}/ck", compact_every=2))
     assert os.path.isdir(f"{work}/store/snapshots/upto=3")
     assert rows_of(kv_store.read_store(spark, f"{work}/store")) == [("k0", "v6", 6), ("k1", "v7", 7), ("k2", "v8", 8)]
+
+
+def test_line_jobs_over_a_folder_table_one_file_per_batch(spark):
+    """A landing folder whose line_arrivals table is a folder of files, streamed one file per
+    micro-batch, gives the same results as one batch."""
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables = f"{work}/tables"
+    rows = [(i, None, f"c{i % 3}", line) for i, line in enumerate(LINES)]
+    write_files(f"{tables}/line_arrivals.parquet", rows, LINE_ARRIVALS, 4, ["line_seq", "arrived_at", "conn_id", "line"])
+    got = rows_of(line_jobs.word_count_stream(spark, tables, f"{work}/wcs", max_files_per_trigger=1))
+    assert got == expected_running_counts()
+    totals = rows_of(line_jobs.word_count_stream_totals(spark, tables, f"{work}/wct", max_files_per_trigger=1))
+    assert totals == sorted(collections.Counter(w for line in LINES for w in java_split(line, " ")).items(), key=repr)
+    assert len(rows_of(line_jobs.line_stream(spark, tables, f"{work}/ls", max_files_per_trigger=1))) == len(LINES)

@@ -195,45 +195,53 @@ RUNNING_WORD_COUNTS = T.StructType(
 )
 
 
-def rolling_sum(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
+def rolling_sum(
+    spark: SparkSession, tables: str, work: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """For every line, its connection's running token total, computed on the line stream.
 
     Each micro-batch is summed on the JVM with hot connections split into ranges and added to
     the connection totals of earlier batches, which are kept in a keyed log across restarts."""
     work = work or new_work_dir(spark, "rolling_sum")
-    counts = token_counts_per_line(stream_table(spark, tables, "line_arrivals"))
+    counts = token_counts_per_line(stream_table(spark, tables, "line_arrivals", max_files_per_trigger))
     run_to_end(running_totals_writer(counts, ["conn_id"], ["line_seq"], "tokens", "total", work))
     return read_running_totals(spark, work, ROLLING_SUM)
 
 
-def rolling_sum_state(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
+def rolling_sum_state(
+    spark: SparkSession, tables: str, work: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """:func:`rolling_sum` with the totals in Spark's state store, through a pandas function per
     key bucket (see :mod:`tidepool.streaming.state`)."""
     work = work or new_work_dir(spark, "rolling_sum_state")
-    counts = token_counts_per_line(stream_table(spark, tables, "line_arrivals"))
+    counts = token_counts_per_line(stream_table(spark, tables, "line_arrivals", max_files_per_trigger))
     totals = running_totals(counts, "conn_id", ["line_seq"], "tokens", "total")
     out = totals.select("line_seq", "conn_id", "tokens", "total")
     run_to_end(exactly_once_files(out, f"{work}/output", f"{work}/checkpoint"))
     return read_output(spark, f"{work}/output", out.schema)
 
 
-def word_count_stream(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
+def word_count_stream(
+    spark: SparkSession, tables: str, work: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Running count of each token on the line stream: one row per token occurrence with the
     word's count so far in ``(line_seq, pos)`` order.
 
     Each micro-batch is counted on the JVM with hot words split into ranges and added to the
     word totals of earlier batches, which are kept in a keyed log across restarts."""
     work = work or new_work_dir(spark, "word_count_stream")
-    tokens = tokenize(stream_table(spark, tables, "line_arrivals"), "line", " ", "line_seq")
+    tokens = tokenize(stream_table(spark, tables, "line_arrivals", max_files_per_trigger), "line", " ", "line_seq")
     run_to_end(running_totals_writer(tokens, ["word"], ["line_seq", "pos"], None, "cnt", work))
     return read_running_totals(spark, work, RUNNING_WORD_COUNTS)
 
 
-def word_count_stream_state(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
+def word_count_stream_state(
+    spark: SparkSession, tables: str, work: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """:func:`word_count_stream` with the totals in Spark's state store, through a pandas
     function per key bucket (see :mod:`tidepool.streaming.state`)."""
     work = work or new_work_dir(spark, "word_count_stream_state")
-    tokens = tokenize(stream_table(spark, tables, "line_arrivals"), "line", " ", "line_seq")
+    tokens = tokenize(stream_table(spark, tables, "line_arrivals", max_files_per_trigger), "line", " ", "line_seq")
     counted = running_totals(tokens, "word", ["line_seq", "pos"], None, "cnt")
     out = counted.select("line_seq", "pos", "word", "cnt")
     run_to_end(exactly_once_files(out, f"{work}/output", f"{work}/checkpoint"))
@@ -265,25 +273,31 @@ def word_totals(spark: SparkSession, work: str) -> DataFrame:
     return current_totals(spark, f"{work}/totals", ["word"], WORD_COUNTS)
 
 
-def word_count_stream_totals(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
+def word_count_stream_totals(
+    spark: SparkSession, tables: str, work: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Per-word totals of the line stream, updated per micro-batch; returns the final state."""
     work = work or new_work_dir(spark, "word_count_stream_totals")
-    streaming_word_totals(stream_table(spark, tables, "line_arrivals"), work)
+    streaming_word_totals(stream_table(spark, tables, "line_arrivals", max_files_per_trigger), work)
     return word_totals(spark, work)
 
 
 # ------------------------------------------------------------------ ingestion and delivery
 
 
-def line_stream(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
+def line_stream(
+    spark: SparkSession, tables: str, work: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Ingest the line stream exactly once: ``line_seq, line`` for every line that arrived."""
     work = work or new_work_dir(spark, "line_stream")
-    out = stream_table(spark, tables, "line_arrivals").select("line_seq", "line")
+    out = stream_table(spark, tables, "line_arrivals", max_files_per_trigger).select("line_seq", "line")
     run_to_end(exactly_once_files(out, f"{work}/output", f"{work}/checkpoint"))
     return read_output(spark, f"{work}/output", out.schema)
 
 
-def case_change_job(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
+def case_change_job(
+    spark: SparkSession, tables: str, work: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Two inline letter sources upper-cased and the line stream lower-cased, each under its
     own label: ``label, seq, value``."""
     work = work or new_work_dir(spark, "case_change_job")
@@ -292,7 +306,7 @@ def case_change_job(spark: SparkSession, tables: str, work: str | None = None) -
         letters.select(F.lit(label).alias("label"), F.col("idx").cast("bigint").alias("seq"), full_upper(F.col("value")).alias("value"))
         for label in ("numStream1Sink", "numStream2Sink")
     ]
-    streamed = stream_table(spark, tables, "line_arrivals").select(
+    streamed = stream_table(spark, tables, "line_arrivals", max_files_per_trigger).select(
         F.lit("numStream3Sink").alias("label"), F.col("line_seq").alias("seq"), full_lower(F.col("line")).alias("value")
     )
     run_to_end(exactly_once_files(streamed, f"{work}/output", f"{work}/checkpoint"))
@@ -300,20 +314,24 @@ def case_change_job(spark: SparkSession, tables: str, work: str | None = None) -
     return inline[0].unionByName(inline[1]).unionByName(lowered)
 
 
-def kv_upsert_sink(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
+def kv_upsert_sink(
+    spark: SparkSession, tables: str, work: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Merge the stream of key-value writes into a store that keeps the latest value per key."""
     work = work or new_work_dir(spark, "kv_upsert_sink")
-    writes = stream_table(spark, tables, "kv_updates").select("key", "value", "seq")
+    writes = stream_table(spark, tables, "kv_updates", max_files_per_trigger).select("key", "value", "seq")
     run_to_end(kv_store.upsert_stream(writes, f"{work}/store", f"{work}/checkpoint"))
     return kv_store.read_store(spark, f"{work}/store")
 
 
-def line_kv_sink_job(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
+def line_kv_sink_job(
+    spark: SparkSession, tables: str, work: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Send each line of the line stream to the key-value store: the key is the connection,
     the value the line and the order its arrival, so the store holds each connection's
     latest line."""
     work = work or new_work_dir(spark, "line_kv_sink_job")
-    arrivals = stream_table(spark, tables, "line_arrivals")
+    arrivals = stream_table(spark, tables, "line_arrivals", max_files_per_trigger)
     writes = kv_store.as_writes(arrivals, F.col("conn_id"), F.col("line"), F.col("line_seq"))
     run_to_end(kv_store.upsert_stream(writes, f"{work}/store", f"{work}/checkpoint"))
     return kv_store.read_store(spark, f"{work}/store")
