@@ -5,8 +5,7 @@ bins (one-permutation hashing); empty bins copy a pseudo-randomly chosen full bi
 densification).  Bands of bins are buckets.  Each bucket proposes a star of candidate pairs, from
 one hub to every other member, so pairs grow with members and not with their square.  Links are
 confirmed on the full sets.  While a bucket holds several groups, members outside its oldest group
-become further hubs: up to 16 in the second round, 256 in the third and so on, until a round finds
-no new link.
+become further hubs, about eight in each later round, until a round finds no new link.
 
 Texts with equal sets are one class from the start: only its smallest id takes part in buckets.
 """
@@ -27,8 +26,10 @@ from tidepool.session import new_work_dir
 BINS = 128
 BANDS = 20
 ROWS = 5
-HUBS = 16
-_SKETCH = "struct<n_shingles: bigint, first: bigint, second: bigint, bands: array<bigint>>"
+HUBS = 8
+# Two bits of each bin's hash, in four integers.
+SKETCH_PARTS = 4
+_SKETCH = "struct<n_shingles: bigint, first: bigint, second: bigint, bands: array<bigint>, sketch: array<bigint>>"
 
 
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,22 +85,26 @@ def _sketches(length: int):
             parts = []
             for part in words.blocks(texts):
                 shingles, limits = shingle_sets(part, length)
-                bands = signatures(shingles, limits)[:, : BANDS * ROWS].reshape(-1, BANDS, ROWS)
+                bins = signatures(shingles, limits)
+                bands = bins[:, : BANDS * ROWS].reshape(-1, BANDS, ROWS)
+                low = (words.mix(bins) & np.uint64(3)).reshape(len(bins), SKETCH_PARTS, 32)
+                sketch = (low << np.arange(0, 64, 2, dtype=np.uint64)).sum(2, dtype=np.uint64).reshape(-1).view(np.int64)
                 keys = np.arange(BANDS, dtype=np.uint64)[None, :] + np.zeros((len(bands), 1), np.uint64)
                 for k in range(ROWS):
                     keys = words.mix(keys + np.uint64(k)) ^ bands[:, :, k]
                 sums = [np.concatenate(([np.uint64(0)], np.cumsum(words.mix(shingles + np.uint64(k)), dtype=np.uint64))) for k in (1, 2)]
                 first, second = ((s[limits[1:]] - s[limits[:-1]]).view(np.int64) for s in sums)
                 keys = words.ragged(words.mix(keys).reshape(-1).view(np.int64), np.arange(len(part) + 1) * BANDS)
-                columns = [pa.array(np.diff(limits)), pa.array(first), pa.array(second), keys]
-                parts.append(pa.StructArray.from_arrays(columns, ["n_shingles", "first", "second", "bands"]))
+                sketch = words.ragged(sketch, np.arange(len(part) + 1) * SKETCH_PARTS)
+                columns = [pa.array(np.diff(limits)), pa.array(first), pa.array(second), keys, sketch]
+                parts.append(pa.StructArray.from_arrays(columns, ["n_shingles", "first", "second", "bands", "sketch"]))
             yield pa.concat_arrays(parts) if parts else pa.array([], _sketch_type())
 
     return F.arrow_udf(sketches, _SKETCH)
 
 
 def _sketch_type() -> pa.DataType:
-    return pa.struct([("n_shingles", pa.int64()), ("first", pa.int64()), ("second", pa.int64()), ("bands", pa.list_(pa.int64()))])
+    return pa.struct([("n_shingles", pa.int64()), ("first", pa.int64()), ("second", pa.int64()), ("bands", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))])
 
 
 def _sets(length: int):
@@ -165,26 +170,39 @@ def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str, length: i
     while True:
         turn += 1
         found = stored(_confirmed(rows, pairs, length, percent), folder, f"links-{turn}")
-        if turn > 2 and found.isEmpty():
+        if turn > 1 and found.isEmpty():
             break
         links = links.union(found)
         groups = components(links, f"{folder}/turn-{turn}")
         members = members.where(F.col("size") > turn + 1)
         if members.isEmpty():
             break
-        placed = members.select("bucket", "size", "id").join(groups, "id", "left").select("bucket", "size", "id", F.coalesce("component", "id").alias("component"))
+        placed = members.select("bucket", "id").join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
         least = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        open_members = stored(placed.join(least, "bucket"), folder, f"open-{turn}")
+        traits = sketched.select("id", "n_shingles", "sketch")
+        open_members = stored(placed.join(least.drop("high"), "bucket").join(traits, "id"), folder, f"open-{turn}")
         outside = open_members.where("component > low")
         share = F.col("outside") * (F.xxhash64("id", F.lit(turn)) % 1_000_000 + 1_000_000) / 2_000_000
-        hubs = outside.join(outside.groupBy("bucket").agg(F.count("id").alias("outside")), "bucket").where(share < HUBS**turn)
-        hubs = hubs.select("bucket", F.col("id").alias("hub"))
-        hub_groups = groups.select(F.col("id").alias("hub"), F.col("component").alias("hub_component"))
-        pairs = open_members.join(hubs, "bucket").join(hub_groups, "hub", "left").where("component <> coalesce(hub_component, hub)").select("id", "hub").distinct()
+        hubs = outside.join(outside.groupBy("bucket").agg(F.count("id").alias("outside")), "bucket").where(share < HUBS)
+        hubs = hubs.select("bucket", F.struct("id", "component", "n_shingles", "sketch").alias("hub"))
+        pairs = open_members.join(hubs, "bucket").where("component <> hub.component").where(_may_be_alike(percent))
+        pairs = pairs.select("id", F.col("hub.id").alias("hub")).distinct()
     groups = groups.groupBy("id").agg(F.min("component").alias("component"))
     return sketched.select("id", "n_shingles").join(groups, "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component"))
 
 
+def _may_be_alike(percent: int):
+    """False for pairs whose set sizes rule a link out, or whose sketches differ too much for one."""
+    sizes = [F.col("n_shingles"), F.col("hub.n_shingles")]
+    differing = F.lit(0)
+    for k in range(SKETCH_PARTS):
+        bits = F.col("sketch")[k].bitwiseXOR(F.col("hub.sketch")[k])
+        differing += F.bit_count(bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(F.lit(0x5555555555555555)))
+    part = 0.75 * (1 - percent / 100)
+    most = BINS * part + 5 * (BINS * part * (1 - part)) ** 0.5
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (differing <= most)
+
+
 def _confirmed(rows: DataFrame, pairs: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are alike enough, as ``(a, b)``."""
     ids = pairs.select("id").union(pairs.select("hub")).distinct()
