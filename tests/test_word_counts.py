@@ -5,7 +5,7 @@ from tidepool.operators.tokenize import tokenize, word_count
 from tidepool.sources.files import lines_of
 from tidepool.schemas import FILE_LISTING
 
-DEMO = b"java,flink,kudu\nkafka,redis,hive\njava,flink,kudu\nkafka,redis,hive"
+DEMO = b"pear,fig,,plum\nfig,plum\npear,fig,,plum\nquince"
 
 
 def demo_lines(spark):
@@ -17,12 +17,12 @@ def demo_lines(spark):
 
 def test_golden_comma_counts(spark):
     got = rows_of(word_count(tokenize(demo_lines(spark), "line", ",")))
-    assert got == sorted((w, 2) for w in ["java", "flink", "kudu", "kafka", "redis", "hive"])
+    assert got == [("", 2), ("fig", 3), ("pear", 2), ("plum", 3), ("quince", 1)]
 
 
 def test_golden_space_counts_count_whole_lines(spark):
     got = rows_of(word_count(tokenize(demo_lines(spark), "line", " ")))
-    assert got == [("java,flink,kudu", 2), ("kafka,redis,hive", 2)]
+    assert got == [("fig,plum", 1), ("pear,fig,,plum", 2), ("quince", 1)]
 
 
 def test_empty_input_gives_empty_counts(spark):

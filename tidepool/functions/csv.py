@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 COLUMNS = ["eventTime", "eventId", "eventType", "infoKey", "infoValue"]
-_FIELD = r'("(?:[^"]|"")*"|[^,"][^,]*|)'
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*|)'
 LINE_PATTERN = r"\A" + ",".join([_FIELD] * len(COLUMNS)) + r"\z"
 _INTEGER = r"\A[+-]?[0-9]+\z"
 

@@ -103,10 +103,10 @@ def parse_event(text: str | None) -> tuple:
 @F.pandas_udf(PARSED)
 def _parse_events(texts: pd.Series) -> pd.DataFrame:
     rows = [parse_event(t) for t in texts]
-    frame = pd.DataFrame(rows, columns=[f.name for f in PARSED.fields])
-    for name in ("eventTime", "eventId"):
-        frame[name] = frame[name].astype("Int64")
-    return frame
+    columns = {f.name: [row[i] for row in rows] for i, f in enumerate(PARSED.fields)}
+    for name in ("eventTime", "eventId"):  # never through floats, which round large numbers
+        columns[name] = pd.array(columns[name], dtype="Int64")
+    return pd.DataFrame(columns)
 
 
 def parse_ad_event(text: Column) -> Column:

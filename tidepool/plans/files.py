@@ -8,16 +8,18 @@ folder with Spark's file source; its checkpoint keeps the set of files already p
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.tokenize import tokenize, word_count
 from tidepool.plans import sql_views
 from tidepool.plans.word_counts import LINES_FOLDER, WORDS_FOLDER, comma_word_counts
-from tidepool.session import new_work_dir
+from tidepool.session import new_work_dir, whole_writes, write_once
 from tidepool.sinks.text import labelled, pair_text, write_lines
 from tidepool.sources import files
-from tidepool.sources.tables import read_table
+from tidepool.sources.tables import read_table, stream_table
 from tidepool.streaming.outputs import read_output
 from tidepool.streaming.runner import exactly_once_files, run_to_end
 from tidepool.schemas import WORD_COUNTS
@@ -55,18 +57,14 @@ def watch_folder(spark: SparkSession, listing: DataFrame, folder: str, work: str
     added to ``work/seen``, so a look that fails part way is simply repeated by the next one.
     Returns ``path, modificationTime, line_no, line`` of this look.
     """
-    import uuid
-
     seen_table = f"{work}/seen"
-    try:
-        seen = spark.read.parquet(seen_table)
-    except Exception:
-        seen = None
+    looks = whole_writes(spark, seen_table)
+    seen = spark.read.parquet(*looks) if looks else None
     new = changed_versions(files.under_folder(listing, folder), seen)
     out = f"{work}/lines/look={uuid.uuid4().hex}"
     files.lines_of(new, "modificationTime").write.parquet(out)
     looked = spark.read.parquet(out)
-    looked.select("path", "modificationTime").distinct().write.mode("append").parquet(seen_table)
+    looked.select("path", "modificationTime").distinct().write.parquet(f"{seen_table}/{uuid.uuid4().hex}")
     return looked
 
 
@@ -111,6 +109,43 @@ def folder_stream_lines(
     return files.lines_of(listing)
 
 
+def listed_lines(spark: SparkSession, tables: str, folder: str, work: str) -> DataFrame:
+    """A stream of the lines of the newest visible files under ``folder``, from the listing table.
+
+    Which versions are newest is settled on the first run and kept in ``work``.
+    """
+    listing = files.under_folder(read_table(spark, tables, "landed_files"), folder)
+    newest = listing.groupBy("path").agg(F.max("modificationTime").alias("modificationTime"))
+    newest = spark.read.schema(newest.schema).parquet(write_once(newest, f"{work}/newest"))
+    stream = files.under_folder(stream_table(spark, tables, "landed_files"), folder)
+    return files.lines_of(stream.join(newest, ["path", "modificationTime"], "left_semi"))
+
+
+def text_stream_once(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
+    """Lines of the word files, streamed once: ``path, line_no, line``."""
+    work = work or new_work_dir(spark, "text_stream_once")
+    return committed_lines(spark, listed_lines(spark, tables, WORDS_FOLDER, work), work)
+
+
+def file_read_job(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
+    """The line files read as a stream and as a batch, each line under its reader's label."""
+    work = work or new_work_dir(spark, "file_read_job")
+    streamed = committed_lines(spark, listed_lines(spark, tables, LINES_FOLDER, work), work)
+    return labelled_readers(streamed, text_scan(spark, tables), work)
+
+
+def word_count_unified(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
+    """Word counts of the line files by the streaming run of :func:`space_word_count`."""
+    work = work or new_work_dir(spark, "word_count_unified")
+    return streamed_word_count(spark, listed_lines(spark, tables, LINES_FOLDER, work), work)
+
+
+def committed_lines(spark: SparkSession, lines: DataFrame, work: str) -> DataFrame:
+    """Run a stream of lines to its end with exactly-once output in ``work``, and read that."""
+    run_to_end(exactly_once_files(lines, f"{work}/output", f"{work}/checkpoint"))
+    return read_output(spark, f"{work}/output", lines.schema)
+
+
 def stream_once(
     spark: SparkSession,
     folder: str,
@@ -123,26 +158,27 @@ def stream_once(
     The checkpoint in ``work`` records the files processed, so a restart before the end neither
     repeats nor skips a file.  Returns the committed ``path, line_no, line`` rows.
     """
-    lines = folder_stream_lines(spark, folder, root, max_files_per_trigger)
-    run_to_end(exactly_once_files(lines, f"{work}/output", f"{work}/checkpoint"))
-    return read_output(spark, f"{work}/output", lines.schema)
+    return committed_lines(spark, folder_stream_lines(spark, folder, root, max_files_per_trigger), work)
 
 
 def read_twice(spark: SparkSession, folder: str, work: str, root: str | None = None) -> DataFrame:
     """Read ``folder`` once as a run-once stream (``Stream1``) and once as a batch (``Stream2``)
     and print each line under its reader's label: ``label, path, line_no, line``.
 
-    The labelled lines are also written as text files in ``work/printed``.
+    Each run also writes the labelled lines as text files to a new folder in ``work/printed``.
     """
-    streamed = stream_once(spark, folder, f"{work}/stream", root).select(
-        F.lit(STREAM_LABEL).alias("label"), "path", "line_no", "line"
-    )
-    batch = files.read_folder_lines(spark, folder).select(
-        F.lit(BATCH_LABEL).alias("label"), _relative(F.col("path"), root).alias("path"), "line_no", "line"
+    batch = files.read_folder_lines(spark, folder).withColumn("path", _relative(F.col("path"), root))
+    return labelled_readers(stream_once(spark, folder, f"{work}/stream", root), batch, work)
+
+
+def labelled_readers(streamed: DataFrame, batch: DataFrame, work: str) -> DataFrame:
+    """Lines of both readers under their labels, also written as text to a new folder in ``work/printed``."""
+    columns = ["path", "line_no", "line"]
+    both = streamed.select(F.lit(STREAM_LABEL).alias("label"), *columns).unionByName(
+        batch.select(F.lit(BATCH_LABEL).alias("label"), *columns)
     )
-    both = streamed.unionByName(batch)
     printed = both.select(F.concat(F.col("label"), F.lit("> "), F.col("line")).alias("text"))
-    write_lines(printed, "text", f"{work}/printed")
+    write_lines(printed, "text", f"{work}/printed/{uuid.uuid4().hex}")
     return both
 
 
@@ -156,10 +192,14 @@ def word_count_both_ways(spark: SparkSession, folder: str, work: str) -> tuple[D
     """Run :func:`space_word_count` on a batch read of ``folder`` and on a stream of the same
     files that stops once they are consumed; returns ``(batch, streamed)`` counts."""
     batch = space_word_count(files.read_folder_lines(spark, folder))
-    counts = space_word_count(folder_stream_lines(spark, folder))
+    return batch, streamed_word_count(spark, folder_stream_lines(spark, folder), work)
+
+
+def streamed_word_count(spark: SparkSession, lines: DataFrame, work: str) -> DataFrame:
+    """:func:`space_word_count` of a stream of lines that runs to its end, with its totals in ``work``."""
+    counts = space_word_count(lines)
     run_to_end(keep_totals(counts, ["word"], f"{work}/totals", f"{work}/checkpoint"))
-    streamed = current_totals(spark, f"{work}/totals", ["word"], WORD_COUNTS)
-    return batch, streamed
+    return current_totals(spark, f"{work}/totals", ["word"], WORD_COUNTS)
 
 
 # ------------------------------------------------------------------ DuckDB statements of the results

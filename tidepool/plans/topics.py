@@ -20,8 +20,8 @@ from tidepool.operators import sketches
 from tidepool.operators.tokenize import word_count
 from tidepool.plans import sql_views
 from tidepool.plans.word_counts import message_tokens
-from tidepool.session import broadcast_if_small, new_work_dir
-from tidepool.sinks.text import labelled, write_lines
+from tidepool.session import EVERY_AGE, new_work_dir
+from tidepool.sinks.text import labelled
 from tidepool.sources import topics
 from tidepool.sources.tables import read_table, stream_table
 from tidepool.streaming.outputs import read_output
@@ -275,7 +275,8 @@ def topic_ingest(spark: SparkSession, tables: str, work: str | None = None) -> D
         *topics.POSITION, labelled(utf8_text(F.col("value")), INGEST_LABEL).alias("line")
     )
     committed = _run_to_files(spark, lines, work)
-    write_lines(committed, "line", f"{work}/lines")
+    written = spark.readStream.schema(lines.schema).options(**EVERY_AGE).parquet(f"{work}/output").select("line")
+    run_to_end(exactly_once_files(written, f"{work}/lines", f"{work}/lines_checkpoint", "text"))
     return committed
 
 
@@ -368,52 +369,53 @@ def topic_late_messages(spark: SparkSession, tables: str, late_after_ms: int = L
     behind = F.floor(behind_us / F.lit(1000)).cast("bigint")
     return (
         with_newest.withColumn("behind_ms", behind)
-        .where(F.col("behind_ms") > late_after_ms)
+        .where(behind_us > 1000 * late_after_ms)
         .select(*topics.POSITION, "timestamp", "behind_ms")
     )
 
 
 LATE_MESSAGES_SQL = f"""
 SELECT topic, "partition", "offset", "timestamp", behind_ms FROM (
-    SELECT *, (epoch_us(newest) - epoch_us("timestamp")) // 1000 AS behind_ms FROM (
+    SELECT *, epoch_us(newest) - epoch_us("timestamp") AS behind_us, behind_us // 1000 AS behind_ms FROM (
         SELECT topic, "partition", "offset", "timestamp",
                max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
         FROM topic_log WHERE timestampType = 0))
-WHERE behind_ms > {LATE_AFTER_MS}"""
+WHERE behind_us > 1000 * {LATE_AFTER_MS}"""
 
 
 def topic_partition_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """Integrity of each topic partition in the log: ``topic, partition, messages,
-    first_offset, last_offset, missing`` (offsets between the first and last that hold no
-    message), and ``latest_offset`` and ``unread_tail`` (messages the snapshot's end says exist
-    beyond the log's last offset), from one aggregation and a broadcast join of the snapshot."""
+    first_offset, last_offset, missing`` (offsets from the first one kept to the last message
+    that hold none), and ``latest_offset`` and ``unread_tail`` (offsets up to the snapshot's end
+    beyond the log's last message).  A partition that only the snapshot has lost all its messages:
+    its whole range is the unread tail."""
     log = read_table(spark, tables, "topic_log")
     per_partition = log.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
     )
-    ends = read_table(spark, tables, "partition_offsets").select("topic", "partition", "latest_offset")
-    joined = per_partition.join(
-        broadcast_if_small(ends, topics.MAX_BROADCAST_PARTITIONS), ["topic", "partition"], "left"
-    )
+    ends = read_table(spark, tables, "partition_offsets").select("topic", "partition", "earliest_offset", "latest_offset")
+    joined = per_partition.join(ends, ["topic", "partition"], "full")
+    start = F.least("earliest_offset", "first_offset")
     return joined.select(
         "topic",
         "partition",
-        "messages",
+        F.coalesce("messages", F.lit(0)).alias("messages"),
         "first_offset",
         "last_offset",
-        (F.col("last_offset") - F.col("first_offset") + 1 - F.col("messages")).alias("missing"),
+        F.coalesce(F.col("last_offset") - start + 1 - F.col("messages"), F.lit(0)).alias("missing"),
         "latest_offset",
-        F.greatest(F.col("latest_offset") - F.col("last_offset") - 1, F.lit(0)).alias("unread_tail"),
+        F.greatest(F.col("latest_offset") - F.coalesce(F.col("last_offset") + 1, start), F.lit(0)).alias("unread_tail"),
     )
 
 
 PARTITION_GAPS_SQL = """
-SELECT g.topic, g."partition", messages, first_offset, last_offset,
-       last_offset - first_offset + 1 - messages AS missing, p.latest_offset,
-       greatest(p.latest_offset - last_offset - 1, 0) AS unread_tail
+SELECT topic, "partition", coalesce(messages, 0) AS messages, first_offset, last_offset,
+       coalesce(last_offset - least(p.earliest_offset, first_offset) + 1 - messages, 0) AS missing,
+       p.latest_offset,
+       greatest(p.latest_offset - coalesce(last_offset + 1, p.earliest_offset), 0) AS unread_tail
 FROM (SELECT topic, "partition", CAST(count(*) AS BIGINT) AS messages, min("offset") AS first_offset,
              max("offset") AS last_offset FROM topic_log GROUP BY topic, "partition") g
-LEFT JOIN partition_offsets p ON g.topic = p.topic AND g."partition" = p."partition\""""
+FULL JOIN partition_offsets p USING (topic, "partition")"""

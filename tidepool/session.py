@@ -21,6 +21,11 @@ RECOMMENDED_CONF = {
 }
 
 
+# A file stream drops files that are older than the newest it has seen by more than this
+# (a week, if not set).  Files may land late with an old modification time, so none is too old.
+EVERY_AGE = {"maxFileAge": "36500d"}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
@@ -45,6 +50,26 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/tidepool/{job}/{uuid.uuid4().hex}"
 
 
+def whole_writes(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the writes directly in ``folder`` (a path or a pattern) that finished, in order.
+
+    Spark adds ``_SUCCESS`` to a folder after its last file.
+    """
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(str(status.getPath().getParent().toString()) for status in found or [])
+
+
+def write_once(df: DataFrame, folder: str) -> str:
+    """Write ``df`` to a folder of its own in ``folder``, unless a write there has finished.
+
+    Returns the path of the finished write.  What a cut-off write left stays and is never read.
+    """
+    if not whole_writes(df.sparkSession, folder):
+        df.write.parquet(f"{folder}/{uuid.uuid4().hex}")
+    return whole_writes(df.sparkSession, folder)[0]
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
 

@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.text import drop_one_trailing_cr, file_text_lines, utf8_text
 from tidepool.schemas import FILE_LISTING
+from tidepool.session import EVERY_AGE, broadcast_if_small
+
+
+# Paths with several versions that may be broadcast.
+MOST_CHANGED = 200_000
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,6 +33,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(folder)
+        .where(visible(F.col("path")))
         .select([F.col(f.name) for f in FILE_LISTING.fields])
     )
 
@@ -38,12 +44,12 @@ def stream_folder(spark: SparkSession, folder: str, max_files_per_trigger: int |
     The consuming query's checkpoint keeps the set of files already read.  Run it with
     ``trigger(availableNow=True)`` to process the files present at start and then stop.
     """
-    reader = spark.readStream.schema(FILE_LISTING).format("binaryFile").option(
-        "recursiveFileLookup", "true"
+    reader = spark.readStream.schema(FILE_LISTING).format("binaryFile").options(
+        recursiveFileLookup="true", **EVERY_AGE
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.load(folder)
+    return reader.load(folder).where(visible(F.col("path")))
 
 
 def _folder_prefix(folder: str) -> str:
@@ -69,12 +75,16 @@ def under_folder(listing: DataFrame, folder: str) -> DataFrame:
 def latest_versions(listing: DataFrame) -> DataFrame:
     """Keep only the newest version (greatest modificationTime) of each path.
 
-    Only the narrow ``(path, modificationTime)`` columns are aggregated; the file contents are
-    then matched with a semi join, which adaptive execution turns into a broadcast join when the
-    list of latest versions is small, so contents are not shuffled to pick a version.
+    Only the narrow ``(path, modificationTime)`` columns are aggregated.  Most files have one
+    version, so the list of paths with several is short; after a check of its size it is broadcast
+    and the contents are not shuffled.
     """
-    newest = listing.groupBy("path").agg(F.max("modificationTime").alias("modificationTime"))
-    return listing.join(newest, ["path", "modificationTime"], "left_semi")
+    versions = listing.groupBy(F.col("path").alias("_path")).agg(
+        F.max("modificationTime").alias("_newest"), F.min("modificationTime").alias("_oldest")
+    )
+    changed = broadcast_if_small(versions.where("_oldest < _newest").drop("_oldest"), MOST_CHANGED)
+    older = (F.col("path") == F.col("_path")) & (F.col("modificationTime") < F.col("_newest"))
+    return listing.join(changed, older, "left_anti")
 
 
 def folder_files(listing: DataFrame, folder: str) -> DataFrame:
@@ -144,8 +154,10 @@ def read_folder_lines(spark: SparkSession, folder: str) -> DataFrame:
         "path", "block", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before")
     )
     numbered = raw.join(offsets, ["path", "block"])
-    return numbered.select(
-        "path",
+    # The path comes as a URI, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    return numbered.where(visible(path)).select(
+        path.alias("path"),
         (F.col("_before") + F.col("_id") - F.col("_first")).cast("bigint").alias("line_no"),
         drop_one_trailing_cr(F.make_valid_utf8(F.col("raw"))).alias("line"),
     )

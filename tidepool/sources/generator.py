@@ -4,9 +4,9 @@ Every field is computed from the row's own sequence number and a seed with 64-bi
 the rows do not depend on how the range is partitioned or batched, and no row needs another:
 generation is a single map over ``spark.range`` with no shuffle.
 
-Event times rise by 1000 to 1999 ms from one row to the next without a running sum: the time
-of row ``s`` is ``start + 1500 * s + j(s)`` with a jitter ``j`` between -250 and 249 (0 for row
-0), so each step is ``1500 + j(s + 1) - j(s)``, between 1001 and 1999 ms.
+Event times rise by 1000 to 1999 ms from one row to the next without a running sum: rows come in
+pairs that last 2999 ms, and a pair's second row follows its first by 1000 to 1999 ms, drawn evenly.
+The step to the next pair is what remains, which is as evenly spread.
 """
 
 from __future__ import annotations
@@ -34,10 +34,11 @@ def _letters(seq: Column, seed: int, stream: int) -> Column:
 
 def ad_event_columns(seq: Column, seed: int, start_ms: int) -> list[Column]:
     """``seq, eventTime, eventId, eventType, eventInfo`` computed from ``seq`` alone."""
-    jitter = F.when(seq == 0, F.lit(0)).otherwise(_draw(seq, seed, 1, 500) - 250)
+    pair = F.floor(seq / 2)
+    within = F.when(seq % 2 == 1, 1000 + _draw(pair, seed, 1, 1000)).otherwise(0)
     return [
         seq.cast("bigint").alias("seq"),
-        (F.lit(start_ms).cast("bigint") + seq * 1500 + jitter).cast("bigint").alias("eventTime"),
+        (F.lit(start_ms).cast("bigint") + pair * 2999 + within).cast("bigint").alias("eventTime"),
         (_draw(seq, seed, 2, 999) + 1).cast("bigint").alias("eventId"),
         F.element_at(F.array(*[F.lit(t) for t in EVENT_TYPES]), (_draw(seq, seed, 3, 4) + 1).cast("int")).alias(
             "eventType"

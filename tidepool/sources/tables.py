@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.schemas import TABLE_SCHEMAS
+from tidepool.session import EVERY_AGE
 
 
 def table_path(folder: str, name: str) -> str:
@@ -40,7 +41,7 @@ def stream_table(
 
     schema = TABLE_SCHEMAS[name]
     path = table_path(folder, name)
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).options(**EVERY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if _is_folder(spark, path):

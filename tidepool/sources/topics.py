@@ -15,12 +15,11 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import utf8_text
-from tidepool.session import broadcast_if_small
+from tidepool.session import broadcast_if_small, write_once
 
 # Offset tables hold one row per topic partition; a broadcast of them is bounded by this.
 MAX_BROADCAST_PARTITIONS = 1_000_000
@@ -83,11 +82,7 @@ def resolve_start_offsets(
 def saved_start_offsets(spark: SparkSession, starts: DataFrame, folder: str) -> DataFrame:
     """Resolve ``starts`` once: the first call writes them to ``folder``, later calls (after a
     restart) read the saved table instead of looking up the current ends again."""
-    try:
-        return spark.read.parquet(folder)
-    except AnalysisException:
-        starts.write.parquet(folder)
-        return spark.read.parquet(folder)
+    return spark.read.schema(starts.schema).parquet(write_once(starts, folder))
 
 
 def read_from(log: DataFrame, starts: DataFrame) -> DataFrame:

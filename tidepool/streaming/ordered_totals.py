@@ -58,8 +58,7 @@ def running_totals_writer(
             .persist()
         )
         try:
-            if not keyed_log.has_batch(spark, output, batch_id):
-                keyed_log.append(rows, batch_id, output)
+            keyed_log.append(rows, batch_id, output)
             changed = rows.groupBy(*keys).agg(F.max_by(F.col(out), F.struct(*order)).alias("total"))
             keyed_log.append(changed, batch_id, totals)
         finally:
@@ -72,8 +71,5 @@ def running_totals_writer(
 
 def read_running_totals(spark: SparkSession, work: str, schema: T.StructType) -> DataFrame:
     """The committed output rows of a :func:`running_totals_writer` run in ``work``."""
-    try:
-        rows = spark.read.parquet(f"{work}/output/batches")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    rows = keyed_log.rows_of_batches(spark, f"{work}/output", schema)
     return rows.select(*[f.name for f in schema.fields])
