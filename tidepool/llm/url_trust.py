@@ -52,7 +52,10 @@ def host_links(pages: DataFrame, host_col: str, html_col: str) -> DataFrame:
 
 
 def spread(seeds: DataFrame, links: DataFrame, folder: str) -> DataFrame:
-    """``(host, score)``: seed scores after ``TURNS`` steps along ``links(source, target, links)``."""
+    """``(host, score)`` after ``TURNS`` steps along ``links(source, target, links)``.
+
+    These are PageRank values in units of the seeds' own, so a seed without links keeps its score.
+    """
     totals = links.groupBy("source").agg(F.sum("links").alias("total"))
     shares = stored(links.join(totals, "source").select("source", "target", (F.col("links") / F.col("total")).alias("share")), folder, "shares")
     scores = seeds
@@ -60,8 +63,7 @@ def spread(seeds: DataFrame, links: DataFrame, folder: str) -> DataFrame:
         return scores
     for turn in range(TURNS):
         passed = shares.join(scores, shares.source == scores.host).select(F.col("target").alias("host"), (DAMPING * F.col("share") * F.col("score")).alias("score"))
-        start = seeds.select("host", ((1 - DAMPING) * F.col("score")).alias("score"))
-        scores = stored(start.unionByName(passed).groupBy("host").agg(F.sum("score").alias("score")), folder, f"scores-{turn}")
+        scores = stored(seeds.unionByName(passed).groupBy("host").agg(F.sum("score").alias("score")), folder, f"scores-{turn}")
     return scores
 
 
