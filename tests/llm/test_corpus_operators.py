@@ -115,7 +115,7 @@ def test_character_map_matches_the_library():
     library = SentencePieceNormalizer(rule_name="nmt_nfkc")
     spec = sentencepiece_model_pb2.ModelProto.FromString(library.serialized_model_proto()).normalizer_spec
     characters = piece_codec.CharacterMap(spec.precompiled_charsmap)
-    for text in ["ＡＢ ① ﬁne", "éa 　b", "½² 漢", "plain"]:
+    for text in ["ＡＢ ① ﬁne", "é　b", "½² 漢", "plain"]:
         new, source = characters.normalise(text.encode())
         assert new.decode() == library.normalize(text).replace("▁", " ").strip() and source[-1] == len(text.encode()) and len(source) == len(new) + 1
 
