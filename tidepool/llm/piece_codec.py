@@ -127,6 +127,11 @@ def decode_column(ids, model: bytes):
 
         plain = SentencePieceProcessor(model_proto=model)
         for rows in arrays:
-            yield pa.array([None if x is None else plain.decode(x) for k in range(0, len(rows), 200) for x in rows.slice(k, 200).to_pylist()], pa.string())
+            sizes = rows.value_lengths().to_pylist()
+            flat, at, out = rows.flatten().to_numpy(zero_copy_only=False), 0, []
+            for size in sizes:
+                out.append(None if size is None else plain.decode(flat[at : at + size].tolist()))
+                at += size or 0
+            yield pa.array(out, pa.string())
 
     return F.arrow_udf(decode, "string")(ids)
