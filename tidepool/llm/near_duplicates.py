@@ -179,13 +179,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str, length: i
             break
         placed = members.select("bucket", "id").join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
         least = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        traits = sketched.select("id", "n_shingles", "sketch")
+        traits = sketched.select("id", "n_shingles", "sketch", F.col("bands").alias("member_buckets"))
         open_members = stored(placed.join(least.drop("high"), "bucket").join(traits, "id"), folder, f"open-{turn}")
         outside = open_members.where("component > low")
         share = F.col("outside") * (F.xxhash64("id", F.lit(turn)) % 1_000_000 + 1_000_000) / 2_000_000
         hubs = outside.join(outside.groupBy("bucket").agg(F.count("id").alias("outside")), "bucket").where(share < HUBS)
-        hubs = hubs.select("bucket", F.struct("id", "component", "n_shingles", "sketch").alias("hub"))
-        pairs = open_members.join(hubs, "bucket").where("component <> hub.component").where(_may_be_alike(percent))
+        hubs = hubs.groupBy("id", "component", "n_shingles", "sketch").agg(F.collect_set("bucket").alias("buckets"))
+        hubs = hubs.select(F.explode("buckets").alias("bucket"), F.struct("*").alias("hub"))
+        # A pair meets in every bucket it shares, and is proposed in the first of them alone.
+        first = F.array_min(F.array_intersect("hub.buckets", "member_buckets")) == F.col("bucket")
+        pairs = open_members.join(hubs, "bucket").where("component <> hub.component").where(_may_be_alike(percent)).where(first)
         pairs = pairs.select("id", F.col("hub.id").alias("hub")).distinct()
     groups = groups.groupBy("id").agg(F.min("component").alias("component"))
     return sketched.select("id", "n_shingles").join(groups, "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component"))
