@@ -1,9 +1,11 @@
 """Column functions on small rows built by the tests, including odd ones."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
-from tidepool.functions.event_json import parse_event
+from tidepool.functions.event_json import parse_ad_event
 from tidepool.functions.text import file_text_lines, drop_one_trailing_cr, message_lines, split_tokens, utf8_text
 from tests.plain import java_split
 
@@ -89,19 +91,23 @@ PARSE_CASES = {
 }
 
 
-@pytest.mark.parametrize("text", list(PARSE_CASES))
-def test_strict_event_parse(text):
-    got = parse_event(text)
-    want = PARSE_CASES[text]
-    assert got[0] == want[0]
-    if want[0]:
-        assert got == want
+def test_strict_event_parse(spark):
+    df = spark.createDataFrame([(t,) for t in PARSE_CASES], "s string")
+    got = {r.s: tuple(r.p) for r in df.select("s", parse_ad_event(F.col("s")).alias("p")).collect()}
+    for text, want in PARSE_CASES.items():
+        info = json.loads(want[4]) if want[0] and want[4] is not None else None
+        assert got[text] == ((*want[:4], info) if want[0] else (False, None, None, None, None)), text
+    plan = df.select(parse_ad_event(F.col("s")))._jdf.queryExecution().toString()
+    assert "Python" not in plan and "Pandas" not in plan
+
+
+@pytest.mark.parametrize("text", ['{"eventId":1} x', "{},{}", "{}] x", "{}} x", '{},"y":1', "{}]}", "", "[]", "1", "null", "{'eventId':1}"])
+def test_only_one_whole_object_is_an_event(spark, text):
+    assert not spark.createDataFrame([(text,)], "s string").select(parse_ad_event(F.col("s")).ok).first()[0]
 
 
 def test_event_parse_column(spark):
     df = spark.createDataFrame([(t,) for t in PARSE_CASES], "s string")
-    from tidepool.functions.event_json import parse_ad_event
-
     got = {r.s: r.p for r in df.select("s", parse_ad_event(F.col("s")).alias("p")).collect()}
     assert got['{"eventInfo":{"a":null,"b":"c"}}'].eventInfo == {"a": None, "b": "c"}
     assert got['{"eventInfo":{}}'].eventInfo == {}

@@ -94,6 +94,8 @@ def test_kafka_starting_offsets_from_resolved_starts(spark):
     assert json.loads(kafka_starting_offsets(starts)) == {"t1": {"0": 5, "1": 20}}
     starts = resolve_start_offsets(committed, ends, "g", ["t1"], "earliest")
     assert json.loads(kafka_starting_offsets(starts)) == {"t1": {"0": 5, "1": 2}}
+    every = spark.createDataFrame([("t1", 0), ("t1", 1), ("t1", 2)], "topic string, partition int")
+    assert json.loads(kafka_starting_offsets(starts, every, "latest")) == {"t1": {"0": 5, "1": 2, "2": -1}}
 
 
 def test_source_headers_name_each_position(spark):

@@ -2,6 +2,7 @@
 
 import glob
 import os
+import shutil
 import tempfile
 import time
 
@@ -11,12 +12,15 @@ from tests.conftest import rows_of
 from tidepool.functions.csv import parse_line
 from tidepool.functions.event_json import parse_ad_event
 from tidepool.functions.records import is_json_object
-from tidepool.plans import topics
+from tidepool.operators.running import running_aggregate
+from tidepool.plans import events, topics
 from tidepool.sinks import keyed_log
+from tidepool.sources.custom import read_ad_events
 from tidepool.sources.files import read_folder_lines
 from tidepool.sources.generator import generate_ad_events
 from tidepool.sources.topics import saved_start_offsets
 from tidepool.plans.files import stream_once
+from tidepool.streaming.runner import exactly_once_files, run_to_end
 
 
 def fresh() -> str:
@@ -104,3 +108,44 @@ def test_a_partition_that_lost_everything_is_reported(spark):
     spark.createDataFrame([("t", 0, 10, 13, None), ("t", 1, 5, 9, None)], ends).write.parquet(f"{folder}/partition_offsets.parquet")
     got = topics.topic_partition_gaps(spark, folder).select("partition", "messages", "missing", "unread_tail")
     assert rows_of(got) == [(0, 1, 2, 0), (1, 0, 0, 4)]
+
+
+def test_the_event_source_reads_each_row_once_whatever_lands_later(spark):
+    folder = fresh()
+    work = fresh()
+    event = "named_struct('eventTime', id, 'eventId', id, 'eventType', 'CLICK', 'eventInfo', map('k', 'v')) event"
+
+    def add(name: str, source: str, first: int) -> None:
+        rows = spark.range(first, first + 2, 1, 1).selectExpr(f"'{source}' source_id", event)
+        rows.write.parquet(f"{folder}/parts/{name}")
+        [part] = glob.glob(f"{folder}/parts/{name}/part-*.parquet")
+        os.makedirs(f"{folder}/ad_events.parquet", exist_ok=True)
+        shutil.copy(part, f"{folder}/ad_events.parquet/{name}.parquet")
+
+    add("m", "a", 1)
+    events.custom_source(spark, folder, work)
+    add("b", "a", 3)  # sorts before the file already read
+    add("z", "new", 5)
+    got = events.custom_source(spark, folder, work)
+    assert sorted(r.eventId for r in got.collect()) == [1, 2, 3, 4, 5, 6]
+    log = f"{work}/again"
+    stream = read_ad_events(spark, f"file://{folder}/ad_events.parquet", ["a"], log)  # "new" is not listed
+    run_to_end(exactly_once_files(stream, f"{work}/other", f"{work}/other-checkpoint"))
+    assert sorted(r.eventId for r in spark.read.parquet(f"{work}/other").collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_running_totals_never_deal_rows_by_key_alone(spark):
+    rows = spark.range(1000).selectExpr("'hot' word", "id seq")
+    earlier = spark.createDataFrame([("hot", 10)], "word string, total bigint")
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        out = running_aggregate(rows, ["word"], ["seq"], F.lit(1), "n", range_width=100, earlier_totals=earlier)
+        got = out.select("seq", "n", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {r.seq: r.n for r in got} == {k: k + 11 for k in range(1000)}
+    assert len({r.task for r in got}) > 1

@@ -5,119 +5,43 @@ A message parses when it is exactly one JSON object whose members ``eventId`` an
 ``eventInfo`` an object of string or null values, or null.  Other members are ignored and a
 missing member is null; a repeated member name, trailing text, a number with a fraction or
 exponent, or a wrong type makes the message fail.
-
-Spark's JSON readers are lenient on exactly these points (they ignore trailing text and coerce
-types), so the check is a vectorized pandas UDF over Arrow batches around Python's strict
-``json`` parser.  It returns the typed fields plus the info object re-encoded as canonical JSON,
-which a built-in ``from_json`` turns into a map on the JVM side.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-PARSED = T.StructType(
-    [
-        T.StructField("ok", T.BooleanType()),
-        T.StructField("eventTime", T.LongType()),
-        T.StructField("eventId", T.LongType()),
-        T.StructField("eventType", T.StringType()),
-        T.StructField("eventInfo", T.StringType()),
-    ]
-)
-
-_LONG_MIN, _LONG_MAX = -(2**63), 2**63 - 1
-
-
-class _Reject(ValueError):
-    pass
-
-
-def _no_repeats(pairs):
-    obj = {}
-    for key, value in pairs:
-        if key in obj:
-            raise _Reject("repeated member")
-        obj[key] = value
-    return obj
-
-
-def _no_constants(name):
-    raise _Reject(f"not JSON: {name}")
-
-
-def _utf8_safe(text: str) -> str:
-    """Replace lone surrogates (possible through \\u escapes) by U+FFFD."""
-    try:
-        text.encode("utf-8")
-        return text
-    except UnicodeEncodeError:
-        return "".join("\ufffd" if 0xD800 <= ord(c) <= 0xDFFF else c for c in text)
-
 
-def _integer(value):
-    if value is None:
-        return None
-    if type(value) is not int or not _LONG_MIN <= value <= _LONG_MAX:
-        raise _Reject("not an integer")
-    return value
 
+def whole_json(text: Column) -> Column:
+    """``text`` as a variant when it is exactly one JSON value, else null.
 
-def parse_event(text: str | None) -> tuple:
-    """``(ok, eventTime, eventId, eventType, eventInfo_json)`` for one message text."""
-    if text is None:
-        return (False, None, None, None, None)
-    try:
-        doc = json.loads(text, object_pairs_hook=_no_repeats, parse_constant=_no_constants)
-        if not isinstance(doc, dict):
-            raise _Reject("not an object")
-        event_type = doc.get("eventType")
-        if event_type is not None and not isinstance(event_type, str):
-            raise _Reject("eventType is not a string")
-        info = doc.get("eventInfo")
-        if info is not None:
-            if not isinstance(info, dict) or any(
-                v is not None and not isinstance(v, str) for v in info.values()
-            ):
-                raise _Reject("eventInfo is not an object of strings")
-            info = json.dumps(
-                {_utf8_safe(k): None if v is None else _utf8_safe(v) for k, v in info.items()},
-                ensure_ascii=False,
-            )
-        return (
-            True,
-            _integer(doc.get("eventTime")),
-            _integer(doc.get("eventId")),
-            None if event_type is None else _utf8_safe(event_type),
-            info,
-        )
-    except (ValueError, RecursionError):
-        return (False, None, None, None, None)
+    The parser stops at the end of the first value and ignores what follows.  Put inside an array
+    and inside an object, text with anything beyond one value breaks at least one of the two.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}")))
+    return F.when(in_object.isNotNull(), F.try_variant_get(in_array, "$[0]", "variant"))
 
 
-@F.pandas_udf(PARSED)
-def _parse_events(texts: pd.Series) -> pd.DataFrame:
-    rows = [parse_event(t) for t in texts]
-    columns = {f.name: [row[i] for row in rows] for i, f in enumerate(PARSED.fields)}
-    for name in ("eventTime", "eventId"):  # never through floats, which round large numbers
-        columns[name] = pd.array(columns[name], dtype="Int64")
-    return pd.DataFrame(columns)
+def _has_type(value: Column, kind: str) -> Column:
+    """True for a variant of the type, a JSON null or a missing member."""
+    return F.coalesce(F.schema_of_variant(value), F.lit("VOID")).isin(kind, "VOID")
 
 
 def parse_ad_event(text: Column) -> Column:
     """Struct ``ok, eventTime, eventId, eventType, eventInfo`` (a map) parsed from JSON text."""
-    parsed = _parse_events(text)
-    return F.struct(
-        parsed.getField("ok").alias("ok"),
-        parsed.getField("eventTime").alias("eventTime"),
-        parsed.getField("eventId").alias("eventId"),
-        parsed.getField("eventType").alias("eventType"),
-        F.from_json(parsed.getField("eventInfo"), T.MapType(T.StringType(), T.StringType())).alias(
-            "eventInfo"
-        ),
+    doc = whole_json(text)
+    member = {name: F.try_variant_get(doc, f"$.{name}", "variant") for name in ("eventTime", "eventId", "eventType", "eventInfo")}
+    info = F.try_variant_get(doc, "$.eventInfo", "map<string,variant>")
+    no_info = F.coalesce(F.schema_of_variant(member["eventInfo"]), F.lit("VOID")) == "VOID"
+    ok = (
+        F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+        & _has_type(member["eventTime"], "BIGINT")
+        & _has_type(member["eventId"], "BIGINT")
+        & _has_type(member["eventType"], "STRING")
+        & (no_info | F.coalesce(F.forall(F.map_values(info), lambda v: _has_type(v, "STRING")), F.lit(False)))
     )
+    types = {"eventTime": "bigint", "eventId": "bigint", "eventType": "string", "eventInfo": "map<string,string>"}
+    fields = [F.when(ok, F.try_variant_get(doc, f"$.{name}", kind)).alias(name) for name, kind in types.items()]
+    return F.struct(ok.alias("ok"), *fields)

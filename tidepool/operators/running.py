@@ -29,17 +29,24 @@ def running_aggregate(
     how: str = "sum",
     include_current: bool = True,
     range_width: int = DEFAULT_RANGE_WIDTH,
+    earlier_totals: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: the ``how`` aggregate of ``value`` over rows of the same keys before this row
     in ``order`` (and this row too, when ``include_current``).  ``order`` must be unique
     within a key and its first column integral; ``range_width`` is the width of one range of
-    that column.  Keys must not be null."""
+    that column.  Keys must not be null.
+
+    ``earlier_totals`` (the keys and ``total``, one row per key) is what sums start from.  It joins
+    the one row of each range, so rows are never dealt by key alone."""
     agg = _AGGREGATES[how]
     keys, order = list(keys), list(order)
     ranged = df.withColumn("_range", F.floor(F.col(order[0]) / F.lit(range_width))).withColumn("_v", value)
     per_range = ranged.groupBy(*keys, "_range").agg(agg("_v").alias("_range_agg"))
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select(*keys, "_range", agg("_range_agg").over(earlier).alias("_before"))
+    if earlier_totals is not None:
+        before = F.coalesce("_before", F.lit(0)) + F.coalesce("total", F.lit(0))
+        offsets = offsets.join(earlier_totals, keys, "left").select(*keys, "_range", before.alias("_before"))
     last = Window.currentRow if include_current else -1
     within = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
     joined = ranged.join(offsets, [*keys, "_range"])

@@ -36,22 +36,29 @@ def approx_quantiles(col: Column, probabilities: Sequence[float], accuracy: int
 def _misra_gries_summaries(capacity: int):
     """Per-partition Misra-Gries summaries: at most ``capacity`` items per partition.
 
-    Counting a partition exactly and then subtracting the ``capacity + 1``-th largest count
-    from every count (dropping those that reach zero) yields a valid Misra-Gries summary with
-    at most ``capacity`` counters: each estimate undercounts by at most n_p / (capacity + 1).
+    Subtracting the ``capacity + 1``-th largest count from every count (dropping those that reach
+    zero) yields a valid Misra-Gries summary with at most ``capacity`` counters: each estimate
+    undercounts by at most n_p / (capacity + 1), also when done again as more rows come.  So
+    memory holds a few times ``capacity`` counters and one batch, whatever the partition's size.
     Also emits the partition's item total in a row flagged ``is_total``.
     """
 
+    def trimmed(counts):
+        if len(counts) <= capacity:
+            return counts
+        cut = counts.nlargest(capacity + 1).iloc[-1]
+        return counts[counts > cut] - cut
+
     def summarize(batches):
-        partial = []
+        counts = pd.Series(dtype="int64")
         total = 0
         for batch in batches:
             total += len(batch)
-            partial.append(batch["item"].value_counts())
-        counts = pd.concat(partial).groupby(level=0).sum() if partial else pd.Series(dtype="int64")
-        if len(counts) > capacity:
-            cut = counts.nlargest(capacity + 1).iloc[-1]
-            counts = counts[counts > cut] - cut
+            new = batch["item"].value_counts()
+            counts = pd.concat([counts, new]).groupby(level=0).sum() if len(counts) else new
+            if len(counts) > 4 * capacity:
+                counts = trimmed(counts)
+        counts = trimmed(counts)
         yield pd.DataFrame(
             {
                 "item": list(counts.index) + [None],
@@ -111,26 +118,26 @@ def count_min(items: DataFrame, item: str, width: int, depth: int) -> DataFrame:
     )
 
 
+def _cell(row: int, value: Column, width: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(row), value), F.lit(width))
+
+
 def _cells(value: Column, width: int, depth: int) -> Column:
-    return F.array(
-        *[
-            F.struct(F.lit(r).alias("row"), F.pmod(F.xxhash64(F.lit(r), value), F.lit(width)).alias("cell"))
-            for r in range(depth)
-        ]
-    )
+    return F.array(*[F.struct(F.lit(r).alias("row"), _cell(r, value, width).alias("cell")) for r in range(depth)])
 
 
 def count_min_estimates(items: DataFrame, item: str, width: int, depth: int) -> DataFrame:
     """``item, est_cnt`` for every distinct item: the smallest of its ``depth`` sketch cells.
 
     Never below the true count; above it by more than ``e * N / width`` with probability at
-    most ``exp(-depth)`` per item.  The sketch is broadcast: its size is fixed by ``width`` and
-    ``depth``, not by the data.
+    most ``exp(-depth)`` per item.  All cells are one array, whose size is fixed by
+    ``width`` and ``depth``, not by the data; items look their cells up in it without a shuffle.
     """
-    sketch = count_min(items, item, width, depth)
-    distinct = items.select(F.col(item).alias("item")).distinct()
-    probes = distinct.select("item", F.explode(_cells(F.col("item"), width, depth)).alias("c")).select(
-        "item", F.col("c.row").alias("row"), F.col("c.cell").alias("cell")
-    )
-    looked_up = probes.join(F.broadcast(sketch), ["row", "cell"])
-    return looked_up.groupBy("item").agg(F.min("cnt").alias("est_cnt")).withColumnRenamed("item", item)
+    spark = items.sparkSession
+    at = F.col("row") * width + F.col("cell")
+    every = spark.range(width * depth).join(count_min(items, item, width, depth).select(at.alias("id"), "cnt"), "id", "left")
+    in_order = F.sort_array(F.collect_list(F.struct("id", F.coalesce("cnt", F.lit(0)).alias("cnt"))))
+    sketch = every.agg(F.transform(in_order, lambda c: c.cnt).alias("cells")).scalar()
+    distinct = items.select(F.col(item).alias("item")).distinct().withColumn("cells", sketch)
+    found = [F.get("cells", (r * width + _cell(r, F.col("item"), width)).cast("int")) for r in range(depth)]
+    return distinct.select(F.col("item").alias(item), F.array_min(F.array(*found)).alias("est_cnt"))

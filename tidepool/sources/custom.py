@@ -2,14 +2,18 @@
 
 The source serves a folder (or file) of Parquet ad-event data with one input partition per
 event source: each partition opens the data, reads only its source's rows (row groups are
-pruned by their statistics) and closes it.  The stream reader's offset is the number of data
-files read so far; Spark keeps it in the query's checkpoint, so a restarted stream continues
-with the files that landed after the last committed batch.
+pruned by their statistics) and closes it.
+
+The stream reader notes the files it has found in a numbered log in a shared folder.  Its offset is
+a number of that log; Spark keeps it in the query's checkpoint, so a restarted stream continues with
+the files noted after the last committed batch, whatever their names.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,48 +32,94 @@ SCHEMA = (
 )
 
 
-def _data_files(path: str) -> list[str]:
-    """Visible Parquet files at ``path`` (a file or a folder, local or a file-system URI), in
-    name order.  Only names are listed; no data is read here."""
+def _file_system(path: str):
+    """The file system of ``path`` (a local path or a URI) and the path within it."""
     import pyarrow.fs as pafs
 
     if "://" in path:
-        fs, root = pafs.FileSystem.from_uri(path)
-    else:
-        fs, root = pafs.LocalFileSystem(), os.path.abspath(path.removeprefix("file:"))
-    info = fs.get_file_info(root)
-    if info.type == pafs.FileType.File:
-        return [path]
-    entries = fs.get_file_info(pafs.FileSelector(root, recursive=True))
+        return pafs.FileSystem.from_uri(path)
+    return pafs.LocalFileSystem(), os.path.abspath(path.removeprefix("file:"))
+
+
+def _data_files(path: str) -> list[str]:
+    """Visible Parquet files at ``path`` (a file or a folder), in name order, as paths within its
+    file system.  Only names are listed; no data is read here."""
+    import pyarrow.fs as pafs
+
+    fs, root = _file_system(path)
+    if fs.get_file_info(root).type == pafs.FileType.File:
+        return [root]
     found = []
-    for entry in entries:
-        relative = entry.path[len(root) :].strip("/")
-        hidden = any(part.startswith((".", "_")) for part in relative.split("/"))
-        if entry.type == pafs.FileType.File and not hidden:
-            found.append(entry.path if "://" not in path else f"{path.rstrip('/')}/{relative}")
+    for entry in fs.get_file_info(pafs.FileSelector(root, recursive=True)):
+        parts = entry.path[len(root) :].strip("/").split("/")
+        if entry.type == pafs.FileType.File and not any(part.startswith((".", "_")) for part in parts):
+            found.append(entry.path)
     return sorted(found)
 
 
+class _FileLog:
+    """Lists of found files in ``folder``, numbered from 1.  An entry appears whole and never changes."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def entries(self) -> dict[int, str]:
+        import pyarrow.fs as pafs
+
+        fs, root = _file_system(self.folder)
+        found = fs.get_file_info(pafs.FileSelector(root, allow_not_found=True))
+        return {int(e.base_name): e.path for e in found if e.base_name.isdigit()}
+
+    def files(self, after: int, upto: int) -> list[str]:
+        fs, _ = _file_system(self.folder)
+        found = []
+        for number, path in sorted(self.entries().items()):
+            if after < number <= upto:
+                with fs.open_input_stream(path) as entry:
+                    found += json.loads(entry.read())
+        return found
+
+    def note_new(self, files: list[str]) -> int:
+        """Add an entry for those of ``files`` in no entry yet, if any; returns the last number."""
+        last = max(self.entries(), default=0)
+        known = set(self.files(0, last))
+        new = [f for f in files if f not in known]
+        if not new:
+            return last
+        fs, root = _file_system(self.folder)
+        fs.create_dir(root, recursive=True)
+        draft = f"{root}/.{uuid.uuid4().hex}"
+        with fs.open_output_stream(draft) as entry:
+            entry.write(json.dumps(new).encode())
+        fs.move(draft, f"{root}/{last + 1}")
+        return last + 1
+
+
 class SourcePartition(InputPartition):
-    """The rows of one event source in a slice of the data files."""
+    """The rows of one event source in a slice of the data files, or of all but the ``others``."""
 
-    def __init__(self, source_id: str, files: list[str]):
+    def __init__(self, path: str, files: list[str], source_id: str | None, others: list[str] | None = None):
         super().__init__(source_id)
-        self.source_id = source_id
+        self.path = path
         self.files = files
+        self.source_id = source_id
+        self.others = others
 
 
 def _read_partition(partition: SourcePartition) -> Iterator:
     """Arrow record batches of one source's rows: the record's fields flattened, with
     ``has_event`` false for null records.  No row is converted to Python objects."""
+    import pyarrow as pa
     import pyarrow.dataset as ds
 
     if not partition.files:
         return
-    data = ds.dataset(partition.files, format="parquet")
-    scanner = data.scanner(
-        columns=["source_id", "event"], filter=ds.field("source_id") == partition.source_id
-    )
+    data = ds.dataset(partition.files, format="parquet", filesystem=_file_system(partition.path)[0])
+    source = ds.field("source_id")
+    wanted = source == partition.source_id
+    if partition.others is not None:
+        wanted = source.is_null() | ~source.isin(pa.array(partition.others, pa.string()))
+    scanner = data.scanner(columns=["source_id", "event"], filter=wanted)
     batches = scanner.to_batches()
     try:
         yield from _flattened(batches)
@@ -103,26 +153,28 @@ class _BatchReader(DataSourceReader):
 
     def partitions(self):
         files = _data_files(self.path)
-        return [SourcePartition(s, files) for s in self.sources]
+        return [SourcePartition(self.path, files, s) for s in self.sources]
 
     def read(self, partition):
         yield from _read_partition(partition)
 
 
 class _StreamReader(DataSourceStreamReader):
-    def __init__(self, path: str, sources: list[str]):
+    def __init__(self, path: str, sources: list[str], log: str):
         self.path = path
         self.sources = sources
+        self.log = _FileLog(log)
 
     def initialOffset(self) -> dict:
-        return {"files": 0}
+        return {"log": 0}
 
     def latestOffset(self) -> dict:
-        return {"files": len(_data_files(self.path))}
+        return {"log": self.log.note_new(_data_files(self.path))}
 
     def partitions(self, start: dict, end: dict):
-        files = _data_files(self.path)[start["files"] : end["files"]]
-        return [SourcePartition(s, files) for s in self.sources]
+        files = self.log.files(start["log"], end["log"])
+        known = [SourcePartition(self.path, files, s) for s in self.sources]
+        return [*known, SourcePartition(self.path, files, None, self.sources)]
 
     def read(self, partition):
         yield from _read_partition(partition)
@@ -132,8 +184,10 @@ class _StreamReader(DataSourceStreamReader):
 
 
 class AdEventSource(DataSource):
-    """Options: ``path`` (Parquet ad events) and ``sources`` (comma-separated source ids, one
-    partition each)."""
+    """Options: ``path`` (Parquet ad events), ``sources`` (comma-separated source ids, one
+    partition each) and, for a stream, ``log`` (a shared folder of its own for the files found).
+
+    A stream has one more partition for all other sources, which may appear while it runs."""
 
     @classmethod
     def name(cls) -> str:
@@ -150,7 +204,7 @@ class AdEventSource(DataSource):
         return _BatchReader(*self._args())
 
     def streamReader(self, schema):
-        return _StreamReader(*self._args())
+        return _StreamReader(*self._args(), self.options["log"])
 
 
 def register(spark: SparkSession) -> None:
@@ -159,13 +213,15 @@ def register(spark: SparkSession) -> None:
 
 def source_ids(spark: SparkSession, path: str) -> list[str]:
     """The distinct source ids of the data: one small aggregate, one id per event source."""
-    rows = spark.read.parquet(path).select("source_id").distinct().collect()
+    rows = spark.read.parquet(path).select("source_id").where("source_id is not null").distinct().collect()
     return sorted(r["source_id"] for r in rows)
 
 
-def read_ad_events(spark: SparkSession, path: str, sources: list[str], stream: bool = False) -> DataFrame:
-    """Landed ad events through the user-defined source: non-null records with their source."""
+def read_ad_events(spark: SparkSession, path: str, sources: list[str], log: str | None = None) -> DataFrame:
+    """Landed ad events through the user-defined source: non-null records with their source.
+
+    With ``log``, a shared folder that a restarted stream is given again, they are read as a stream."""
     register(spark)
-    reader = spark.readStream if stream else spark.read
-    df = reader.format(SOURCE_NAME).option("path", path).option("sources", ",".join(sources)).load()
+    reader = (spark.readStream.option("log", log) if log else spark.read).format(SOURCE_NAME)
+    df = reader.option("path", path).option("sources", ",".join(sources)).load()
     return df.where(F.col("has_event")).drop("has_event")

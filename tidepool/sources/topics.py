@@ -105,12 +105,17 @@ def read_until(log: DataFrame, stops: DataFrame) -> DataFrame:
     return joined.where(F.col("offset") < F.col("stop_offset")).drop("stop_offset")
 
 
-def kafka_starting_offsets(starts: DataFrame) -> str:
+def kafka_starting_offsets(starts: DataFrame, partitions: DataFrame | None = None, fallback: str = "earliest") -> str:
     """The ``startingOffsets`` JSON of Spark's Kafka source for a table of start offsets.
 
+    The source wants every partition of its topics named.  Those of ``partitions`` (``topic,
+    partition``) that have no start offset get the ``fallback``, ``earliest`` or ``latest``.
     Collects one row per partition to the driver, which is bounded by the partition count.
     """
+    other = {"earliest": -2, "latest": -1}[fallback]
     spec: dict[str, dict[str, int]] = {}
+    for row in partitions.collect() if partitions is not None else []:
+        spec.setdefault(row["topic"], {})[str(row["partition"])] = other
     for row in starts.collect():
         spec.setdefault(row["topic"], {})[str(row["partition"])] = int(row["start_offset"])
     return json.dumps(spec, sort_keys=True)

@@ -1,9 +1,9 @@
 """Per-record running totals on a stream, computed on the JVM and safe for hot keys.
 
-Each micro-batch is handled as a bounded table.  Rows get their running total within the batch
+Each micro-batch is handled as a bounded table.  Rows get their running total
 from :func:`tidepool.operators.running.running_aggregate`, which splits hot keys into ranges of
-the order column, plus the key's total after all earlier batches, read from a keyed log of
-totals (:mod:`tidepool.sinks.keyed_log`).  The batch's output rows and its keys' new totals are
+the order column and starts from the key's total after all earlier batches, read from a keyed log
+of totals (:mod:`tidepool.sinks.keyed_log`).  The batch's output rows and its keys' new totals are
 appended under the batch id.
 
 Replays are exact: earlier totals are read only from batches before the current one, output of
@@ -49,14 +49,7 @@ def running_totals_writer(
         spark = batch.sparkSession
         addend = F.col(value).cast("bigint") if value else F.lit(1).cast("bigint")
         before = keyed_log.current(spark, totals, totals_schema, latest_batch(keys), upto=batch_id - 1)
-        before = before.withColumnRenamed("total", "_earlier")
-        within = running_aggregate(batch, keys, order, addend, "_within", "sum", True, range_width)
-        rows = (
-            within.join(before, keys, "left")
-            .withColumn(out, F.col("_within") + F.coalesce(F.col("_earlier"), F.lit(0)))
-            .drop("_within", "_earlier")
-            .persist()
-        )
+        rows = running_aggregate(batch, keys, order, addend, out, "sum", True, range_width, before).persist()
         try:
             keyed_log.append(rows, batch_id, output)
             changed = rows.groupBy(*keys).agg(F.max_by(F.col(out), F.struct(*order)).alias("total"))
