@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm import words
@@ -179,27 +179,27 @@ def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str, length: i
             break
         placed = members.select("bucket", "id").join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
         least = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        traits = sketched.select("id", "n_shingles", "sketch", F.col("bands").alias("member_buckets"))
+        traits = sketched.select("id", "n_shingles", "sketch")
         open_members = stored(placed.join(least.drop("high"), "bucket").join(traits, "id"), folder, f"open-{turn}")
         outside = open_members.where("component > low")
         share = F.col("outside") * (F.xxhash64("id", F.lit(turn)) % 1_000_000 + 1_000_000) / 2_000_000
         hubs = outside.join(outside.groupBy("bucket").agg(F.count("id").alias("outside")), "bucket").where(share < HUBS)
-        hubs = hubs.groupBy("id", "component", "n_shingles", "sketch").agg(F.collect_set("bucket").alias("buckets"))
-        hubs = hubs.select(F.explode("buckets").alias("bucket"), F.struct("*").alias("hub"))
-        # A pair meets in every bucket it shares, and is proposed in the first of them alone.
-        first = F.array_min(F.array_intersect("hub.buckets", "member_buckets")) == F.col("bucket")
-        pairs = open_members.join(hubs, "bucket").where("component <> hub.component").where(_may_be_alike(percent)).where(first)
-        pairs = pairs.select("id", F.col("hub.id").alias("hub")).distinct()
+        hubs = hubs.groupBy("bucket").agg(F.collect_list(F.struct("id", "component", "n_shingles", "sketch")).alias("hubs"))
+        # One row for each member of a bucket, not for each pair; a pair that shares several buckets counts once.
+        alike = F.filter("hubs", lambda hub: (hub.component != F.col("component")) & _may_be_alike(hub, percent))
+        near = open_members.join(hubs, "bucket").select("id", F.transform(alike, lambda hub: hub.id).alias("hubs")).where("size(hubs) > 0")
+        pairs = near.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("hubs"))).alias("hubs"))
+        pairs = pairs.select("id", F.explode("hubs").alias("hub"))
     groups = groups.groupBy("id").agg(F.min("component").alias("component"))
     return sketched.select("id", "n_shingles").join(groups, "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component"))
 
 
-def _may_be_alike(percent: int):
+def _may_be_alike(hub: Column, percent: int) -> Column:
     """False for pairs whose set sizes rule a link out, or whose sketches differ too much for one."""
-    sizes = [F.col("n_shingles"), F.col("hub.n_shingles")]
+    sizes = [F.col("n_shingles"), hub.n_shingles]
     differing = F.lit(0)
     for k in range(SKETCH_PARTS):
-        bits = F.col("sketch")[k].bitwiseXOR(F.col("hub.sketch")[k])
+        bits = F.col("sketch")[k].bitwiseXOR(hub.sketch[k])
         differing += F.bit_count(bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(F.lit(0x5555555555555555)))
     part = 0.75 * (1 - percent / 100)
     most = BINS * part + 5 * (BINS * part * (1 - part)) ** 0.5
