@@ -73,6 +73,16 @@ def test_near_duplicates_match_brute_force(spark):
     assert {row.id: (row.n_shingles, row.component) for row in got.collect()} == {k: (len(sets[k]), root(k)) for k in range(len(texts))}
 
 
+def test_near_duplicates_in_a_large_family_are_all_found(spark):
+    # Texts of one form; each is close enough to one other only, and shares its buckets with many.
+    form, texts = [f"form{k}" for k in range(90)], []
+    for pair in range(250):
+        both = [f"both{pair}x{k}" for k in range(5)]
+        texts += [" ".join([*form, *both, *[f"own{pair}x{side}x{k}" for k in range(5)]]) for side in (0, 1)]
+    got = near_duplicates.near_duplicate_groups(frame(spark, texts), "doc_id", "text", 1, 90)
+    assert {row.id: row.component for row in got.collect()} == {k: k // 2 * 2 for k in range(len(texts))}
+
+
 def test_one_document_of_each_group_stays_whatever_repeats(spark):
     docs = frame(spark, ODD)
     left = near_duplicates.drop_near_duplicates(docs.union(docs.where("doc_id < 6")))

@@ -5,7 +5,9 @@ bins (one-permutation hashing); empty bins copy a pseudo-randomly chosen full bi
 densification).  Bands of bins are buckets.  Each bucket proposes a star of candidate pairs, from
 one hub to every other member, so pairs grow with members and not with their square.  Links are
 confirmed on the full sets.  While a bucket holds several groups, members outside its oldest group
-become further hubs, about eight in each later round, until a round finds no new link.
+become further hubs, about eight in each later round, until a round finds no new link.  Texts of
+buckets that then still hold several groups are joined on their rarest shingles, which finds every
+link left between them: two texts that are alike enough must share one of those.
 
 Texts with equal sets are one class from the start: only its smallest id takes part in buckets.
 """
@@ -29,6 +31,10 @@ ROWS = 5
 HUBS = 8
 # Two bits of each bin's hash, in four integers.
 SKETCH_PARTS = 4
+# Shingles are counted by so many bits of their hash, to tell rare ones from common ones.
+CELL_BITS = 20
+# A shingle that more texts share is dealt to several tasks.
+MOST_SHARING = 2_000
 _SKETCH = "struct<n_shingles: bigint, first: bigint, second: bigint, bands: array<bigint>, sketch: array<bigint>>"
 
 
@@ -174,13 +180,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str, length: i
             break
         links = links.union(found)
         groups = components(links, f"{folder}/turn-{turn}")
-        members = members.where(F.col("size") > turn + 1)
-        if members.isEmpty():
-            break
-        placed = members.select("bucket", "id").join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+        # The first star has compared all of a bucket of two.
+        placed = members.where("size > 2").select("bucket", "id").join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
         least = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         traits = sketched.select("id", "n_shingles", "sketch")
         open_members = stored(placed.join(least.drop("high"), "bucket").join(traits, "id"), folder, f"open-{turn}")
+        if open_members.isEmpty():
+            break
         outside = open_members.where("component > low")
         share = F.col("outside") * (F.xxhash64("id", F.lit(turn)) % 1_000_000 + 1_000_000) / 2_000_000
         hubs = outside.join(outside.groupBy("bucket").agg(F.count("id").alias("outside")), "bucket").where(share < HUBS)
@@ -190,6 +196,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str, length: i
         near = open_members.join(hubs, "bucket").select("id", F.transform(alike, lambda hub: hub.id).alias("hubs")).where("size(hubs) > 0")
         pairs = near.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("hubs"))).alias("hubs"))
         pairs = pairs.select("id", F.explode("hubs").alias("hub"))
+    if not open_members.isEmpty():
+        left = stored(_sharing_rare_shingles(rows, open_members.select("id", "component").distinct(), length, percent, folder), folder, "left")
+        found = stored(_confirmed(rows, left, length, percent), folder, "links-left")
+        if not found.isEmpty():
+            groups = components(links.union(found), f"{folder}/all")
     groups = groups.groupBy("id").agg(F.min("component").alias("component"))
     return sketched.select("id", "n_shingles").join(groups, "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component"))
 
@@ -206,6 +217,63 @@ def _may_be_alike(hub: Column, percent: int) -> Column:
     return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (differing <= most)
 
 
+def _shingle_counts(rows: DataFrame, length: int) -> np.ndarray:
+    """How many shingles of all texts fall in each cell of their hash."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << CELL_BITS, np.int64)
+        for batch in batches:
+            for part in words.blocks(batch["text"]):
+                shingles, _ = shingle_sets(part, length)
+                total += np.bincount((shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=len(total))
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["cell", "n"])
+
+    found = rows.select("text").mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(1 << CELL_BITS, np.int64)
+    out[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return out
+
+
+def _rarest(length: int, percent: int, counts: np.ndarray):
+    """Each text's rarest shingles, in order: so many that a text alike enough must share one."""
+
+    def rarest(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in arrays:
+            parts = []
+            for part in words.blocks(texts):
+                shingles, limits = shingle_sets(part, length)
+                sizes = np.diff(limits)
+                text = np.repeat(np.arange(len(part)), sizes)
+                order = np.lexsort((shingles, counts[(shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)], text))
+                kept = np.minimum(sizes, sizes - -(-percent * sizes // 100) + 1)
+                first = np.arange(len(order)) - limits[text] < kept[text]
+                rare = words.ragged(shingles[order][first].view(np.int64), np.concatenate(([0], np.cumsum(kept))))
+                parts.append(pa.StructArray.from_arrays([pa.array(sizes), rare], ["n", "rare"]))
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("n", pa.int64()), ("rare", pa.list_(pa.int64()))]))
+
+    return F.arrow_udf(rarest, "struct<n: bigint, rare: array<bigint>>")
+
+
+def _sharing_rare_shingles(rows: DataFrame, placed: DataFrame, length: int, percent: int, folder: str) -> DataFrame:
+    """``(id, hub)`` for all texts of ``placed(id, component)`` in different components that can be alike enough.
+
+    With a text's shingles in one order for all texts, rarest first, the first one that two texts share
+    bounds how many they can share at all.
+    """
+    chosen = rows.join(placed, "id")
+    rare = chosen.select("id", "component", _rarest(length, percent, _shingle_counts(chosen, length))("text").alias("s"))
+    rare = stored(rare.select("id", "component", "s.n", F.posexplode("s.rare").alias("at", "shingle")), folder, "rare")
+    shared = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("id").alias("texts")).where("low < high")
+    rare = rare.join(shared.select("shingle", F.ceil(F.col("texts") / MOST_SHARING).cast("int").alias("parts")), "shingle")
+    one = rare.withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    other = rare.select("shingle", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), *[F.col(name).alias(f"hub_{name}") for name in ("id", "component", "n", "at")])
+    most = F.least(F.col("n") - F.col("at"), F.col("hub_n") - F.col("hub_at"))
+    can_be_alike = (100 + percent) * most >= percent * (F.col("n") + F.col("hub_n"))
+    pairs = one.join(other, ["shingle", "part"]).where((F.col("id") > F.col("hub_id")) & (F.col("component") != F.col("hub_component")) & can_be_alike)
+    return pairs.select("id", F.col("hub_id").alias("hub")).distinct()
+
+
 def _confirmed(rows: DataFrame, pairs: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are alike enough, as ``(a, b)``."""
     ids = pairs.select("id").union(pairs.select("hub")).distinct()
