@@ -188,6 +188,16 @@ def test_main_text_leaves_the_template_out(spark):
     assert got[1] == "T 1\none & two three\nfour" and got[12] == "Own text 2" and got[20] == "" and got[21] == "a < b"
 
 
+@pytest.mark.parametrize(("inner", "text"), [
+    ('<span class="share">x</span><p>body</p>', ["body"]),
+    ('<p>one <a class="x">two</a> three <span class="ad">buy <b>now</b> here</span>four</p>', ["one two three four"]),
+    ('<p>one <span class="ad">buy<p>two', ["one", "two"]),
+    ('<p><b>one<p>two</b> <i id="n">three</p>four', ["one", "two three", "four"]),
+])
+def test_inline_elements_end_at_their_own_tag(inner, text):
+    assert [own for _, own in html_templates.blocks(f"<article>{inner}</article>")] == text
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(900, 32)).astype(np.float32)

@@ -42,16 +42,16 @@ _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
-def blocks(page: str) -> Iterator[tuple[str, bool, str]]:
-    """Container path, whether it is dropped for a name in it, and text of each block of a page."""
+def blocks(page: str) -> Iterator[tuple[str, str]]:
+    """Container path and text of each block of a page, without what a name in it drops."""
     stack: list[tuple[str, str, bool]] = [("", "", False)]  # element, container path, dropped
     parts: list[str] = []
     at = 0
 
-    def block() -> tuple[str, bool, str] | None:
+    def block() -> tuple[str, str] | None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
-        return (stack[-1][1], stack[-1][2], text) if text else None
+        return (stack[-1][1], text) if text else None
 
     while found := _TAG.search(page, at):
         if not stack[-1][2]:
@@ -61,12 +61,16 @@ def blocks(page: str) -> Iterator[tuple[str, bool, str]]:
         if not name:
             continue
         name = name.lower()
-        if name in INLINE:
-            if name == "br":
-                parts.append(" ")
-            if not _NAMED.search(rest) or close or name in VOID:
-                continue
-        if (done := block()) is not None:
+        if name == "br":
+            parts.append(" ")
+        if name in INLINE and close:
+            k = len(stack) - 1
+            while stack[k][0] in INLINE and stack[k][0] != name:
+                k -= 1
+            if stack[k][0] == name:
+                del stack[k:]
+            continue
+        if name not in INLINE and (done := block()) is not None:
             yield done
         if close:
             for k in range(len(stack) - 1, 0, -1):
@@ -79,8 +83,12 @@ def blocks(page: str) -> Iterator[tuple[str, bool, str]]:
         if name in VOID:
             continue
         if name in {"p", "li", "h1", "h2", "h3", "h4", "h5", "h6"}:
-            while stack[-1][0] in {"p", "b", "i", "em", "strong", *({"li"} if name == "li" else ())}:
-                stack.pop()
+            ended = {"p", "li"} if name == "li" else {"p"}
+            k = len(stack) - 1
+            while stack[k][0] in INLINE or stack[k][0] in ended:
+                if stack[k][0] in ended:
+                    del stack[k:]
+                k -= 1
         if name in RAW:
             end = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
@@ -108,9 +116,8 @@ def _outline(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in words.blocks(pages):
             for page in part.fill_null("").to_pylist():
                 slots: dict[str, list[str]] = {}
-                for path, dropped, text in blocks(page):
-                    if not dropped:
-                        slots.setdefault(path, []).append(text)
+                for path, text in blocks(page):
+                    slots.setdefault(path, []).append(text)
                 out.append([{"path": path, "n": 1, "text": xxhash.xxh3_64_intdigest("\n".join(texts)) - 2**63} for path, texts in slots.items()])
         yield pa.array(out, kind)
 
@@ -125,7 +132,7 @@ def extract(page: str, slots: list[str] | None) -> str:
     A container that the template lacks belongs to the nearest one around it.  A page that fills no
     slot is its own template.
     """
-    kept = [(path, text) for path, dropped, text in blocks(page) if not dropped]
+    kept = list(blocks(page))
     if any(is_article(path) for path, _ in kept):
         return "\n".join(text for path, text in kept if is_article(path))
     known = tuple(slots or ())
