@@ -198,6 +198,12 @@ def test_inline_elements_end_at_their_own_tag(inner, text):
     assert [own for _, own in html_templates.blocks(f"<article>{inner}</article>")] == text
 
 
+def test_a_host_gathers_only_what_its_pages_share(spark):
+    pages = [("h", f"<body><div class='y'><p>Same</div><div id='post-x{k}'>Text {k}</div></body>") for k in range(40)]
+    parts = html_templates.template_parts(spark.createDataFrame(pages, "host string, html string"))
+    assert parts.count() == 1
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(900, 32)).astype(np.float32)

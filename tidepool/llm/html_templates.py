@@ -1,9 +1,8 @@
 """Main text of web pages, from the template that pages of a host share.
 
-Every container element of a page (with the containers around it) is a token.  Per host, tokens
-that occur equally often on each page share an occurrence vector and form an equivalence class.
-Classes found on at least half of the host's pages are its template; their tokens nest by the
-containers around them and leave slots for text.  A slot whose text never changes from page to page
+Every container element of a page (with the containers around it) is a token.  Tokens found on at
+least half of a host's pages are its template; they nest by the containers around them and leave
+slots for text.  A slot whose text never changes from page to page
 belongs to the template, as do menus, headers, footers, adverts and the like, told by element, class,
 id or role.  What remains is the page's own text; where the template has an article, that alone.
 """
@@ -140,16 +139,18 @@ def extract(page: str, slots: list[str] | None) -> str:
     return "\n".join(own or [text for _, text in kept])
 
 
-def host_templates(pages: DataFrame) -> DataFrame:
-    """``(host, slots)`` from ``pages(host, page, html)``: container paths of the template that hold page text."""
+def template_parts(pages: DataFrame) -> DataFrame:
+    """``(host, path, varies, most)`` for each container on at least half of a host's pages."""
     outline = F.arrow_udf(_outline, "array<struct<path: string, n: int, text: bigint>>")
-    tokens = pages.select("host", "page", F.inline(outline("html")))
-    vector = F.sum(F.xxhash64("page", "n").cast("decimal(38,0)"))
-    tokens = tokens.groupBy("host", "path").agg(F.count("*").alias("pages"), vector.alias("vector"), F.min("text").alias("low"), F.max("text").alias("high"))
-    classes = tokens.groupBy("host", "vector", "pages").agg(F.collect_set(F.struct("path", (F.col("low") < F.col("high")).alias("varies"))).alias("tokens"))
-    hosts = classes.groupBy("host").agg(F.max("pages").alias("most"), F.collect_list(F.struct("pages", "tokens")).alias("classes"))
-    valid = F.flatten(F.transform(F.filter("classes", lambda c: 2 * c["pages"] >= F.col("most")), lambda c: c["tokens"]))
-    hosts = hosts.select("host", "most", valid.alias("tokens"))
+    tokens = pages.select("host", F.inline(outline("html"))).groupBy("host", "path")
+    tokens = tokens.agg(F.count("*").alias("pages"), (F.min("text") < F.max("text")).alias("varies"))
+    most = tokens.groupBy(F.col("host").alias("of")).agg(F.max("pages").alias("most"))
+    return tokens.join(most, F.col("host").eqNullSafe(F.col("of"))).where("2 * pages >= most").select("host", "path", "varies", "most")
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """``(host, slots)`` from ``pages(host, html)``: container paths of the template that hold page text."""
+    hosts = template_parts(pages).groupBy("host").agg(F.max("most").alias("most"), F.collect_list(F.struct("path", "varies")).alias("tokens"))
     changing = F.filter("tokens", lambda t: t["varies"] | (F.col("most") < 3))
     chosen = F.when(F.size(changing) > 0, changing).otherwise(F.col("tokens"))
     return hosts.select("host", F.transform(chosen, lambda t: t["path"]).alias("slots"))
@@ -165,7 +166,7 @@ def main_text(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> Dat
     folder = new_work_dir(pages.sparkSession, "html_templates")
     host, _ = host_and_path(F.col(url_col).cast("string"))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"), F.col(html_col).cast("string").alias("html"))
-    templates = stored(host_templates(rows.select("host", F.col("id").alias("page"), "html")), folder, "templates")
+    templates = stored(host_templates(rows.select("host", "html")), folder, "templates")
 
     def texts(arrays: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for htmls, slots in arrays:
