@@ -198,6 +198,14 @@ def test_inline_elements_end_at_their_own_tag(inner, text):
     assert [own for _, own in html_templates.blocks(f"<article>{inner}</article>")] == text
 
 
+def test_articles_go_through_the_template_too(spark):
+    teaser = "<article><p>Teaser {0}</p></article><div id='post-{0}'><p>Long main text of page {0}</p></div>".format
+    boxed = "<main><p>Long main text of page {0}</p><div class='x'>Written by us</div></main><div>On {0}</div>".format
+    pages = [(k, f"http://{k % 2}.org/", (boxed if k % 2 else teaser)(k)) for k in range(8)]
+    got = {row.id: row.text for row in html_templates.main_text(spark.createDataFrame(pages, "id bigint, url string, html string"), "id", "url", "html").collect()}
+    assert got == {k: f"Long main text of page {k}" if k % 2 else f"Teaser {k}\nLong main text of page {k}" for k in range(8)}
+
+
 def test_a_host_gathers_only_what_its_pages_share(spark):
     pages = [("h", f"<body><div class='y'><p>Same</div><div id='post-x{k}'>Text {k}</div></body>") for k in range(40)]
     parts = html_templates.template_parts(spark.createDataFrame(pages, "host string, html string"))

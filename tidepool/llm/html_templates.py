@@ -1,10 +1,10 @@
 """Main text of web pages, from the template that pages of a host share.
 
-Every container element of a page (with the containers around it) is a token.  Tokens found on at
-least half of a host's pages are its template; they nest by the containers around them and leave
-slots for text.  A slot whose text never changes from page to page
-belongs to the template, as do menus, headers, footers, adverts and the like, told by element, class,
-id or role.  What remains is the page's own text; where the template has an article, that alone.
+Every container element with its own text, and the containers around it, is a token.  Tokens found on at least half of a
+host's pages are its template, and what stands between them fills its slots.  Menus, headers,
+footers, adverts and the like belong to the template too, told by element, class, id or role.  What
+remains is the page's own text.  An article element among the slots counts as the whole of it if it
+holds most of that text; a teaser marked up as an article does not.
 """
 
 from __future__ import annotations
@@ -93,11 +93,12 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
             at = end.end() if end else len(page)
             continue
         _, path, dropped = stack[-1]
+        # Numbers, as in an id of its own for each page, tell nothing about a container.
         labels = sorted({word for m in _NAMED.finditer(rest) for word in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower()) if word})
         dropped = dropped or name in DROPPED or (name not in {"html", "body", *ARTICLE} and not MARKS.isdisjoint(labels))
         dropped = dropped or (name == "header" or "header" in labels) and not any(x[0] in ARTICLE for x in stack)
         if name in CONTAINERS:
-            path = f"{path}/{'.'.join([name, *labels])}"
+            path = f"{path}/{'.'.join([name, *(x for x in labels if not x.isdigit())])}"
         stack.append((name, path, dropped))
     if not stack[-1][2]:
         parts.append(page[at:])
@@ -105,55 +106,60 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
         yield done
 
 
-def _outline(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Containers with text of their own that no name drops: path, blocks, and a hash of their text."""
-    kind = pa.list_(pa.struct([("path", pa.string()), ("n", pa.int32()), ("text", pa.int64())]))
+def tokens(found: list[tuple[str, str]]) -> dict[str, int]:
+    """For each container path among a page's blocks, a hash of it and all its own text; never 0."""
     import xxhash
 
+    texts: dict[str, list[str]] = {}
+    for path, text in found:
+        texts.setdefault(path, []).append(text)
+    return {path: xxhash.xxh3_64_intdigest("\n".join([path, *own])) // 2 + 1 for path, own in texts.items()}
+
+
+def _tokens(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The tokens of each page, and 0 for the page itself if it has any."""
     for pages in arrays:
         out = []
         for part in words.blocks(pages):
             for page in part.fill_null("").to_pylist():
-                slots: dict[str, list[str]] = {}
-                for path, text in blocks(page):
-                    slots.setdefault(path, []).append(text)
-                out.append([{"path": path, "n": 1, "text": xxhash.xxh3_64_intdigest("\n".join(texts)) - 2**63} for path, texts in slots.items()])
-        yield pa.array(out, kind)
+                found = tokens(list(blocks(page))).values()
+                out.append([0, *found] if found else [])
+        yield pa.array(out, pa.list_(pa.int64()))
 
 
 def is_article(path: str) -> bool:
     return any(step.split(".")[0] in ARTICLE for step in path.split("/"))
 
 
-def extract(page: str, slots: list[str] | None) -> str:
-    """The page's own text: its blocks in the slots of the host's template.
+def extract(page: str, template: list[int] | None) -> str:
+    """The page's own text: its blocks in containers that are not in the host's template.
 
-    A container that the template lacks belongs to the nearest one around it.  A page that fills no
-    slot is its own template.
+    A page that has nothing else is its own template.
     """
-    kept = list(blocks(page))
-    if any(is_article(path) for path, _ in kept):
-        return "\n".join(text for path, text in kept if is_article(path))
-    known = tuple(slots or ())
-    own = [text for path, text in kept if any(path == slot or path.startswith(slot + "/") for slot in known)]
-    return "\n".join(own or [text for _, text in kept])
+    found = list(blocks(page))
+    known = set(template or ())
+    fixed = {path for path, token in tokens(found).items() if token in known} if known else set()
+    own = [(path, text) for path, text in found if path not in fixed] or found
+    article = [text for path, text in own if is_article(path)]
+    if 2 * sum(map(len, article)) >= sum(len(text) for _, text in own):
+        return "\n".join(article)
+    return "\n".join(text for _, text in own)
 
 
 def template_parts(pages: DataFrame) -> DataFrame:
-    """``(host, path, varies, most)`` for each container on at least half of a host's pages."""
-    outline = F.arrow_udf(_outline, "array<struct<path: string, n: int, text: bigint>>")
-    tokens = pages.select("host", F.inline(outline("html"))).groupBy("host", "path")
-    tokens = tokens.agg(F.count("*").alias("pages"), (F.min("text") < F.max("text")).alias("varies"))
-    most = tokens.groupBy(F.col("host").alias("of")).agg(F.max("pages").alias("most"))
-    return tokens.join(most, F.col("host").eqNullSafe(F.col("of"))).where("2 * pages >= most").select("host", "path", "varies", "most")
+    """``(host, token)`` for each token on at least half of a host's pages, for hosts of three pages or more."""
+    found = pages.select("host", F.explode(F.arrow_udf(_tokens, "array<bigint>")("html")).alias("token"))
+    found = found.groupBy("host", "token").agg(F.count("*").alias("pages"))
+    # A token on one page only is in no template of three pages.
+    found = found.where("pages > 1")
+    hosts = found.where("token = 0 and pages > 2").select(F.col("host").alias("of"), F.col("pages").alias("most"))
+    shared = found.join(hosts, F.col("host").eqNullSafe(F.col("of")))
+    return shared.where("token <> 0 and 2 * pages >= most").select("host", "token")
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """``(host, slots)`` from ``pages(host, html)``: container paths of the template that hold page text."""
-    hosts = template_parts(pages).groupBy("host").agg(F.max("most").alias("most"), F.collect_list(F.struct("path", "varies")).alias("tokens"))
-    changing = F.filter("tokens", lambda t: t["varies"] | (F.col("most") < 3))
-    chosen = F.when(F.size(changing) > 0, changing).otherwise(F.col("tokens"))
-    return hosts.select("host", F.transform(chosen, lambda t: t["path"]).alias("slots"))
+    """``(host, template)`` from ``pages(host, html)``: the tokens of each host's template."""
+    return template_parts(pages).groupBy("host").agg(F.collect_list("token").alias("template"))
 
 
 def main_text(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> DataFrame:
@@ -169,11 +175,11 @@ def main_text(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> Dat
     templates = stored(host_templates(rows.select("host", "html")), folder, "templates")
 
     def texts(arrays: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for htmls, slots in arrays:
+        for htmls, templates in arrays:
             out = []
             for k in range(0, len(htmls), 100):
-                out += [extract(page or "", some) for page, some in zip(htmls.slice(k, 100).to_pylist(), slots.slice(k, 100).to_pylist(), strict=True)]
+                out += [extract(page or "", some) for page, some in zip(htmls.slice(k, 100).to_pylist(), templates.slice(k, 100).to_pylist(), strict=True)]
             yield pa.array(out, pa.string())
 
     joined = rows.join(broadcast_if_small(templates, MOST_HOSTS), "host", "left")
-    return joined.select("id", "url", F.arrow_udf(texts, "string")("html", "slots").alias("text"))
+    return joined.select("id", "url", F.arrow_udf(texts, "string")("html", "template").alias("text"))
