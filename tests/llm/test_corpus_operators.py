@@ -157,6 +157,14 @@ def test_toxic_words_raise_the_score_of_unseen_texts(spark):
     assert {row.s.score for row in docs.select(toxicity.score_column("text", none).alias("s")).collect()} == {0.0}
 
 
+def test_every_labelled_text_is_counted(spark):
+    # One made-up word in each text; only the few texts for the curve may keep theirs to themselves.
+    own = ["w" + "".join("abcdefghij"[int(c)] for c in str(k)) for k in range(20_000)]
+    docs = spark.createDataFrame([(k, f"{word} text") for k, word in enumerate(own)], "doc_id bigint, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    assert len(toxicity.fit(docs, labels, "doc_id", "text", "toxic").keys) > 15_000
+
+
 def test_language_weighs_text_declaration_and_host(spark):
     english, german = "the house and the garden of this old town", "das Haus und der Garten in dieser alten Stadt"
     rows = [(k, english if k % 2 else german, "en" if k % 2 else "de", "a.uk" if k % 2 else "b.de") for k in range(60)]

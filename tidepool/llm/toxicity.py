@@ -23,8 +23,9 @@ from tidepool.session import broadcast_if_small
 
 DISCOUNT = 0.75
 SHARED_PRIOR = 60.0
-# About so many labelled texts are used to fit the models; more are thinned by a hash of the id.
-MOST_EXAMPLES = 8_000
+# About so many labelled texts, and at most half of them, are kept out of the counts for the curve.
+CURVE_EXAMPLES = 4_000
+MOST_LABELS = 500_000
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -38,35 +39,24 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class ToxicityModel:
     """Gain of each known word, and the curve from a text's highest gain to its score."""
 
-    def __init__(self, texts: list[np.ndarray], toxic: np.ndarray):
-        """``texts``: the word hashes of each example, every second one kept for the curve."""
+    def __init__(self, every: np.ndarray, counts: dict[bool, np.ndarray], texts: list[np.ndarray], toxic: np.ndarray):
+        """``counts``: for each class the continuation counts of the sorted word hashes ``every``.
+
+        ``texts`` are the word hashes of the examples for the curve.
+        """
         self.keys, self.gains = np.array([2**64 - 1], np.uint64), np.zeros(1, np.float32)
         self.at, self.scores = np.zeros(1), np.zeros(1)
-        fitted = np.arange(len(texts)) % 2 == 0
-        if not (fitted & toxic).any() or not (fitted & ~toxic).any() or fitted.all():
+        if not counts[True].any() or not counts[False].any() or not texts:
             return
-        every = np.unique(np.concatenate([text for text, use in zip(texts, fitted, strict=True) if use]))
-        counts = {label: self._continuations(texts, fitted & (toxic == label), every) for label in (True, False)}
         shared = counts[True] + counts[False] + SHARED_PRIOR
         shared /= shared.sum()
         likely = {
-            label: (np.maximum(n - DISCOUNT, 0) + DISCOUNT * np.count_nonzero(n) * shared) / max(n.sum(), 1)
+            label: (np.maximum(n - DISCOUNT, 0) + DISCOUNT * np.count_nonzero(n) * shared) / n.sum()
             for label, n in counts.items()
         }
-        if len(every) and likely[True].all() and likely[False].all():
-            self.keys = np.append(every, self.keys)
-            self.gains = np.append(np.log(likely[True] / likely[False]), 0).astype(np.float32)
-            highest = np.array([self.word_gains(text).max(initial=0) for text, use in zip(texts, fitted, strict=True) if not use])
-            self.at, self.scores = isotonic(highest, toxic[~fitted])
-
-    @staticmethod
-    def _continuations(texts: list[np.ndarray], chosen: np.ndarray, every: np.ndarray) -> np.ndarray:
-        """Distinct predecessors of each word in the chosen texts."""
-        some = [texts[k] for k in np.flatnonzero(chosen)]
-        word = np.concatenate(some)
-        before = np.concatenate([np.append(np.uint64(0), text[:-1])[: len(text)] for text in some])
-        _, one = np.unique(words.mix(before + np.uint64(1)) ^ word, return_index=True)
-        return np.bincount(np.searchsorted(every, word[one]), minlength=len(every)).astype(float)
+        self.keys = np.append(every, self.keys)
+        self.gains = np.append(np.log(likely[True] / likely[False]), 0).astype(np.float32)
+        self.at, self.scores = isotonic(np.array([self.word_gains(text).max(initial=0) for text in texts]), toxic)
 
     def word_gains(self, hashes: np.ndarray) -> np.ndarray:
         at = np.searchsorted(self.keys, hashes)
@@ -98,24 +88,43 @@ def isotonic(values: np.ndarray, hits: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str) -> ToxicityModel:
     """A model from the texts of ``docs`` whose id ``labels`` marks with 1 or 0.
 
-    Of an id with several labels the highest holds.  At most about ``MOST_EXAMPLES`` texts are used.
-    Without examples of both kinds every score is 0.
+    Of an id with several labels the highest holds.  All labelled texts are counted but those kept
+    for the curve.  Without examples of both kinds every score is 0.
     """
     labels = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("labelled")).agg(F.max(label_col).alias("toxic"))
-    share = MOST_EXAMPLES / max(labels.count(), 1)
-    chosen = labels.where((F.xxhash64("labelled") % 1_000_000 + 1_000_000) / 2_000_000 < share)
+    share = min(0.5, CURVE_EXAMPLES / max(labels.count(), 1))
+    for_curve = (F.xxhash64("labelled") % 1_000_000 + 1_000_000) / 2_000_000 < share
     texts = docs.select(F.col(id_col).alias("labelled"), F.col(text_col).cast("string").alias("text"))
-    texts = texts.join(broadcast_if_small(chosen, 2 * MOST_EXAMPLES), "labelled")
+    texts = texts.join(broadcast_if_small(labels.withColumn("for_curve", for_curve), MOST_LABELS), "labelled")
 
     def hashes(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for array in arrays:
             parts = [words.ragged(found.view(np.int64), limits) for found, limits in map(word_hashes, words.blocks(array))]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
 
-    examples = texts.select("labelled", "toxic", F.arrow_udf(hashes, "array<bigint>")("text").alias("words")).toArrow()
+    counted = texts.where("not for_curve").select("toxic", "text").mapInArrow(_pairs, "toxic boolean, pair bigint, word bigint")
+    counted = counted.distinct().groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("ordinary")).toArrow()
+    every = counted["word"].to_numpy().view(np.uint64)
+    order = np.argsort(every)
+    counts = {label: counted[name].to_numpy()[order].astype(float) for label, name in ((True, "toxic"), (False, "ordinary"))}
+
+    examples = texts.where("for_curve").select("labelled", "toxic", F.arrow_udf(hashes, "array<bigint>")("text").alias("words")).toArrow()
     examples = examples.take(pc.sort_indices(pc.cast(examples["labelled"], pa.string())))
     found = [x.values.to_numpy().view(np.uint64) for x in examples["words"]]
-    return ToxicityModel(found, examples["toxic"].to_numpy() == 1)
+    return ToxicityModel(every[order], counts, found, examples["toxic"].to_numpy() == 1)
+
+
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct pairs of a word and the one before it, by class: a hash of the pair, and the word's."""
+    for batch in batches:
+        for label in (True, False):
+            for part in words.blocks(batch.filter(pc.equal(batch["toxic"], int(label)))["text"]):
+                word, first = word_hashes(part)
+                before = np.append(np.uint64(0), word[:-1])[: len(word)]
+                before[first[:-1][np.diff(first) > 0]] = 0
+                pair, one = np.unique(words.mix(before + np.uint64(1)) ^ word, return_index=True)
+                columns = [pa.array(np.full(len(pair), label)), pa.array(pair.view(np.int64)), pa.array(word[one].view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["toxic", "pair", "word"])
 
 
 def score_column(text, model: ToxicityModel):
