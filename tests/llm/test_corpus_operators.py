@@ -188,6 +188,12 @@ def test_trust_follows_links_and_distrust_goes_back(spark):
     assert (got[7].host, got[7].path, got[7].rule) == ("x.good.org", "", None) and got[2].trust > 0 and got[6].host == ""
 
 
+def test_distrust_spreads_until_it_settles(spark):
+    pages = [(k, f"http://{'ab'[k % 2]}.org/{'bad' if k < 2 else 'x'}", f'<a href="http://{"ba"[k % 2]}.org/">') for k in range(50)]
+    got = url_trust.judge_urls(spark.createDataFrame(pages, "id bigint, url string, html string"), "id", "url", "html", [], ["a.org/bad", "b.org/bad"]).collect()
+    assert all(row.verdict == "block" and abs(row.distrust - 0.04 / 0.15) < 0.001 for row in got) and len(got) == 50
+
+
 def test_main_text_leaves_the_template_out(spark):
     page = "<html><head><title>t</title></head><body><nav><a>Menu</a></nav><div class='x'>Same box</div>{}<footer>f</footer></body>".format
     pages = [(k, "http://h.org/", page(f"<article><h1>T {k}</h1><p>one &amp; <b>two</b>\n three<p>four<div class='ad'>buy</div></article>")) for k in range(3)]

@@ -16,7 +16,8 @@ from tidepool.llm.work import stored
 from tidepool.session import broadcast_if_small, new_work_dir
 
 DAMPING = 0.85
-TURNS = 10
+# No host's score can be further than this from its limit.
+TOLERANCE = 0.001
 MOST_DISTRUST = 0.25
 MOST_HOSTS = 100_000
 _AFTER_SCHEME = r"(?s)^.*?://(.*)$"
@@ -52,18 +53,24 @@ def host_links(pages: DataFrame, host_col: str, html_col: str) -> DataFrame:
 
 
 def spread(seeds: DataFrame, links: DataFrame, folder: str) -> DataFrame:
-    """``(host, score)`` after ``TURNS`` steps along ``links(source, target, links)``.
+    """``(host, score)`` once scores that follow ``links(source, target, links)`` settle.
 
     These are PageRank values in units of the seeds' own, so a seed without links keeps its score.
+    Scores only rise, and all hosts together gain less in each step, which bounds what is still to come.
     """
     totals = links.groupBy("source").agg(F.sum("links").alias("total"))
     shares = stored(links.join(totals, "source").select("source", "target", (F.col("links") / F.col("total")).alias("share")), folder, "shares")
     scores = seeds
     if shares.isEmpty():
         return scores
-    for turn in range(TURNS):
+    turn, rest = 0, 1.0
+    while rest > TOLERANCE:
         passed = shares.join(scores, shares.source == scores.host).select(F.col("target").alias("host"), (DAMPING * F.col("share") * F.col("score")).alias("score"))
-        scores = stored(seeds.unionByName(passed).groupBy("host").agg(F.sum("score").alias("score")), folder, f"scores-{turn}")
+        parts = seeds.unionByName(passed).withColumn("before", F.lit(0.0))
+        parts = parts.unionByName(scores.select("host", F.lit(0.0).alias("score"), F.col("score").alias("before")))
+        both = stored(parts.groupBy("host").agg(F.sum("score").alias("score"), F.sum("before").alias("before")), folder, f"scores-{turn}")
+        gained = both.agg(F.sum(F.col("score") - F.col("before"))).first()[0] or 0.0
+        scores, turn, rest = both.select("host", "score"), turn + 1, gained * DAMPING / (1 - DAMPING)
     return scores
 
 
