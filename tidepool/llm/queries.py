@@ -7,18 +7,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm import (
+    hard_negatives,
     html_templates,
     language_id,
     near_duplicates,
     nearest_codes,
     packing,
     personal_data,
+    phrase_counts,
     piece_codec,
     quality_rules,
+    secret_scan,
     toxicity,
     url_trust,
 )
@@ -85,6 +88,22 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     return found.withColumnRenamed("id", "vec_id")
 
 
+def hard_negative_triples(spark: SparkSession, tables: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector and its five best positives.
+
+    One label in seven is moved on by one, so that the labels do not follow the vectors exactly.
+    """
+    vectors = _table(spark, tables, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(vectors.withColumn("label", moved), "vec_id", "embedding", "label", "id % 50 = 0")
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language."""
+    found = phrase_counts.collocations(_table(spark, tables, "documents"), "text", "lang")
+    return found.withColumnRenamed("language", "lang")
+
+
 def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
     """Counts and positions of personal data in every document."""
     docs = _table(spark, tables, "documents").select("doc_id", personal_data.spans_column("text", personal_data.Field()).alias("s"))
@@ -96,6 +115,21 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
     return docs.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed(F.col("s.fixed")), 256).alias("base_sha256"), listed(every).alias("spans"))
 
 
+def _spans_text(spans: Column, kinds: list[str]) -> Column:
+    """``kind:start:end`` of every span by start, then by the order of ``kinds``, joined by commas."""
+    order = lambda s: F.struct(s["start"], F.array_position(F.array(*map(F.lit, kinds)), s["kind"]), s["kind"], s["end"])
+    return F.array_join(F.transform(F.array_sort(F.transform(spans, order)), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts and positions of passwords, keys and other secrets in every document."""
+    docs = _table(spark, tables, "documents").select("doc_id", secret_scan.secrets_column(F.col("text")).alias("s"))
+    listed = lambda spans: _spans_text(spans, secret_scan.KINDS)
+    count = lambda kind: F.size(F.filter("s.fixed", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    digest = F.sha2(listed(F.col("s.fixed")).cast("binary"), 256).alias("base_sha256")
+    return docs.select("doc_id", *map(count, secret_scan.FORMS), digest, listed(F.concat("s.fixed", "s.added")).alias("spans"))
+
+
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Text counts and the verdict of the adaptive quality rules for every document."""
     judged = quality_rules.adaptive_quality(_table(spark, tables, "documents"), "doc_id", "text", "lang", "source")
