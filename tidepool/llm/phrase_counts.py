@@ -31,7 +31,7 @@ from tidepool.session import new_work_dir
 MOST_WORDS = 5
 NO_LANGUAGE = "und"
 # Windows that a task sorts at a time.
-TASK_WINDOWS = 4_000_000
+TASK_WINDOWS = 1_000_000
 # Texts that the borders of prefix ranges are taken from, as an expected number.
 MOST_SAMPLED = 2_000
 # Marks for frequent pairs, in bits.
