@@ -74,7 +74,7 @@ def test_custom_source_same_as_table_and_stream(spark):
     path = table_path(folder, "ad_events")
     batch = read_ad_events(spark, path, source_ids(spark, path))
     assert rows_of(batch) == rows_of(events.custom_source(spark, folder))
-    assert batch.rdd.getNumPartitions() == len(source_ids(spark, path))
+    assert batch.rdd.getNumPartitions() == len(source_ids(spark, path)) + 1
 
 
 def test_kafka_starting_offsets_from_resolved_starts(spark):

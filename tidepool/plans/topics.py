@@ -116,6 +116,19 @@ def topic_range_read(spark: SparkSession, tables: str) -> DataFrame:
     return topics.read_until(log, stops).select(*topics.POSITION, "value")
 
 
+def topic_range_stream(
+    spark: SparkSession, tables: str, work: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """:func:`topic_range_read` as a stream: inside :func:`tidepool.streaming.runner.until_stopped` it stays
+    idle after the last message.  The stopping offsets are saved in ``work`` when it first starts, so
+    a restart stops at the same ones."""
+    work = work or new_work_dir(spark, "topic_range_stream")
+    ends = read_table(spark, tables, "partition_offsets").select("topic", "partition", F.col("latest_offset").alias("stop_offset"))
+    stops = topics.saved_start_offsets(spark, ends, f"{work}/stop_offsets")
+    log = topics.subscribe(stream_table(spark, tables, "topic_log", max_files_per_trigger), INGEST_TOPICS)
+    return _run_to_files(spark, topics.read_until(log, stops).select(*topics.POSITION, "value"), work)
+
+
 def approx_distinct_keys_per_topic(spark: SparkSession, tables: str) -> DataFrame:
     """Per topic, an estimate of the distinct non-null message keys (about 0.5% error)."""
     log = read_table(spark, tables, "topic_log")

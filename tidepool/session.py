@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,16 +61,29 @@ def whole_writes(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(status.getPath().getParent().toString()) for status in found or [])
 
 
-def write_once(df: DataFrame, folder: str) -> str:
+# Names of the folders that this process has written with write_once.
+_written: set[str] = set()
+
+
+def write_once(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` to a folder of its own in ``folder``, unless a write there has finished.
 
     Returns the path of the finished write.  What a cut-off write left stays and is never read.
     """
     if not whole_writes(df.sparkSession, folder):
-        df.write.parquet(f"{folder}/{uuid.uuid4().hex}")
+        name = uuid.uuid4().hex
+        _written.add(name)
+        df.write.partitionBy(*partition_by).parquet(f"{folder}/{name}")
     return whole_writes(df.sparkSession, folder)[0]
 
 
+def remove_own_write(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`write_once` has written in this process; leave any other."""
+    if path.rsplit("/", 1)[1] in _written:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
 

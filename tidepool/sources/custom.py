@@ -106,6 +106,11 @@ class SourcePartition(InputPartition):
         self.others = others
 
 
+def _source_partitions(path: str, files: list[str], sources: list[str]) -> list[SourcePartition]:
+    """One partition for each known source and one for all others, so that every row is in one."""
+    return [*(SourcePartition(path, files, source) for source in sources), SourcePartition(path, files, None, sources)]
+
+
 def _read_partition(partition: SourcePartition) -> Iterator:
     """Arrow record batches of one source's rows: the record's fields flattened, with
     ``has_event`` false for null records.  No row is converted to Python objects."""
@@ -152,8 +157,7 @@ class _BatchReader(DataSourceReader):
         self.sources = sources
 
     def partitions(self):
-        files = _data_files(self.path)
-        return [SourcePartition(self.path, files, s) for s in self.sources]
+        return _source_partitions(self.path, _data_files(self.path), self.sources)
 
     def read(self, partition):
         yield from _read_partition(partition)
@@ -172,9 +176,7 @@ class _StreamReader(DataSourceStreamReader):
         return {"log": self.log.note_new(_data_files(self.path))}
 
     def partitions(self, start: dict, end: dict):
-        files = self.log.files(start["log"], end["log"])
-        known = [SourcePartition(self.path, files, s) for s in self.sources]
-        return [*known, SourcePartition(self.path, files, None, self.sources)]
+        return _source_partitions(self.path, self.log.files(start["log"], end["log"]), self.sources)
 
     def read(self, partition):
         yield from _read_partition(partition)
@@ -184,10 +186,10 @@ class _StreamReader(DataSourceStreamReader):
 
 
 class AdEventSource(DataSource):
-    """Options: ``path`` (Parquet ad events), ``sources`` (comma-separated source ids, one
+    """Options: ``path`` (Parquet ad events), ``sources`` (a JSON array of source ids, one
     partition each) and, for a stream, ``log`` (a shared folder of its own for the files found).
 
-    A stream has one more partition for all other sources, which may appear while it runs."""
+    One more partition holds all other sources, which may appear while a stream runs."""
 
     @classmethod
     def name(cls) -> str:
@@ -197,8 +199,7 @@ class AdEventSource(DataSource):
         return SCHEMA
 
     def _args(self):
-        sources = [s for s in self.options.get("sources", "").split(",") if s]
-        return self.options["path"], sources
+        return self.options["path"], json.loads(self.options.get("sources", "[]"))
 
     def reader(self, schema):
         return _BatchReader(*self._args())
@@ -223,5 +224,5 @@ def read_ad_events(spark: SparkSession, path: str, sources: list[str], log: str
     With ``log``, a shared folder that a restarted stream is given again, they are read as a stream."""
     register(spark)
     reader = (spark.readStream.option("log", log) if log else spark.read).format(SOURCE_NAME)
-    df = reader.option("path", path).option("sources", ",".join(sources)).load()
+    df = reader.option("path", path).option("sources", json.dumps(sources)).load()
     return df.where(F.col("has_event")).drop("has_event")

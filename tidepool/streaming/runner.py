@@ -4,16 +4,50 @@ Every query keeps its source positions, state and sink commits in a checkpoint f
 stopped at any point and started again with the same folders resumes where the last committed
 micro-batch ended: nothing is lost, and a batch whose commit was lost is replayed to the same
 result.
+
+Jobs end when they have handled the data present.  Inside :func:`until_stopped` the same jobs keep
+running and take up new data, until they are told to stop.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+import time
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+_keep_running: ContextVar[tuple[threading.Event, str] | None] = ContextVar("keep_running", default=None)
+
+
+@contextmanager
+def until_stopped(stop: threading.Event, interval: str = "1 second") -> Iterator[None]:
+    """Keep the streams of jobs called inside running until ``stop`` is set.
+
+    A job then returns what it has committed.  Called again with the same ``work`` it resumes.
+    """
+    token = _keep_running.set((stop, interval))
+    try:
+        yield
+    finally:
+        _keep_running.reset(token)
+
+
+def stop_between_batches(query: StreamingQuery, patience: float = 60) -> None:
+    """Stop ``query`` as soon as no micro-batch is running, or after ``patience`` seconds.
+
+    A batch that is cut off runs again when the query is started the next time.
+    """
+    deadline = time.monotonic() + patience
+    while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
+        time.sleep(0.02)
+    query.stop()
+
+
 def start(writer: DataStreamWriter, available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Start a configured stream writer.
 
@@ -27,8 +61,18 @@ def start(writer: DataStreamWriter, available_now: bool = True, interval: str |
 
 
 def run_to_end(writer: DataStreamWriter) -> None:
-    """Run a stream over the data available at start and wait until it has stopped."""
-    query = start(writer, available_now=True)
+    """Run a stream over the data available at start and wait until it has stopped.
+
+    Inside :func:`until_stopped` it goes on with new data until told to stop; a stream that a job
+    starts after that handles the data present.
+    """
+    stop, interval = _keep_running.get() or (None, None)
+    endless = stop is not None and not stop.is_set()
+    query = start(writer, available_now=not endless, interval=interval)
+    if endless:
+        while query.isActive and not stop.wait(0.1):
+            pass
+        stop_between_batches(query)
     query.awaitTermination()
     error = query.exception()
     if error is not None:
