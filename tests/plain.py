@@ -144,3 +144,19 @@ def csv_record(line: str) -> tuple | None:
             return None
         numbers.append(number)
     return (*numbers, *values[2:])
+
+
+def ad_event(value: bytes | None) -> dict | None:
+    """A message value as an ad event by Python's JSON reader, or None when it is none."""
+    names = []
+    try:
+        doc = json.loads((value or b"").decode("utf-8", "replace"), object_pairs_hook=lambda pairs: names.append([name for name, _ in pairs]) or dict(pairs))
+    except ValueError:
+        return None
+    whole = lambda v: v is None or type(v) is int and -(2**63) <= v < 2**63
+    text = lambda v: v is None or isinstance(v, str)
+    if not isinstance(doc, dict) or any(len(own) > len(set(own)) for own in names):
+        return None
+    info = doc.get("eventInfo")
+    right = whole(doc.get("eventId")) and whole(doc.get("eventTime")) and text(doc.get("eventType"))
+    return doc if right and (info is None or isinstance(info, dict) and all(map(text, info.values()))) else None

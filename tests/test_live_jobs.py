@@ -3,7 +3,6 @@
 import collections
 import datetime as dt
 import glob
-import json
 import random
 import threading
 import time
@@ -13,7 +12,7 @@ import pytest
 
 from tests.conftest import data_dir, duckdb_rows, rows_of
 from tests.landing import land, land_in_parts, new_folder
-from tests.plain import java_split, message_lines, table
+from tests.plain import ad_event, java_split, message_lines, table
 from tidepool.operators.asof import latest_before
 from tidepool.plans import devices, lines, live_words, topics
 from tidepool.sinks import keyed_log
@@ -82,24 +81,12 @@ def test_latest_before_matches_brute_force(spark):
 
 
 def ad_events(folder: str) -> list[tuple]:
-    """Key, position, upper-case type and time of the timed ad events with a key, by Python's JSON reader."""
+    """Key, position, upper-case type and time of the timed ad events with a key."""
     found = []
     for row in table(folder, "topic_log"):
-        if row["topic"] not in ("topic02", "topic1") or row["key"] is None or row["value"] is None:
-            continue
-        names = []
-        note = lambda pairs: names.append([name for name, _ in pairs]) or dict(pairs)
-        try:
-            doc = json.loads(row["value"].decode("utf-8", "replace"), object_pairs_hook=note)
-        except ValueError:
-            continue
-        whole = lambda v: v is None or type(v) is int and -(2**63) <= v < 2**63
-        text = lambda v: v is None or isinstance(v, str)
-        info = doc.get("eventInfo") if isinstance(doc, dict) else 0
-        if not (isinstance(doc, dict) and whole(doc.get("eventId")) and whole(doc.get("eventTime")) and text(doc.get("eventType"))):
-            continue
-        if (info is None or isinstance(info, dict) and all(map(text, info.values()))) and all(len(own) == len(set(own)) for own in names) and doc.get("eventTime") is not None:
-            found.append((row["key"], (row["topic"], row["partition"], row["offset"]), (doc.get("eventType") or "").upper(), doc["eventTime"]))
+        event = ad_event(row["value"]) if row["topic"] in ("topic02", "topic1") and row["key"] is not None else None
+        if event and event.get("eventTime") is not None:
+            found.append((row["key"], (row["topic"], row["partition"], row["offset"]), (event.get("eventType") or "").upper(), event["eventTime"]))
     return found
 
 

@@ -23,7 +23,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidepool.plans import devices, events, files, lines, live_words, topics, word_counts
+from tidepool.plans import devices, event_feeds, events, files, lines, live_words, topics, word_counts
 from tidepool.streaming.runner import until_stopped
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -32,7 +32,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def jobs() -> dict[str, Job]:
     """Every job that takes ``(spark, tables)``, by name."""
     found: dict[str, Job] = {}
-    for module in (word_counts, files, lines, live_words, topics, devices, events):
+    for module in (word_counts, files, lines, live_words, topics, devices, events, event_feeds):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", None) == module.__name__ and not name.startswith("_"):

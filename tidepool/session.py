@@ -71,7 +71,8 @@ def write_once(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
     Returns the path of the finished write.  What a cut-off write left stays and is never read.
     """
     if not whole_writes(df.sparkSession, folder):
-        name = uuid.uuid4().hex
+        # Spark reads several folders with partitions together only if all levels are named like partitions.
+        name = "write=" * bool(partition_by) + uuid.uuid4().hex
         _written.add(name)
         df.write.partitionBy(*partition_by).parquet(f"{folder}/{name}")
     return whole_writes(df.sparkSession, folder)[0]

@@ -17,11 +17,13 @@ from pyspark.sql import types as T
 
 from tidepool.sinks import keyed_log
 from tidepool.streaming.runner import each_batch
+from tidepool.streaming.totals import added_up
 
 COUNTS = T.StructType([T.StructField("hour_start", T.TimestampType()), T.StructField("word", T.StringType()), T.StructField("cnt", T.LongType())])
 RANKED = T.StructType([*COUNTS.fields, T.StructField("rank", T.IntegerType())])
 NEWEST = T.StructType([T.StructField("newest", T.LongType())])
 HOUR = 3_600_000_000
+_summed = added_up(["hour_start", "word"])
 
 
 def top_of_hours(counts: DataFrame, most: int) -> DataFrame:
@@ -30,10 +32,6 @@ def top_of_hours(counts: DataFrame, most: int) -> DataFrame:
     return counts.withColumn("rank", rank).where(F.col("rank") <= most).select("hour_start", "word", "cnt", "rank")
 
 
-def _summed(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("hour_start", "word").agg(F.sum("cnt").alias("cnt"), F.max("batch_id").alias("batch_id"))
-
-
 def _latest(rows: DataFrame) -> DataFrame:
     return rows.groupBy().agg(F.max("newest").alias("newest"), F.max("batch_id").alias("batch_id"))
 

@@ -17,9 +17,11 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tidepool.session import RECOMMENDED_CONF
+
 
 _keep_running: ContextVar[tuple[threading.Event, str] | None] = ContextVar("keep_running", default=None)
 
@@ -37,6 +39,18 @@ def until_stopped(stop: threading.Event, interval: str = "1 second") -> Iterator
         _keep_running.reset(token)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let queries started inside keep their state on disk (RocksDB) and not in executor memory."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, RECOMMENDED_CONF[name])
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def stop_between_batches(query: StreamingQuery, patience: float = 60) -> None:
     """Stop ``query`` as soon as no micro-batch is running, or after ``patience`` seconds.
 
