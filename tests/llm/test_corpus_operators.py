@@ -4,6 +4,7 @@
 that the operators use.
 """
 
+import hashlib
 import os
 import random
 import re
@@ -107,6 +108,13 @@ def test_pieces_hold_every_token_once(spark):
         at += len(row.ids) // 4
 
 
+def test_words_around_every_letter_get_the_tokenizers_ids():
+    own = packing.WordTokens(packing.tokenizer_text(tokenizer("word_bpe_49k.json")))
+    for letter in filter(str.isalpha, map(chr, range(128, 0x110000))):
+        for word in (f"a{letter}b", f"X{letter}{letter}."):
+            assert np.frombuffer(own[word], "<u4").tolist() == own.full.encode(word, add_special_tokens=False).ids, word
+
+
 def test_piece_spans_cover_the_source_and_decode(spark):
     from sentencepiece import SentencePieceProcessor
 
@@ -119,6 +127,21 @@ def test_piece_spans_cover_the_source_and_decode(spark):
         assert row.starts[0] == 0 and row.ends[-1] == len(text.encode()) and row.starts[1:] == row.ends[:-1]
 
 
+def test_digests_are_those_of_the_library(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    model = piece_codec.model_bytes(tokenizer("piece_bpe_32k.model"))
+    plain = SentencePieceProcessor(model_proto=model)
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    docs = frame(spark, ODD)
+    rows = piece_codec.digests(docs.union(docs), "doc_id", "text", model, 2).collect()
+    for row in rows:
+        ids = plain.encode(ODD[row.id] or "", add_eos=True)
+        assert row[1:] == (len(ids), sha(" ".join(map(str, ids))), sha(plain.decode(ids)), len((ODD[row.id] or "").encode()))
+    assert sorted(row.id for row in rows) == sorted(2 * list(range(len(ODD))))
+    assert piece_codec.digests(docs.limit(0), "doc_id", "text", model).count() == 0
+
+
 def test_character_map_matches_the_library():
     from sentencepiece import SentencePieceNormalizer, sentencepiece_model_pb2
 

@@ -61,9 +61,12 @@ class WordTokens:
         return np.array(ids, "<u4").tobytes()
 
     def _letters(self, run: str) -> bytes:
+        """Ids of a run of letters; none if its lower case holds a combining mark, where the tokenizer splits."""
         if not run.isascii():
-            run = "".join(map(str.lower, unicodedata.normalize("NFC", run)))
-            run = run.encode().decode("latin-1").translate(self.byte_letters)
+            lower = "".join(map(str.lower, unicodedata.normalize("NFC", run)))
+            if not lower.isalpha():
+                return b""
+            run = lower.encode().decode("latin-1").translate(self.byte_letters)
         return self._ids([token.id for token in self.full.model.tokenize(run)])
 
     def _new(self, word: str) -> bytes:
@@ -71,7 +74,8 @@ class WordTokens:
             run = found[1].lower() if word.isascii() else found[1]
             if (ids := self.known.get(run)) is None:
                 ids = self.known[run] = self._letters(run)
-            return ids + self[found[2]] if found[2] else ids
+            if ids:
+                return ids + self[found[2]] if found[2] else ids
         return self._ids(self.full.encode(word, add_special_tokens=False).ids)
 
     def __getitem__(self, word: str) -> bytes:

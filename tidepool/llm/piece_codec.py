@@ -7,10 +7,12 @@ normalised text and projected through that record to byte spans of the original
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm import words
@@ -135,3 +137,34 @@ def decode_column(ids, model: bytes):
             yield pa.array(out, pa.string())
 
     return F.arrow_udf(decode, "string")(ids)
+
+
+def digests(docs: DataFrame, id_col: str, text_col: str, model: bytes, end_id: int | None = None) -> DataFrame:
+    """``(id, n_tokens, ids_sha256, decoded_sha256, text_bytes)`` of each row's text.
+
+    Ids are digested as decimals joined by spaces, the text that they decode to as UTF-8; ``text_bytes`` is
+    where the last piece's span ends.  Texts are encoded and decoded a block at a time and only digests leave the
+    task, so its memory does not grow with the texts.  A null text is empty; repeated rows give a row each.
+    """
+    columns = ["id", "n_tokens", "ids_sha256", "decoded_sha256", "text_bytes"]
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from sentencepiece import SentencePieceProcessor
+
+        encoder, plain = Encoder(model), SentencePieceProcessor(model_proto=model)
+        last = [] if end_id is None else [end_id]
+        sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+        for batch in batches:
+            at = 0
+            for part in words.blocks(batch["text"]):
+                rows = []
+                for ids, _, ends in encoder.encode(part.fill_null("").to_pylist()):
+                    ids = ids.tolist() + last
+                    rows.append((len(ids), sha(" ".join(map(str, ids))), sha(plain.decode(ids)), int(ends[-1]) if len(ends) else 0))
+                kinds = [pa.int64(), pa.string(), pa.string(), pa.int64()]
+                found = [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays([batch["id"].slice(at, len(part)), *found], columns)
+                at += len(part)
+
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    return rows.mapInArrow(digest, f"id {rows.schema['id'].dataType.simpleString()}, n_tokens bigint, ids_sha256 string, decoded_sha256 string, text_bytes bigint")

@@ -139,11 +139,7 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 def piece_digests(spark: SparkSession, tables: str) -> DataFrame:
     """Digests of every document's piece ids and of the text they decode to."""
     model = piece_codec.model_bytes(_tokenizer("piece_bpe_32k.model"))
-    docs = _table(spark, tables, "documents").select("doc_id", piece_codec.encode_column("text", model, end_id=2).alias("pieces"))
-    docs = docs.select("doc_id", "pieces.ids", F.element_at("pieces.ends", -1).cast("bigint").alias("text_bytes"))
-    ids = F.concat_ws(" ", F.col("ids").cast("array<string>"))
-    decoded = F.sha2(piece_codec.decode_column("ids", model), 256)
-    return docs.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), decoded.alias("decoded_sha256"), "text_bytes")
+    return piece_codec.digests(_table(spark, tables, "documents"), "doc_id", "text", model, end_id=2).withColumnRenamed("id", "doc_id")
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
