@@ -84,6 +84,30 @@ def test_near_duplicates_in_a_large_family_are_all_found(spark):
     assert {row.id: row.component for row in got.collect()} == {k: k // 2 * 2 for k in range(len(texts))}
 
 
+def test_two_thousand_near_copies_match_brute_force(spark):
+    # Copies of one text with a few words changed; some are alike enough only to some of the others.
+    rng, base = random.Random(9), prose(150, 500).split()
+    texts = []
+    for _ in range(2_000):
+        copy = list(base)
+        for place in rng.sample(range(150), rng.randint(1, 7)):
+            copy[place] = rng.choice(VOCABULARY)
+        texts.append(" ".join(copy))
+    names: dict = {}
+    sets = [{names.setdefault(s, len(names)) for s in shingles(text, 3)} for text in texts]
+    matrix = np.zeros((len(texts), len(names)), np.float32)
+    for k, own in enumerate(sets):
+        matrix[k, list(own)] = 1
+    shared, sizes = matrix @ matrix.T, matrix.sum(1)
+    linked = 100 * shared >= 85 * (sizes[:, None] + sizes[None, :] - shared)
+    component = np.arange(len(texts))
+    while (least := np.where(linked, component[None, :], len(texts)).min(1)).tolist() != component.tolist():
+        component = least
+    got = near_duplicates.near_duplicate_groups(frame(spark, texts), "doc_id", "text", 3, 85)
+    assert {row.id: row.component for row in got.collect()} == dict(enumerate(component.tolist()))
+    assert 1 < len(set(component.tolist())) < 1_000
+
+
 def test_one_document_of_each_group_stays_whatever_repeats(spark):
     docs = frame(spark, ODD)
     left = near_duplicates.drop_near_duplicates(docs.union(docs.where("doc_id < 6")))

@@ -4,10 +4,12 @@ A text is the set of its distinct word shingles.  One hash per shingle serves al
 bins (one-permutation hashing); empty bins copy a pseudo-randomly chosen full bin (optimal
 densification).  Bands of bins are buckets.  Each bucket proposes a star of candidate pairs, from
 one hub to every other member, so pairs grow with members and not with their square.  Links are
-confirmed on the full sets.  While a bucket holds several groups, members outside its oldest group
-become further hubs, about eight in each later round, until a round finds no new link.  Texts of
-buckets that then still hold several groups are joined on their rarest shingles, which finds every
-link left between them: two texts that are alike enough must share one of those.
+confirmed on the full sets.  While a bucket holds several groups, members outside its largest group
+meet a few hubs of that group, as long as this still links many of them.  Texts of buckets that then
+still hold several groups are joined on their rarest shingles, which finds every link left between
+them: two texts that are alike enough must share one of those.
+
+Shingle sets are written once, and only for texts that share a bucket.
 
 Texts with equal sets are one class from the start: only its smallest id takes part in buckets.
 """
@@ -23,12 +25,17 @@ from pyspark.sql import functions as F
 
 from tidepool.llm import words
 from tidepool.llm.work import stored
-from tidepool.session import new_work_dir
+from tidepool.session import broadcast_if_small, new_work_dir
 
 BINS = 128
 BANDS = 20
 ROWS = 5
-HUBS = 8
+# Members of a bucket's largest group that the others meet in a later round, as an expected number.
+HUBS = 4
+# Later rounds go on while one links at least this share of the texts outside.
+WORTHWHILE = 0.1
+# Texts that share a bucket are sent to all tasks as ids up to this number.
+MOST_BROADCAST = 2_000_000
 # Two bits of each bin's hash, in four integers.
 SKETCH_PARTS = 4
 # Shingles are counted by so many bits of their hash, to tell rare ones from common ones.
@@ -170,35 +177,40 @@ def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str, length: i
     members = apart.select("id", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last"), F.count("id").alias("size")).where("hub < last")
     members = stored(members.join(buckets, "bucket").select("bucket", "size", "id", "hub"), folder, "members")
-
-    pairs = members.where("id <> hub").select("id", "hub").distinct()
-    links, turn = copies.select(F.col("id").alias("a"), F.col("class").alias("b")), 0
+    sharing = broadcast_if_small(members.select("id").distinct(), MOST_BROADCAST)
+    sets = stored(rows.join(sharing, "id", "left_semi").select("id", _sets(length)("text").alias("shingles")), folder, "sets")
+
+    traits = sketched.select("id", "n_shingles", "sketch")
+    hub_traits = traits.select(F.col("id").alias("hub"), F.struct("n_shingles", "sketch").alias("t"))
+    pairs = members.where("id <> hub").select("id", "hub").distinct().join(traits, "id").join(hub_traits, "hub")
+    pairs = pairs.where(_may_be_alike(F.col("t"), percent)).select("id", "hub")
+    links, turn, outside = copies.select(F.col("id").alias("a"), F.col("class").alias("b")), 0, 0
     while True:
         turn += 1
-        found = stored(_confirmed(rows, pairs, length, percent), folder, f"links-{turn}")
-        if turn > 1 and found.isEmpty():
-            break
+        found = stored(_confirmed(sets, pairs, percent), folder, f"links-{turn}")
         links = links.union(found)
         groups = components(links, f"{folder}/turn-{turn}")
         # The first star has compared all of a bucket of two.
         placed = members.where("size > 2").select("bucket", "id").join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
-        least = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        traits = sketched.select("id", "n_shingles", "sketch")
-        open_members = stored(placed.join(least.drop("high"), "bucket").join(traits, "id"), folder, f"open-{turn}")
-        if open_members.isEmpty():
+        sizes = placed.groupBy("bucket", "component").agg(F.count("id").alias("own"))
+        largest = sizes.groupBy("bucket").agg(F.max(F.struct("own", "component")).alias("main"), F.count("own").alias("groups")).where("groups > 1")
+        open_members = placed.join(largest.select("bucket", "main.*").withColumnRenamed("component", "main"), "bucket")
+        open_members = stored(open_members.join(traits, "id"), folder, f"open-{turn}")
+        outsiders = open_members.where("component <> main")
+        before, outside = outside, outsiders.select("id").distinct().count()
+        if not outside or turn > 1 and found.count() < WORTHWHILE * before:
             break
-        outside = open_members.where("component > low")
-        share = F.col("outside") * (F.xxhash64("id", F.lit(turn)) % 1_000_000 + 1_000_000) / 2_000_000
-        hubs = outside.join(outside.groupBy("bucket").agg(F.count("id").alias("outside")), "bucket").where(share < HUBS)
-        hubs = hubs.groupBy("bucket").agg(F.collect_list(F.struct("id", "component", "n_shingles", "sketch")).alias("hubs"))
-        # One row for each member of a bucket, not for each pair; a pair that shares several buckets counts once.
-        alike = F.filter("hubs", lambda hub: (hub.component != F.col("component")) & _may_be_alike(hub, percent))
-        near = open_members.join(hubs, "bucket").select("id", F.transform(alike, lambda hub: hub.id).alias("hubs")).where("size(hubs) > 0")
+        share = F.col("own") * (F.xxhash64("id", F.lit(turn)) % 1_000_000 + 1_000_000) / 2_000_000
+        hubs = open_members.where("component = main").where(share < HUBS)
+        hubs = hubs.groupBy("bucket").agg(F.collect_list(F.struct("id", "n_shingles", "sketch")).alias("hubs"))
+        # One row for each outsider of a bucket, not for each pair; a pair that shares several buckets counts once.
+        alike = F.filter("hubs", lambda hub: _may_be_alike(hub, percent))
+        near = outsiders.join(hubs, "bucket").select("id", F.transform(alike, lambda hub: hub.id).alias("hubs")).where("size(hubs) > 0")
         pairs = near.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("hubs"))).alias("hubs"))
         pairs = pairs.select("id", F.explode("hubs").alias("hub"))
-    if not open_members.isEmpty():
-        left = stored(_sharing_rare_shingles(rows, open_members.select("id", "component").distinct(), length, percent, folder), folder, "left")
-        found = stored(_confirmed(rows, left, length, percent), folder, "links-left")
+    if outside:
+        left = _sharing_rare_shingles(sets, open_members.select("id", "component").distinct(), percent, folder)
+        found = stored(_confirmed(sets, stored(left, folder, "left"), percent), folder, "links-left")
         if not found.isEmpty():
             groups = components(links.union(found), f"{folder}/all")
     groups = groups.groupBy("id").agg(F.min("component").alias("component"))
@@ -217,52 +229,52 @@ def _may_be_alike(hub: Column, percent: int) -> Column:
     return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (differing <= most)
 
 
-def _shingle_counts(rows: DataFrame, length: int) -> np.ndarray:
-    """How many shingles of all texts fall in each cell of their hash."""
+def _flat(sets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of an array of sets end to end, and the limits of the sets."""
+    limits = np.concatenate(([0], np.cumsum(sets.value_lengths().to_numpy(zero_copy_only=False))))
+    return sets.flatten().to_numpy(zero_copy_only=False).view(np.uint64), limits
+
+
+def _shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How many shingles of all sets fall in each cell of their hash."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << CELL_BITS, np.int64)
         for batch in batches:
-            for part in words.blocks(batch["text"]):
-                shingles, _ = shingle_sets(part, length)
-                total += np.bincount((shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=len(total))
+            shingles, _ = _flat(batch["shingles"])
+            total += np.bincount((shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=len(total))
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["cell", "n"])
 
-    found = rows.select("text").mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    found = sets.select("shingles").mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(1 << CELL_BITS, np.int64)
     out[found["cell"].to_numpy()] = found["n"].to_numpy()
     return out
 
 
-def _rarest(length: int, percent: int, counts: np.ndarray):
-    """Each text's rarest shingles, in order: so many that a text alike enough must share one."""
+def _rarest(percent: int, counts: np.ndarray):
+    """Each set's rarest shingles, in order: so many that a set alike enough must share one."""
 
-    def rarest(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in arrays:
-            parts = []
-            for part in words.blocks(texts):
-                shingles, limits = shingle_sets(part, length)
-                sizes = np.diff(limits)
-                text = np.repeat(np.arange(len(part)), sizes)
-                order = np.lexsort((shingles, counts[(shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)], text))
-                kept = np.minimum(sizes, sizes - -(-percent * sizes // 100) + 1)
-                first = np.arange(len(order)) - limits[text] < kept[text]
-                rare = words.ragged(shingles[order][first].view(np.int64), np.concatenate(([0], np.cumsum(kept))))
-                parts.append(pa.StructArray.from_arrays([pa.array(sizes), rare], ["n", "rare"]))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("n", pa.int64()), ("rare", pa.list_(pa.int64()))]))
+    def rarest(sets: pa.Array) -> pa.Array:
+        shingles, limits = _flat(sets)
+        sizes = np.diff(limits)
+        text = np.repeat(np.arange(len(sets)), sizes)
+        order = np.lexsort((shingles, counts[(shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)], text))
+        kept = np.minimum(sizes, sizes - -(-percent * sizes // 100) + 1)
+        first = np.arange(len(order)) - limits[text] < kept[text]
+        rare = words.ragged(shingles[order][first].view(np.int64), np.concatenate(([0], np.cumsum(kept))))
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), rare], ["n", "rare"])
 
     return F.arrow_udf(rarest, "struct<n: bigint, rare: array<bigint>>")
 
 
-def _sharing_rare_shingles(rows: DataFrame, placed: DataFrame, length: int, percent: int, folder: str) -> DataFrame:
+def _sharing_rare_shingles(sets: DataFrame, placed: DataFrame, percent: int, folder: str) -> DataFrame:
     """``(id, hub)`` for all texts of ``placed(id, component)`` in different components that can be alike enough.
 
     With a text's shingles in one order for all texts, rarest first, the first one that two texts share
     bounds how many they can share at all.
     """
-    chosen = rows.join(placed, "id")
-    rare = chosen.select("id", "component", _rarest(length, percent, _shingle_counts(chosen, length))("text").alias("s"))
+    rare = sets.join(placed, "id").select("id", "component", _rarest(percent, _shingle_counts(sets))("shingles").alias("s"))
     rare = stored(rare.select("id", "component", "s.n", F.posexplode("s.rare").alias("at", "shingle")), folder, "rare")
     shared = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("id").alias("texts")).where("low < high")
     rare = rare.join(shared.select("shingle", F.ceil(F.col("texts") / MOST_SHARING).cast("int").alias("parts")), "shingle")
@@ -274,10 +286,8 @@ def _sharing_rare_shingles(rows: DataFrame, placed: DataFrame, length: int, perc
     return pairs.select("id", F.col("hub_id").alias("hub")).distinct()
 
 
-def _confirmed(rows: DataFrame, pairs: DataFrame, length: int, percent: int) -> DataFrame:
+def _confirmed(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are alike enough, as ``(a, b)``."""
-    ids = pairs.select("id").union(pairs.select("hub")).distinct()
-    sets = rows.join(ids, "id", "left_semi").select("id", _sets(length)("text").alias("shingles"))
     hubs = pairs.join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles")), "hub")
     both = hubs.join(sets, "id")
     shared = F.size(F.array_intersect("shingles", "hub_shingles"))
