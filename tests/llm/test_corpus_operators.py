@@ -209,7 +209,7 @@ def test_every_labelled_text_is_counted(spark):
     own = ["w" + "".join("abcdefghij"[int(c)] for c in str(k)) for k in range(20_000)]
     docs = spark.createDataFrame([(k, f"{word} text") for k, word in enumerate(own)], "doc_id bigint, text string")
     labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
-    assert len(toxicity.fit(docs, labels, "doc_id", "text", "toxic").keys) > 15_000
+    assert toxicity.fit(docs, labels, "doc_id", "text", "toxic").known > 15_000
 
 
 def test_language_weighs_text_declaration_and_host(spark):

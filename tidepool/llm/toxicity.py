@@ -3,9 +3,13 @@
 Counts are numbers of distinct predecessors of a word (continuation counts), so a passage that is
 copied many times counts once.  Each class discounts its own counts and gives the mass to counts
 shared by both classes, which smooth rare expressions alike.  A word's gain is the log-likelihood
-of the toxic model less that of the ordinary one.  A text has its mean gain (normalised by length)
-and its highest one.  The highest decides: insults are few, and a mean would hide them in long
-texts.  Isotonic regression on examples kept out of the counts turns it into a probability.
+of the toxic model less that of the ordinary one.  An expression of two to four words has the mean
+of its words' gains, that is, both likelihoods normalised by length.  A text is as toxic as its most
+toxic expression: the mean over a whole text would hide an insult in a long one.  Isotonic regression
+on examples kept out of the counts turns that into a probability.
+
+All labelled texts are counted, in Spark.  The models keep the counts in a count-min table of fixed size,
+so neither the driver nor the tasks hold more as the vocabulary grows.
 """
 
 from __future__ import annotations
@@ -25,6 +29,11 @@ DISCOUNT = 0.75
 SHARED_PRIOR = 60.0
 # About so many labelled texts, and at most half of them, are kept out of the counts for the curve.
 CURVE_EXAMPLES = 4_000
+EXPRESSIONS = (2, 3, 4)
+# The count-min table: so many rows of two to the power of so many cells.  A word counts in one cell of each row.
+TABLE_ROWS, CELL_BITS = 2, 20
+# A pair is one integer: bits of the word, then of the one before it, then one for the class.
+WORD_BITS = TABLE_ROWS * CELL_BITS
 MOST_LABELS = 500_000
 
 
@@ -37,41 +46,55 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class ToxicityModel:
-    """Gain of each known word, and the curve from a text's highest gain to its score."""
+    """Counts of each class by cell, and the curve from a text's most toxic expression to its score."""
 
-    def __init__(self, every: np.ndarray, counts: dict[bool, np.ndarray], texts: list[np.ndarray], toxic: np.ndarray):
-        """``counts``: for each class the continuation counts of the sorted word hashes ``every``.
+    def __init__(self, cells: np.ndarray, known: int, totals: np.ndarray, seen: np.ndarray, texts: list[np.ndarray], toxic: np.ndarray):
+        """``cells[row, cell, label]`` are continuation counts, ``known`` is the number of different words.
 
+        ``totals[label]`` is the sum of a class's counts and ``seen[label]`` the number of its words.
         ``texts`` are the word hashes of the examples for the curve.
         """
-        self.keys, self.gains = np.array([2**64 - 1], np.uint64), np.zeros(1, np.float32)
+        self.cells, self.known, self.totals, self.seen = cells.astype(np.float32), known, totals, seen
         self.at, self.scores = np.zeros(1), np.zeros(1)
-        if not counts[True].any() or not counts[False].any() or not texts:
-            return
-        shared = counts[True] + counts[False] + SHARED_PRIOR
-        shared /= shared.sum()
-        likely = {
-            label: (np.maximum(n - DISCOUNT, 0) + DISCOUNT * np.count_nonzero(n) * shared) / n.sum()
-            for label, n in counts.items()
-        }
-        self.keys = np.append(every, self.keys)
-        self.gains = np.append(np.log(likely[True] / likely[False]), 0).astype(np.float32)
-        self.at, self.scores = isotonic(np.array([self.word_gains(text).max(initial=0) for text in texts]), toxic)
+        self.fitted = bool(totals.all() and texts)
+        if self.fitted:
+            limits = np.concatenate(([0], np.cumsum([len(text) for text in texts])))
+            self.at, self.scores = isotonic(self.most_toxic(self.word_gains(np.concatenate(texts)), limits), toxic)
 
     def word_gains(self, hashes: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.keys, hashes)
-        return np.where(self.keys[at] == hashes, self.gains[at], np.float32(0))
+        """Gain of each word; 0 for one that no labelled text holds."""
+        if not self.fitted:
+            return np.zeros(len(hashes))
+        cell = [(hashes >> np.uint64(64 - CELL_BITS * (row + 1)) & np.uint64((1 << CELL_BITS) - 1)).astype(np.int64) for row in range(TABLE_ROWS)]
+        counts = np.minimum.reduce([self.cells[row][own] for row, own in enumerate(cell)])
+        both = counts.sum(1)
+        shared = (both + SHARED_PRIOR) / (self.totals.sum() + SHARED_PRIOR * self.known)
+        likely = [(np.maximum(counts[:, k] - DISCOUNT, 0) + DISCOUNT * self.seen[k] * shared) / self.totals[k] for k in (0, 1)]
+        return np.where(both > 0, np.log(likely[1] / likely[0]), 0)
+
+    def most_toxic(self, gains: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """The highest mean gain of an expression in each text, at least 0.  A single word is one if it is all."""
+        out, size = np.zeros(len(first) - 1), np.diff(first)
+        single = size == 1
+        out[single] = np.maximum(gains[first[:-1][single]], 0)
+        sums = np.concatenate(([0.0], np.cumsum(gains)))
+        left = np.repeat(first[1:], size) - np.arange(len(gains))
+        filled = size > 0
+        for length in EXPRESSIONS:
+            mean = np.zeros(len(gains))
+            whole = np.flatnonzero(left >= length)
+            mean[whole] = (sums[whole + length] - sums[whole]) / length
+            if filled.any():
+                out[filled] = np.maximum(out[filled], np.maximum.reduceat(mean, first[:-1][filled]))
+        return out
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Score and mean gain of each text."""
         hashes, first = word_hashes(texts)
-        gains, filled = self.word_gains(hashes), np.diff(first) > 0
-        highest, mean = np.zeros(len(texts)), np.zeros(len(texts))
-        if filled.any():
-            heads = first[:-1][filled]
-            highest[filled] = np.maximum(np.maximum.reduceat(gains, heads), 0)
-            mean[filled] = np.add.reduceat(gains.astype(float), heads) / np.diff(first)[filled]
-        return np.interp(highest, self.at, self.scores), mean
+        gains = self.word_gains(hashes)
+        sums = np.concatenate(([0.0], np.cumsum(gains)))
+        mean = (sums[first[1:]] - sums[first[:-1]]) / np.maximum(np.diff(first), 1)
+        return np.interp(self.most_toxic(gains, first), self.at, self.scores), mean
 
 
 def isotonic(values: np.ndarray, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,29 +125,38 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_co
             parts = [words.ragged(found.view(np.int64), limits) for found, limits in map(word_hashes, words.blocks(array))]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
 
-    counted = texts.where("not for_curve").select("toxic", "text").mapInArrow(_pairs, "toxic boolean, pair bigint, word bigint")
-    counted = counted.distinct().groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("ordinary")).toArrow()
-    every = counted["word"].to_numpy().view(np.uint64)
-    order = np.argsort(every)
-    counts = {label: counted[name].to_numpy()[order].astype(float) for label, name in ((True, "toxic"), (False, "ordinary"))}
+    pairs = texts.where("not for_curve").select("toxic", "text").mapInArrow(_pairs, "pair bigint").distinct()
+    word = F.shiftrightunsigned("pair", 64 - WORD_BITS).alias("word")
+    counted = pairs.groupBy(word).agg(F.count_if(F.expr("pair & 1 = 0")).alias("ordinary"), F.count_if(F.expr("pair & 1 = 1")).alias("toxic"))
+    # The last row of the table holds what is summed over all words.
+    own = [F.struct(F.lit(row).alias("row"), F.shiftright("word", CELL_BITS * (TABLE_ROWS - 1 - row)).bitwiseAND(F.lit((1 << CELL_BITS) - 1)).alias("cell")) for row in range(TABLE_ROWS)]
+    own.append(F.struct(F.lit(TABLE_ROWS).alias("row"), F.lit(0).cast("bigint").alias("cell")))
+    sums = [F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"), F.count_if(F.col("ordinary") > 0).alias("seen_ordinary"), F.count_if(F.col("toxic") > 0).alias("seen_toxic"), F.count("word").alias("words")]
+    table = counted.select("*", F.explode(F.array(*own)).alias("at")).groupBy("at").agg(*sums).select("at.*", "*").drop("at").toArrow()
+    row, cell = table["row"].to_numpy(), table["cell"].to_numpy()
+    both = np.column_stack([table[name].to_numpy() for name in ("ordinary", "toxic")])
+    cells = np.zeros((TABLE_ROWS, 1 << CELL_BITS, 2), np.float32)
+    cells[row[row < TABLE_ROWS], cell[row < TABLE_ROWS]] = both[row < TABLE_ROWS]
+    total = {name: table[name].to_numpy()[row == TABLE_ROWS].sum() for name in table.column_names}
+    totals, seen = (np.array([total[f"{kind}ordinary"], total[f"{kind}toxic"]], float) for kind in ("", "seen_"))
 
     examples = texts.where("for_curve").select("labelled", "toxic", F.arrow_udf(hashes, "array<bigint>")("text").alias("words")).toArrow()
     examples = examples.take(pc.sort_indices(pc.cast(examples["labelled"], pa.string())))
     found = [x.values.to_numpy().view(np.uint64) for x in examples["words"]]
-    return ToxicityModel(every[order], counts, found, examples["toxic"].to_numpy() == 1)
+    return ToxicityModel(cells, int(total["words"]), totals, seen, found, examples["toxic"].to_numpy() == 1)
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct pairs of a word and the one before it, by class: a hash of the pair, and the word's."""
+    """The distinct pairs of a word and the one before it, by class, as integers."""
     for batch in batches:
-        for label in (True, False):
-            for part in words.blocks(batch.filter(pc.equal(batch["toxic"], int(label)))["text"]):
+        for label in (1, 0):
+            for part in words.blocks(batch.filter(pc.equal(batch["toxic"], label))["text"]):
                 word, first = word_hashes(part)
                 before = np.append(np.uint64(0), word[:-1])[: len(word)]
                 before[first[:-1][np.diff(first) > 0]] = 0
-                pair, one = np.unique(words.mix(before + np.uint64(1)) ^ word, return_index=True)
-                columns = [pa.array(np.full(len(pair), label)), pa.array(pair.view(np.int64)), pa.array(word[one].view(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, ["toxic", "pair", "word"])
+                left = np.uint64(64 - WORD_BITS)
+                pair = word >> left << left | words.mix(before) >> np.uint64(WORD_BITS + 1) << np.uint64(1) | np.uint64(label)
+                yield pa.RecordBatch.from_arrays([pa.array(np.unique(pair).view(np.int64))], ["pair"])
 
 
 def score_column(text, model: ToxicityModel):
