@@ -54,7 +54,7 @@ class ToxicityModel:
         ``totals[label]`` is the sum of a class's counts and ``seen[label]`` the number of its words.
         ``texts`` are the word hashes of the examples for the curve.
         """
-        self.cells, self.known, self.totals, self.seen = cells.astype(np.float32), known, totals, seen
+        self.cells, self.known, self.totals, self.seen = cells, known, totals, seen
         self.at, self.scores = np.zeros(1), np.zeros(1)
         self.fitted = bool(totals.all() and texts)
         if self.fitted:
@@ -128,22 +128,22 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_co
     pairs = texts.where("not for_curve").select("toxic", "text").mapInArrow(_pairs, "pair bigint").distinct()
     word = F.shiftrightunsigned("pair", 64 - WORD_BITS).alias("word")
     counted = pairs.groupBy(word).agg(F.count_if(F.expr("pair & 1 = 0")).alias("ordinary"), F.count_if(F.expr("pair & 1 = 1")).alias("toxic"))
-    # The last row of the table holds what is summed over all words.
-    own = [F.struct(F.lit(row).alias("row"), F.shiftright("word", CELL_BITS * (TABLE_ROWS - 1 - row)).bitwiseAND(F.lit((1 << CELL_BITS) - 1)).alias("cell")) for row in range(TABLE_ROWS)]
-    own.append(F.struct(F.lit(TABLE_ROWS).alias("row"), F.lit(0).cast("bigint").alias("cell")))
-    sums = [F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"), F.count_if(F.col("ordinary") > 0).alias("seen_ordinary"), F.count_if(F.col("toxic") > 0).alias("seen_toxic"), F.count("word").alias("words")]
-    table = counted.select("*", F.explode(F.array(*own)).alias("at")).groupBy("at").agg(*sums).select("at.*", "*").drop("at").toArrow()
-    row, cell = table["row"].to_numpy(), table["cell"].to_numpy()
-    both = np.column_stack([table[name].to_numpy() for name in ("ordinary", "toxic")])
-    cells = np.zeros((TABLE_ROWS, 1 << CELL_BITS, 2), np.float32)
-    cells[row[row < TABLE_ROWS], cell[row < TABLE_ROWS]] = both[row < TABLE_ROWS]
-    total = {name: table[name].to_numpy()[row == TABLE_ROWS].sum() for name in table.column_names}
-    totals, seen = (np.array([total[f"{kind}ordinary"], total[f"{kind}toxic"]], float) for kind in ("", "seen_"))
+    # Places of the table, then three for sums over all words: counts, words of each class, words.
+    place = lambda at, *values: F.struct(at.cast("int").alias("at"), *[value.cast("bigint").alias(name) for name, value in zip(("ordinary", "toxic"), values, strict=True)])
+    counts, size = (F.col("ordinary"), F.col("toxic")), 1 << CELL_BITS
+    own = [place(F.shiftright("word", CELL_BITS * (TABLE_ROWS - 1 - row)).bitwiseAND(F.lit(size - 1)) + row * size, *counts) for row in range(TABLE_ROWS)]
+    own += [place(F.lit(TABLE_ROWS * size + k), *values) for k, values in enumerate((counts, [count > 0 for count in counts], [F.lit(1)] * 2))]
+    sums = counted.select(F.inline(F.array(*own))).groupBy("at").agg(*[F.sum(name).cast("float").alias(name) for name in ("ordinary", "toxic")]).toArrow()
+    cells = np.zeros((TABLE_ROWS * size + 3, 2), np.float32)
+    for label, name in enumerate(("ordinary", "toxic")):
+        cells[sums["at"].to_numpy(), label] = sums[name].to_numpy()
+    del sums
+    totals, seen, known = cells[-3:].astype(float)
 
     examples = texts.where("for_curve").select("labelled", "toxic", F.arrow_udf(hashes, "array<bigint>")("text").alias("words")).toArrow()
     examples = examples.take(pc.sort_indices(pc.cast(examples["labelled"], pa.string())))
     found = [x.values.to_numpy().view(np.uint64) for x in examples["words"]]
-    return ToxicityModel(cells, int(total["words"]), totals, seen, found, examples["toxic"].to_numpy() == 1)
+    return ToxicityModel(cells[:-3].reshape(TABLE_ROWS, size, 2), int(known[0]), totals, seen, found, examples["toxic"].to_numpy() == 1)
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
