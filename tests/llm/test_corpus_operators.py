@@ -253,6 +253,8 @@ def test_main_text_leaves_the_template_out(spark):
     ('<span class="share">x</span><p>body</p>', ["body"]),
     ('<p>one <a class="x">two</a> three <span class="ad">buy <b>now</b> here</span>four</p>', ["one two three four"]),
     ('<p>one <span class="ad">buy<p>two', ["one", "two"]),
+    ("<p>See the <span class='search'>query</span> word", ["See the query word"]),
+    ("<section id='related-work'><p>Earlier work</section><div class='related-posts'>More</div>", ["Earlier work"]),
     ('<p><b>one<p>two</b> <i id="n">three</p>four', ["one", "two three", "four"]),
 ])
 def test_inline_elements_end_at_their_own_tag(inner, text):
@@ -267,6 +269,13 @@ def test_articles_go_through_the_template_too(spark):
     assert got == {k: f"Long main text of page {k}" if k % 2 else f"Teaser {k}\nLong main text of page {k}" for k in range(8)}
 
 
+def test_layout_names_and_repeated_articles_keep_their_text(spark):
+    page = "<div class='{}'><article><p>A long article that two pages carry</article></div><div class='date'>On day {}</div>".format
+    pages = [(k, "http://h.org/", page(name, k)) for k, name in enumerate(["content no-sidebar", "has-sidebar"])] + [(2, "http://h.org/", "<article><p>Another text</article>")]
+    got = {row.id: row.text for row in html_templates.main_text(spark.createDataFrame(pages, "id bigint, url string, html string"), "id", "url", "html").collect()}
+    assert got == {0: "A long article that two pages carry", 1: "A long article that two pages carry", 2: "Another text"}
+
+
 def test_a_host_gathers_only_what_its_pages_share(spark):
     pages = [("h", f"<body><div class='y'><p>Same</div><div id='post-x{k}'>Text {k}</div></body>") for k in range(40)]
     parts = html_templates.template_parts(spark.createDataFrame(pages, "host string, html string"))

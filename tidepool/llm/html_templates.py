@@ -1,7 +1,7 @@
 """Main text of web pages, from the template that pages of a host share.
 
-Every container element with its own text, and the containers around it, is a token.  Tokens found on at least half of a
-host's pages are its template, and what stands between them fills its slots.  Menus, headers,
+Every container element with its own text, and the containers around it, is a token.  Tokens found on at least three
+quarters of a host's pages are its template, and what stands between them fills its slots.  Menus, headers,
 footers, adverts and the like belong to the template too, told by element, class, id or role.  What
 remains is the page's own text.  An article element among the slots counts as the whole of it if it
 holds most of that text; a teaser marked up as an article does not.
@@ -31,16 +31,30 @@ DROPPED = {"head", "nav", "footer", "aside", "form", "dialog", "button", "select
 RAW = {"script", "style", "textarea", "title", "iframe", "noscript"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-# Words in a class, id or role that mark what is not the article.
+# Words in a class, id or role that mark what is not the article, if no other words than plain ones are with them:
+# "ad-box" and "related-posts" do, "no-sidebar" and "related-work" do not.
 MARKS = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
     "cookie", "cookies", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "popup",
     "promo", "related", "search", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe",
 }
+PLAIN = {
+    "area", "bar", "block", "bottom", "box", "button", "buttons", "col", "container", "content", "form", "global", "group", "header", "icons",
+    "inner", "item", "items", "left", "link", "links", "list", "main", "overlay", "page", "panel", "post", "posts", "primary", "right", "row",
+    "secondary", "section", "site", "slot", "text", "thread", "top", "unit", "widget", "wrap", "wrapper",
+}
+# Marks that hold for an element inside a line of text too.
+INLINE_MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "promo", "share", "social", "sponsor", "sponsored", "subscribe"}
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>""", re.S)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
+def is_marked(names: list[str], marks: set[str]) -> bool:
+    """Whether one of an element's names holds a mark and else only plain words and numbers."""
+    words_of = [[word for word in re.split(r"[^a-z0-9]+", name) if word and not word.isdigit()] for name in names]
+    return any(not marks.isdisjoint(own) and marks.union(PLAIN).issuperset(own) for own in words_of)
+
+
 def blocks(page: str) -> Iterator[tuple[str, str]]:
     """Container path and text of each block of a page, without what a name in it drops."""
     stack: list[tuple[str, str, bool]] = [("", "", False)]  # element, container path, dropped
@@ -94,8 +108,10 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
             continue
         _, path, dropped = stack[-1]
         # Numbers, as in an id of its own for each page, tell nothing about a container.
-        labels = sorted({word for m in _NAMED.finditer(rest) for word in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower()) if word})
-        dropped = dropped or name in DROPPED or (name not in {"html", "body", *ARTICLE} and not MARKS.isdisjoint(labels))
+        names = [own for m in _NAMED.finditer(rest) for own in (m[1] or m[2] or m[3] or "").lower().split()]
+        labels = sorted({word for own in names for word in re.split(r"[^a-z0-9]+", own) if word})
+        marks = INLINE_MARKS if name in INLINE else MARKS
+        dropped = dropped or name in DROPPED or (name not in {"html", "body", *ARTICLE} and is_marked(names, marks))
         dropped = dropped or (name == "header" or "header" in labels) and not any(x[0] in ARTICLE for x in stack)
         if name in CONTAINERS:
             path = f"{path}/{'.'.join([name, *(x for x in labels if not x.isdigit())])}"
@@ -147,14 +163,14 @@ def extract(page: str, template: list[int] | None) -> str:
 
 
 def template_parts(pages: DataFrame) -> DataFrame:
-    """``(host, token)`` for each token on at least half of a host's pages, for hosts of three pages or more."""
+    """``(host, token)`` for each token on at least three quarters of a host's pages, for hosts of three pages or more."""
     found = pages.select("host", F.explode(F.arrow_udf(_tokens, "array<bigint>")("html")).alias("token"))
     found = found.groupBy("host", "token").agg(F.count("*").alias("pages"))
     # A token on one page only is in no template of three pages.
     found = found.where("pages > 1")
     hosts = found.where("token = 0 and pages > 2").select(F.col("host").alias("of"), F.col("pages").alias("most"))
     shared = found.join(hosts, F.col("host").eqNullSafe(F.col("of")))
-    return shared.where("token <> 0 and 2 * pages >= most").select("host", "token")
+    return shared.where("token <> 0 and 4 * pages >= 3 * most").select("host", "token")
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
