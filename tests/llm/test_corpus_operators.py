@@ -258,7 +258,7 @@ def test_main_text_leaves_the_template_out(spark):
     ('<p><b>one<p>two</b> <i id="n">three</p>four', ["one", "two three", "four"]),
 ])
 def test_inline_elements_end_at_their_own_tag(inner, text):
-    assert [own for _, own in html_templates.blocks(f"<article>{inner}</article>")] == text
+    assert [own for _, own in html_templates.blocks(f"<article>{inner}</article>") if own] == text
 
 
 def test_articles_go_through_the_template_too(spark):
@@ -276,10 +276,42 @@ def test_layout_names_and_repeated_articles_keep_their_text(spark):
     assert got == {0: "A long article that two pages carry", 1: "A long article that two pages carry", 2: "Another text"}
 
 
+def main_texts(spark, pages: list[str]) -> list[str]:
+    rows = spark.createDataFrame([(k, "http://h.org/", page) for k, page in enumerate(pages)], "id bigint, url string, html string")
+    return [row.text for row in html_templates.main_text(rows, "id", "url", "html").orderBy("id").collect()]
+
+
 def test_a_host_gathers_only_what_its_pages_share(spark):
     pages = [("h", f"<body><div class='y'><p>Same</div><div id='post-x{k}'>Text {k}</div></body>") for k in range(40)]
-    parts = html_templates.template_parts(spark.createDataFrame(pages, "host string, html string"))
-    assert parts.count() == 1
+    shared = html_templates.shared_vectors(spark.createDataFrame(pages, "host string, html string"))
+    assert {row.token for row in shared.collect()} == {html_templates.token(*x) for x in [("/body", ""), ("/body/div.y", ""), ("/body/div.y", "Same")]}
+
+
+def test_a_menu_without_names_belongs_to_the_template(spark):
+    page = "<body><ul><li>Home<li>About us</ul><h2>Title {0}</h2><p>Text of page {0}</p><h3>Method</h3><p>More of {0}</p><p>Made by hand</p></body>"
+    assert main_texts(spark, [page.format(k) for k in range(5)]) == [f"Title {k}\nText of page {k}\nMethod\nMore of {k}" for k in range(5)]
+
+
+def test_text_that_moves_between_slots_is_no_template(spark):
+    lines = lambda k: [f"First of {k}", f"Second of {k}", f"Third of {k}"]
+    pages = [[*lines(k)[: k % 4], "Again", *lines(k)[k % 4 :]] for k in range(8)]
+    assert main_texts(spark, ["<body>" + "".join(f"<p>{x}</p>" for x in page) for page in pages]) == ["\n".join(page) for page in pages]
+
+
+def test_classes_follow_their_occurrence_vectors(spark):
+    # Every teaser has the same two lines around its own; pages hold one to three teasers.
+    teaser = "<div class='t'><p>Read this</p><p>Item {0}.{1}</p><p>Go on</p></div>".format
+    pages = ["<body>" + "".join(teaser(k, i) for i in range(k % 3 + 1)) for k in range(6)]
+    vectors = {row.token: row.vector for row in html_templates.shared_vectors(spark.createDataFrame([("h", page) for page in pages], "host string, html string")).collect()}
+    box, first, last, body = (vectors[html_templates.token(*x)] for x in [("/body/div.t", ""), ("/body/div.t", "Read this"), ("/body/div.t", "Go on"), ("/body", "")])
+    assert box == first == last != body
+    assert html_templates.places(pages[0], vectors) == html_templates.places(pages[2], vectors)
+
+
+def test_copies_of_a_page_and_repeated_articles_keep_their_text(spark):
+    page = "<body><article><p>One article that all pages carry</article><div>On day {}</div>".format
+    assert main_texts(spark, [page(1)] * 5) == ["One article that all pages carry"] * 5
+    assert main_texts(spark, [page(k) for k in range(5)]) == ["One article that all pages carry"] * 5
 
 
 def test_neighbours_match_brute_force(spark):
