@@ -343,6 +343,60 @@ def test_personal_data_kinds(text, fixed, added):
 FIELD = personal_data.Field()
 
 
+# Made up for the test and unlike the lines that the field is trained on: {label|span}.
+HELD_OUT = """
+passwd: {secret|greentractorvalley} opens the shed
+the token = {secret|hJwPqLxVbnRtYs} is dead
+secret="{secret|copperkettlemoon}"
+api_key = {secret|5fe1a0b9d27c4483ab16} was revoked
+password = {secret|correcthorsebattery}
+the password is checked twice
+my secret is safe with you
+Prof. {name|Ingrid Halvorsen} gave the talk
+then Mr {name|Okafor} left the room
+my name is {name|Delia Thornbury} and this is my dog
+Frau {name|Liselotte Brandt} wohnt hier
+name: {name|Ravi Menon}
+Dear members, the Annual Meeting is in June
+The Great Northern Railway opened its line to York
+he lives at {address|77 Willow Road} with his cat
+write to {address|1420 Stone Bridge Lane}, please
+the shop at {address|5 Harbour Square} is shut
+14 people crossed the street
+my phone is {local_phone|555-0171} at home
+call {local_phone|(030) 555-0128} before noon
+tel {local_phone|312-555-0190} for help
+my account {account|7710 4428 9035 1167} is empty
+pay into {account|9023417765120934} by Friday
+order 20250107123456 shipped
+order no. 77120034518 was lost
+ISBN 9781402894626 is a cook book
+build 2025010712 of version 14.2.1 is out
+invoice 99120044733 is due
+between 1881 and 1884 it grew by 12,400
+"""
+
+
+def test_personal_data_in_unseen_lines():
+    wanted, texts = set(), []
+    for k, line in enumerate(HELD_OUT.strip().split("\n")):
+        texts.append(re.sub(r"\{\w+\|([^}]*)\}", r"\1", line))
+        wanted |= {(k, label, span) for label, span in re.findall(r"\{(\w+)\|([^}]*)\}", line)}
+    found = {(k, label, texts[k][a:b]) for k, (_, new) in enumerate(personal_data.find(texts, FIELD)) for a, b, label in new}
+    right = len(found & wanted)
+    assert right >= 0.9 * len(found) and right >= 0.9 * len(wanted), (found - wanted, wanted - found)
+
+
+def test_long_texts_are_read_to_their_end():
+    words_before = "é plain words " * 60
+    line = words_before + "password = correcthorsebattery " + words_before
+    alone, long = personal_data.find([line, "\n".join([line] * 1500)], FIELD)
+    at = line.index("correct")
+    assert alone[1] == [(at, at + 19, "secret")]
+    assert long[1] == [(k * (len(line) + 1) + at, k * (len(line) + 1) + at + 19, "secret") for k in range(1500)]
+    assert personal_data.find(["", " ", "=", "= a", "x" * 3_000_000], FIELD) == [([], [])] * 5 and personal_data.find([], FIELD) == []
+
+
 def test_spans_become_marks(spark):
     texts = [None, "", "mail a@b.example and c@d.example!", "\U0001f600 +49 30 5550 1234"]
     docs = frame(spark, texts).withColumn("s", personal_data.spans_column("text", FIELD))
