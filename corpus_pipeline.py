@@ -19,33 +19,33 @@ MOST_TOXIC = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents whose language the evidence settles."""
+    """Documents whose language the evidence settles; null texts and those under four bytes have none and go."""
     model = language_id.fit(docs, "text", "lang")
     found = language_id.with_language(docs, model, F.col("text"), F.col("lang"), F.col("source"))
     return found.where("found_language.kept").select(docs.columns)
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that score below one half for toxicity."""
+    """Documents that score below one half for toxicity, empty ones included."""
     labels = spark.read.parquet(f"{tables}/labels.parquet")
     model = toxicity.fit(docs, labels, "doc_id", "text", "toxic")
     return docs.where(toxicity.score_column(F.col("text"), model).score < MOST_TOXIC)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates; repeated texts are such a group."""
     return near_duplicates.drop_near_duplicates(docs, "doc_id", "text")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """All documents, with personal data replaced by its kind."""
+    """All documents, with personal data replaced by its kind; a null text stays null."""
     found = docs.withColumn("spans", personal_data.spans_column(F.col("text"), personal_data.Field()))
     text = personal_data.masked_column(F.col("text"), F.concat("spans.fixed", "spans.added"))
     return found.withColumns({"text": text, "n_chars": F.char_length(text).cast(docs.schema["n_chars"].dataType)}).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Pieces of the documents in sequences of 2048 tokens."""
+    """Pieces of the documents in sequences of 2048 tokens; a null text packs as an empty one."""
     tokenizer = packing.tokenizer_text(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return packing.pack(docs, "doc_id", "text", tokenizer).withColumnRenamed("id", "doc_id")
 
