@@ -23,6 +23,8 @@ LABELS = ("", "account", "local_phone", "secret", "name", "address")
 WINDOW, MARGIN = 200, 20
 # Characters of a text that are labelled at once; bounds the memory that a long text takes.
 PART = 1_000_000
+# Bytes of short texts that are labelled together.
+BLOCK_BYTES = 300_000
 
 # Runs of characters that may start a match are consumed whole, so that long runs take linear time.
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
@@ -385,7 +387,7 @@ def spans_column(text, field: Field):
 
     def spans(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in arrays:
-            found = [x for part in words.blocks(texts) for x in find(part.fill_null("").to_pylist(), field)]
+            found = [x for part in words.blocks(texts, BLOCK_BYTES) for x in find(part.fill_null("").to_pylist(), field)]
             columns = [pa.array([[dict(zip(("start", "end", "kind"), x, strict=True)) for x in row[side]] for row in found], span) for side in (0, 1)]
             yield pa.StructArray.from_arrays(columns, ["fixed", "added"])
 
