@@ -5,6 +5,7 @@ that the operators use.
 """
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -139,6 +140,15 @@ def test_words_around_every_letter_get_the_tokenizers_ids():
             assert np.frombuffer(own[word], "<u4").tolist() == own.full.encode(word, add_special_tokens=False).ids, word
 
 
+def test_words_seen_before_are_not_tokenized_again(monkeypatch):
+    own = packing.WordTokens(packing.tokenizer_text(tokenizer("word_bpe_49k.json")))
+    texts = pa.array([" ".join("".join(letters) for letters in itertools.product("abcdefghijklmnopqrstuvw", repeat=4))])
+    ids, limits = own.encode(texts, 1)
+    monkeypatch.setattr(packing.WordTokens, "_letters", None)
+    again, same = own.encode(texts, 1)
+    assert (ids == again).all() and (limits == same).all()
+
+
 def test_piece_spans_cover_the_source_and_decode(spark):
     from sentencepiece import SentencePieceProcessor
 

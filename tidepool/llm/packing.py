@@ -11,8 +11,9 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,9 @@ from tidepool.llm import words
 from tidepool.llm.work import stored
 from tidepool.session import broadcast_if_small, new_work_dir
 
-CACHED_WORDS = 200_000
+# A task remembers the ids of about so many words, and of so many runs of letters and of punctuation.
+CACHED_WORDS = 500_000
+CACHED_RUNS = 200_000
 MOST_PARTITIONS = 1_000_000
 
 
@@ -36,6 +39,8 @@ def tokenizer_text(path: str) -> str:
 class WordTokens:
     """Token ids of words, each distinct word encoded once.
 
+    Words are remembered by a hash in sorted arrays, so that those seen before cost no step of Python each.
+
     Tokens never span ASCII white space, so a text's ids are those of its words in turn.  With
     the split pattern below, a run of letters is one unit of the tokenizer: it goes straight to
     the merge table, and the ASCII punctuation after it is looked up on its own.
@@ -55,10 +60,15 @@ class WordTokens:
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [k for k in range(256) if k not in visible]
         self.byte_letters = {k: k for k in visible} | {k: 256 + n for n, k in enumerate(hidden)}
-        self.known: dict[str, bytes] = {}
+        self.runs: dict[str, bytes] = {}
+        self._forget_words()
+
+    def _forget_words(self) -> None:
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, "<u4")
+        self.at, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _ids(self, ids: list[int]) -> bytes:
-        return np.array(ids, "<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _letters(self, run: str) -> bytes:
         """Ids of a run of letters; none if its lower case holds a combining mark, where the tokenizer splits."""
@@ -69,36 +79,49 @@ class WordTokens:
             run = lower.encode().decode("latin-1").translate(self.byte_letters)
         return self._ids([token.id for token in self.full.model.tokenize(run)])
 
-    def _new(self, word: str) -> bytes:
-        if self.by_letters and (found := self.split(word)) and found[1].isalpha():
-            run = found[1].lower() if word.isascii() else found[1]
-            if (ids := self.known.get(run)) is None:
-                ids = self.known[run] = self._letters(run)
-            if ids:
-                return ids + self[found[2]] if found[2] else ids
+    def _run(self, run: str, encode: Callable[[str], bytes]) -> bytes:
+        if (ids := self.runs.get(run)) is None:
+            if len(self.runs) >= CACHED_RUNS:
+                self.runs.clear()
+            ids = self.runs[run] = encode(run)
+        return ids
+
+    def _whole(self, word: str) -> bytes:
         return self._ids(self.full.encode(word, add_special_tokens=False).ids)
 
     def __getitem__(self, word: str) -> bytes:
-        if (ids := self.known.get(word)) is None:
-            ids = self.known[word] = self._new(word)
-        return ids
+        if self.by_letters and (found := self.split(word)) and found[1].isalpha():
+            if ids := self._run(found[1].lower() if word.isascii() else found[1], self._letters):
+                return ids + self._run(found[2], self._whole) if found[2] else ids
+        return self._whole(word)
+
+    def _places(self, hashes: np.ndarray, spell: Callable[[np.ndarray], list[str]]) -> np.ndarray:
+        """Where the words of these sorted hashes are remembered; ``spell`` gives the words at some of their places."""
+        if len(self.hashes) > CACHED_WORDS:
+            self._forget_words()
+        place = np.searchsorted(self.hashes, hashes)
+        new = np.flatnonzero(place == np.searchsorted(self.hashes, hashes, "right"))
+        found = [self[word] for word in spell(new)]
+        sizes = np.array([len(ids) // 4 for ids in found], np.int64)
+        self.at = np.insert(self.at, place[new], len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, place[new], sizes)
+        self.hashes = np.insert(self.hashes, place[new], hashes[new])
+        self.ids = np.concatenate((self.ids, np.frombuffer(b"".join(found), "<u4")))
+        return np.searchsorted(self.hashes, hashes)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, each text closed by ``end_id``, and the limits of the texts."""
         block = words.TextBlock(texts)
         starts, ends, first = block.words()
-        _, one, which = np.unique(block.hashes(starts, ends), return_index=True, return_inverse=True)
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
+        hashes, one, which = np.unique(block.hashes(starts, ends), return_index=True, return_inverse=True)
         data = block.data.tobytes()
-        found = [self[data[a:b].decode()] for a, b in zip(starts[one].tolist(), ends[one].tolist(), strict=True)]
-        sizes = np.array([len(ids) // 4 for ids in found] + [1])
-        flat = np.frombuffer(b"".join(found) + self._ids([end_id]), "<u4")
-        at = np.cumsum(sizes) - sizes
-        which = np.insert(which, first[1:], len(one))  # the end id is one more word of each text
-        size = sizes[which]
+        spell = lambda some: [data[a:b].decode() for a, b in zip(starts[one[some]].tolist(), ends[one[some]].tolist(), strict=True)]
+        places = self._places(hashes, spell)
+        # The end id is one more word of each text.
+        which = np.insert(which, first[1:], len(one))
+        at, size = np.append(self.at[places], len(self.ids))[which], np.append(self.sizes[places], 1)[which]
         limits = np.concatenate(([0], np.cumsum(size)))
-        ids = flat[np.repeat(at[which] - limits[:-1], size) + np.arange(limits[-1])]
+        ids = np.append(self.ids, np.uint32(end_id))[np.repeat(at - limits[:-1], size) + np.arange(limits[-1])]
         return ids, limits[first + np.arange(block.n + 1)]
 
 
