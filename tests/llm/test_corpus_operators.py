@@ -9,6 +9,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -117,6 +118,20 @@ def test_one_document_of_each_group_stays_whatever_repeats(spark):
     assert near_duplicates.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rarest_shingles_of_many_sets_take_little_memory(spark):
+    sizes, counts = np.tile([0, 300, 700], 2_000), np.arange(1 << near_duplicates.CELL_BITS) % 7
+    limits = np.concatenate(([0], np.cumsum(sizes)))
+    shingles = near_duplicates.words.mix(np.arange(limits[-1], dtype=np.uint64)).view(np.int64)
+    sets = near_duplicates.words.ragged(shingles, limits)
+    rarest = near_duplicates._rarest(80, counts).func
+    tracemalloc.start()
+    found = rarest(sets)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 30_000_000
+    assert found.equals(pa.concat_arrays([rarest(sets.slice(k, 1)) for k in range(len(sets))]))
+
+
 def test_pieces_hold_every_token_once(spark):
     from tokenizers import Tokenizer
 

@@ -40,6 +40,8 @@ MOST_BROADCAST = 2_000_000
 SKETCH_PARTS = 4
 # Shingles are counted by so many bits of their hash, to tell rare ones from common ones.
 CELL_BITS = 20
+# Sets are counted and sorted in parts of about so many shingles, which bounds a worker's memory.
+PART_SHINGLES = 250_000
 # A shingle that more texts share is dealt to several tasks.
 MOST_SHARING = 2_000
 _SKETCH = "struct<n_shingles: bigint, first: bigint, second: bigint, bands: array<bigint>, sketch: array<bigint>>"
@@ -123,11 +125,9 @@ def _sketch_type() -> pa.DataType:
 def _sets(length: int):
     def sets(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in arrays:
-            parts = []
             for part in words.blocks(texts):
                 shingles, limits = shingle_sets(part, length)
-                parts.append(words.ragged(shingles.view(np.int64), limits))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
+                yield words.ragged(shingles.view(np.int64), limits)
 
     return F.arrow_udf(sets, "array<bigint>")
 
@@ -229,6 +229,14 @@ def _may_be_alike(hub: Column, percent: int) -> Column:
     return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (differing <= most)
 
 
+def _parts(sets: pa.Array) -> Iterator[pa.Array]:
+    """Slices of an array of sets with about ``PART_SHINGLES`` shingles each."""
+    done = np.cumsum(sets.value_lengths().to_numpy(zero_copy_only=False)) // PART_SHINGLES
+    limits = [0, *(np.flatnonzero(np.diff(done)) + 1).tolist(), len(sets)]
+    for a, b in zip(limits, limits[1:]):
+        yield sets.slice(a, b - a)
+
+
 def _flat(sets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The shingles of an array of sets end to end, and the limits of the sets."""
     limits = np.concatenate(([0], np.cumsum(sets.value_lengths().to_numpy(zero_copy_only=False))))
@@ -241,8 +249,9 @@ def _shingle_counts(sets: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << CELL_BITS, np.int64)
         for batch in batches:
-            shingles, _ = _flat(batch["shingles"])
-            total += np.bincount((shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=len(total))
+            for part in _parts(batch["shingles"]):
+                shingles, _ = _flat(part)
+                total += np.bincount((shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=len(total))
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["cell", "n"])
 
@@ -255,7 +264,7 @@ def _shingle_counts(sets: DataFrame) -> np.ndarray:
 def _rarest(percent: int, counts: np.ndarray):
     """Each set's rarest shingles, in order: so many that a set alike enough must share one."""
 
-    def rarest(sets: pa.Array) -> pa.Array:
+    def rarest_of_part(sets: pa.Array) -> pa.Array:
         shingles, limits = _flat(sets)
         sizes = np.diff(limits)
         text = np.repeat(np.arange(len(sets)), sizes)
@@ -265,6 +274,9 @@ def _rarest(percent: int, counts: np.ndarray):
         rare = words.ragged(shingles[order][first].view(np.int64), np.concatenate(([0], np.cumsum(kept))))
         return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), rare], ["n", "rare"])
 
+    def rarest(sets: pa.Array) -> pa.Array:
+        return pa.concat_arrays([rarest_of_part(part) for part in _parts(sets)])
+
     return F.arrow_udf(rarest, "struct<n: bigint, rare: array<bigint>>")
 
 
