@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+import pytest
+
 import corpus_pipeline
+from tidepool.session import bound_python_batches
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -43,3 +47,26 @@ def test_an_empty_table_gives_no_pieces(spark, tmp_path):
     spark.createDataFrame([], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
+def test_python_workers_get_long_texts_in_small_batches(spark, tmp_path, stage):
+    session = spark.newSession()
+    session.createDataFrame([(1, prose(1), "en", "web", 1)], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
+    session.createDataFrame([(1, 1, 0)], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    stage(session, session.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["rows", "bytes"])
+
+    long_texts = session.range(0, 4_000, 1, 1).selectExpr("repeat('word ', 1000) AS text")
+    got = long_texts.mapInArrow(sizes, "rows bigint, bytes bigint").collect()
+    assert sum(row.rows for row in got) == 4_000 and max(row.bytes for row in got) < 5_000_000
+
+
+def test_a_bound_of_the_session_stays(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "9000000")
+    bound_python_batches(session)
+    assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "9000000"
