@@ -352,6 +352,27 @@ def test_neighbours_match_brute_force(spark):
     assert all(abs(row.score - exact[row.query_id, row.id]) < 1e-6 for row in found)
 
 
+@pytest.mark.parametrize("width", [3, 64, 200])
+def test_codes_within_a_radius_match_brute_force(width):
+    codes = np.packbits(np.random.default_rng(width).random((700, width)) < 0.2, axis=1)
+    codes[300:320] = codes[0]
+    apart = np.unpackbits(codes[:50, None] ^ codes[None], axis=2).sum(2)
+    indexes = nearest_codes.ByteIndexes(codes)
+    for radius in (0, 1, width // 3, width):
+        found = list(indexes.within(codes[:50], radius))
+        assert [near.tolist() for near in found] == [np.flatnonzero(row <= radius).tolist() for row in apart]
+
+
+def test_equal_neighbours_come_in_order_of_id(spark):
+    """Long vectors, each held by ten rows, beside rows that repeat an id or lack one, a vector or a part."""
+    rng = np.random.default_rng(4)
+    vectors = np.repeat(rng.normal(size=(30, 20)) * 1e6, 10, axis=0).tolist()
+    odd = [(0, vectors[0]), (None, vectors[0]), (300, None), (320, []), (340, [None] * 20), (360, [1.0] * 3)]
+    rows = spark.createDataFrame([*enumerate(vectors), *odd], "vec_id bigint, v array<double>").repartition(3)
+    found = nearest_codes.nearest(rows, "vec_id", "v", "id % 20 = 0", 5).orderBy("query_id", "rank").collect()
+    assert [(row.query_id, row.rank, row.id) for row in found] == [(k, rank, k + rank) for k in range(0, 300, 20) for rank in range(1, 6)]
+
+
 @pytest.mark.parametrize(("text", "fixed", "added"), [
     ("write to ann.b@mail.example.com or 10.0.0.255", ["email", "ip"], []),
     ("4111 1111 1111 1111 and +49 (30) 555-0123", ["card", "phone"], []),

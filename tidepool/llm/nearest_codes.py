Look near codes up in one step for each query (op7_nearest_vectors)

Symptom: op7_nearest_vectors took 2081 task seconds a GB on 51,282 vectors of 64 parts, 1746 of them in Python; nearly all of it went to finding near codes.
Evidence: each query walked up to 93 near values in each of eight byte indexes, one Python step at a time: 2.3 ms for a block of 8,192 vectors. Copying the vectors found, to rank them, took another 0.6 ms.
Fix: a query now gathers the entries of all its near values in all byte indexes at once. Inner products that narrow the ranking come from one matrix product for 64 queries. Codes, radius and exact scores are as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 220 -> 206 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 7940 -> 1992 s, shuffle 4.98 -> 4.98 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.74 GB, longest task 134 -> 31 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 0.6 GB of input CPU 219 -> 175 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -12,6 +12,8 @@ of queries, with its own best; a last ranking merges the blocks' answers.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -24,8 +26,12 @@ from tidepool.session import new_work_dir
 MOST_SAMPLED = 8_000
 INDEX_BLOCK = 8_192
 QUERY_BLOCK = 4_096
+# Queries whose inner products with a block are worked out at a time.
+PRODUCT_ROWS = 64
 RECALL = 0.97
 _BITS = np.array([bin(k).count("1") for k in range(256)], np.uint8)
+# Bits in which two byte values differ.
+_APART = _BITS[np.arange(256)[:, None] ^ np.arange(256)]
 
 
 class Codes:
@@ -53,35 +59,51 @@ class Codes:
 
 
 class ByteIndexes:
-    """One index per byte of the codes: vectors by byte value."""
+    """One index per byte of the codes, end to end: vectors by byte value."""
 
     def __init__(self, codes: np.ndarray):
-        self.codes = codes
-        self.order = [np.argsort(column, kind="stable") for column in codes.T]
-        self.limits = [np.searchsorted(column[order], np.arange(257)) for column, order in zip(codes.T, self.order, strict=True)]
+        self.size, self.width = codes.shape
+        self.order = np.concatenate([np.argsort(column, kind="stable") for column in codes.T])
+        self.counts = np.concatenate([np.bincount(column, minlength=256) for column in codes.T])
+        self.ends = np.cumsum(self.counts)
+        self.words = _words(codes)
 
-    def within(self, code: np.ndarray, radius: int) -> np.ndarray:
-        """Positions of all codes that differ from ``code`` in at most ``radius`` bits.
+    def within(self, codes: np.ndarray, radius: int) -> Iterator[np.ndarray]:
+        """For each of ``codes`` the positions of all vectors whose code differs in at most ``radius`` bits.
 
         With ``radius = a * bytes + b`` one of the first ``b + 1`` bytes differs in at most ``a``
         bits, or one of the others in fewer.
         """
-        most, rest = divmod(radius, len(code))
-        found = np.zeros(len(self.codes), bool)
-        for k, value in enumerate(code):
-            near = np.flatnonzero(_BITS[np.arange(256) ^ value] <= most - (k > rest))
-            for v in near:
-                found[self.order[k][self.limits[k][v] : self.limits[k][v + 1]]] = True
-        some = np.flatnonzero(found)
-        return some[_BITS[self.codes[some] ^ code].sum(1) <= radius]
-
-
-def _best(vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, query_id: int, near: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` largest inner products, ties to the smaller id."""
+        most, rest = divmod(radius, self.width)
+        limits = (most - (np.arange(self.width) > rest))[:, None]
+        for code, words in zip(codes, _words(codes).T, strict=True):
+            near = np.flatnonzero(_APART[code] <= limits)
+            counts = self.counts[near]
+            done = np.cumsum(counts)
+            # Places in the indexes, one near value after the other.
+            places = np.arange(counts.sum()) + np.repeat(self.ends[near] - done, counts)
+            found = np.zeros(self.size, bool)
+            found[self.order[places]] = True
+            some = np.flatnonzero(found)
+            apart = sum(np.bitwise_count(column[some] ^ word).astype(np.int32) for column, word in zip(self.words, words, strict=True))
+            yield some[apart <= radius]
+
+
+def _words(codes: np.ndarray) -> np.ndarray:
+    """Codes as 64-bit integers, one row for each eight bytes; the last are filled up with zeros."""
+    return np.ascontiguousarray(np.pad(codes, ((0, 0), (0, -codes.shape[1] % 8))).view(np.uint64).T)
+
+
+def _best(vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, query_id: int, near: np.ndarray, products: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` largest inner products, ties to the smaller id.
+
+    ``products`` holds those of the query with all vectors, rounded in any order; they only narrow the choice.
+    """
     near = near[ids[near] != query_id]
-    rough = vectors[near] @ query
     if len(near) > k:
-        near = near[rough >= np.partition(rough, -k)[-k] - 1e-9]
+        rough = products[near]
+        slack = 1e-9 * max(1.0, np.abs(rough).max())
+        near = near[~(rough < np.partition(rough, -k)[-k] - slack)]
     scores = np.multiply(vectors[near], query).sum(1)
     order = np.lexsort((ids[near], -scores))[:k]
     return ids[near][order], scores[order]
@@ -129,11 +151,12 @@ def nearest(vectors: DataFrame, id_col: str, vector_col: str, queries: str, k: i
             matrix, ids = _matrix(own), own["id"].to_numpy()
             asking, names = _matrix(questions), questions["id"].to_numpy()
             indexes = ByteIndexes(model.codes(matrix))
-            for query, name, code in zip(asking, names, model.codes(asking), strict=True):
-                near = indexes.within(code, model.radius)
+            for at, (query, name, near) in enumerate(zip(asking, names, indexes.within(model.codes(asking), model.radius), strict=True)):
+                if at % PRODUCT_ROWS == 0:
+                    products = asking[at : at + PRODUCT_ROWS] @ matrix.T
                 if len(near) <= k:
                     near = np.arange(len(ids))
-                found, scores = _best(matrix, ids, query, name, near, k)
+                found, scores = _best(matrix, ids, query, name, near, products[at % PRODUCT_ROWS], k)
                 for column, values in zip(columns, (np.full(len(found), name), found, scores), strict=True):
                     column.append(values)
         return pa.table([pa.array(np.concatenate(column)) for column in columns], ["query_id", "id", "score"])
