@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.conftest import data_dir
@@ -74,6 +75,27 @@ def test_packed_transducers_keep_paths_and_weights():
         assert {tuple(path[1:]): n for path, n in zip(paths, weight.tolist(), strict=True)} == {path: n for path, n in want.items() if len(path) == size} or size == 0
 
 
+def test_windows_of_any_length_are_united():
+    symbols, start = np.arange(1, 6, dtype=np.uint64), np.zeros(1, np.int64)
+    own = [dict(phrase_counts.transducers(symbols, np.zeros(5, np.uint64), start, start + size, np.zeros(0, np.uint64)))[0] for size in (2, 5, 3)]
+    assert [weight.tolist() for _, _, weight in phrase_counts.united(own)] == [[3], [3], [3], [2], [1], [1]]
+
+
+def test_long_windows_are_counted_together(monkeypatch):
+    """Words outside long windows don't fill a task's share, so that few transducers leave it."""
+    monkeypatch.setattr(phrase_counts, "TASK_WINDOWS", 500)
+    texts = pa.array([f"a b c . {' '.join(f'w{k}x{n}' for n in range(1_000))}" for k in range(50)])
+    languages = pa.array(["en"] * 50)
+    pairs = phrase_counts.Pieces(texts[:1], languages[:1], 5).pairs()[:2] >> np.uint64(64 - phrase_counts.MARK_BITS)
+    marks = np.zeros(1 << (phrase_counts.MARK_BITS - 6), np.uint64)
+    for pair in pairs:
+        marks[pair >> np.uint64(6)] |= np.uint64(1) << (pair & np.uint64(63))
+    count = phrase_counts._shards(np.zeros(0, np.uint64), 5, marks)
+    batch = pa.record_batch([texts, languages], ["text", "language"])
+    found = [data for out in count(batch.slice(k, 1) for k in range(50)) for data in out["transducer"].to_pylist() if data]
+    assert [layers[-1][2].tolist() for layers in map(phrase_counts.unpacked, found)] == [[50]]
+
+
 def test_every_document_counts(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("text", "lang").collect()
     assert sorted(map(tuple, queries.phrase_collocations(spark, data_dir("sf0.01")).collect())) == brute_force(docs, 100, 2_000)

Count more windows at a time in less memory (op11_phrase_collocations)

Symptom: op11_phrase_collocations grew faster than its documents: with 5.1 times the input, task seconds grew as its power 1.14 and shuffle as 1.17, to 420 s and 2.0 GB a GB.
Evidence: a task sorted a million windows at once, in 237 MB, and sent a small transducer for each prefix range each time, so their number grew with tasks times ranges. In the second pass only one word in eight began a window to count, but all words filled the task's share.
Fix: windows are dealt to their prefix ranges first and sorted range by range, which takes 115 MB for two million. The second pass keeps only words of windows it counts. Tasks whose longest windows differ in length are now added up in full.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 860 -> 580 s, shuffle 1.25 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 1.94 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 6601 -> 4496 s, shuffle 16.71 -> 14.07 GB, spill 0.00 -> 0.00 GB, read 24.33 -> 22.84 GB, longest task 76 -> 48 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 0.6 GB of input CPU 426 -> 354 s, shuffle 0.32 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.54 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -1,10 +1,10 @@
 """Phrases whose words keep company more often than chance, counted with weighted acyclic automata.
 
-A window is the language of a text followed by up to five neighbouring words.  Each task sorts the
-windows of its texts and builds a count transducer from them, layer by layer: a path is a phrase, its
-weight the number of windows that start with it, and states with equal continuations are shared.
-Transducers are cut at the same borders everywhere, so those of one prefix range meet in one task,
-which unites them and sums their weights.  Borders follow a sample of windows and fall inside the
+A window is the language of a text followed by up to five neighbouring words.  Each task deals the
+windows of its texts to prefix ranges and builds a count transducer for each, layer by layer: a path is
+a phrase, its weight the number of windows that start with it, and states with equal continuations are
+shared.  Borders are the same everywhere, so transducers of one prefix range meet in one task, which
+unites them and sums their weights.  Borders follow a sample of windows and fall inside the
 windows of a frequent word where needed.  They only balance the work: a phrase that lies across a border
 is counted on both sides and added up.
 
@@ -30,8 +30,10 @@ from tidepool.session import new_work_dir
 
 MOST_WORDS = 5
 NO_LANGUAGE = "und"
-# Windows that a task sorts at a time.
-TASK_WINDOWS = 1_000_000
+# Words whose windows a task counts at a time.
+TASK_WINDOWS = 2_000_000
+# Windows whose prefix range is looked up at a time.
+RANGED_WINDOWS = 250_000
 # Texts that the borders of prefix ranges are taken from, as an expected number.
 MOST_SAMPLED = 2_000
 # Marks for frequent pairs, in bits.
@@ -75,6 +77,12 @@ def room(follows: np.ndarray, longest: int) -> np.ndarray:
     return out
 
 
+def in_long_windows(room_: np.ndarray) -> np.ndarray:
+    """Whether each word is in a window of three words or more; these windows stay whole without the other words."""
+    long = np.concatenate((np.zeros(2, bool), room_ > 2))
+    return long[2:] | long[1:-1] | long[:-2]
+
+
 def pair_hashes(language: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return words.mix(words.mix(words.mix(language) + first) + second)
 
@@ -150,8 +158,11 @@ def unpacked(data: bytes) -> list[Layer]:
 
 def united(transducers: list[list[Layer]]) -> list[Layer]:
     """One transducer with the paths of all and the sums of their weights."""
+    none = (np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    depth = max(map(len, transducers))
+    transducers = [layers + [none] * (depth - len(layers)) for layers in transducers]
     layers, roots = [], [np.zeros(1, np.int64) for _ in transducers]
-    for k in range(len(transducers[0])):
+    for k in range(depth):
         parent = np.concatenate([own[layers_[k][0]] for own, layers_ in zip(roots, transducers, strict=True)])
         symbol = np.concatenate([layers_[k][1] for layers_ in transducers])
         weight = np.concatenate([layers_[k][2] for layers_ in transducers])
@@ -166,30 +177,38 @@ def united(transducers: list[list[Layer]]) -> list[Layer]:
     return layers
 
 
-def transducers(symbols: np.ndarray, languages: np.ndarray, at: np.ndarray, lengths: np.ndarray, borders: np.ndarray) -> Iterator[tuple[int, list[Layer]]]:
-    """For each prefix range the transducer of the windows that start ``at`` these symbols."""
-    if not len(at):
-        return
-    alphabet, ranks = np.unique(symbols, return_inverse=True)
-    names, language = np.unique(languages[at], return_inverse=True)
-    padded = np.concatenate((symbols, np.zeros(3, np.uint64)))
-    beginnings = [languages[at], *[np.where(lengths > k, padded[at + k], np.uint64(0)) for k in range(3)]]
-    own_range = np.searchsorted(borders, places(beginnings), "right")
-    key, node, weight = np.unique(own_range * len(names) + language, return_inverse=True, return_counts=True)
-    tree: list[Layer] = [(key // len(names), names[key % len(names)], weight)]
+def own_ranges(symbols: np.ndarray, languages: np.ndarray, at: np.ndarray, lengths: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """The prefix range of each window."""
+    last = len(symbols) - 1
+    words_ = (np.where(lengths > k, symbols[np.minimum(at + k, last)], np.uint64(0)) for k in range(3))
+    return np.searchsorted(borders, places([languages[at], *words_]), "right").astype(np.int32)
+
+
+def transducer(symbols: np.ndarray, languages: np.ndarray, at: np.ndarray, lengths: np.ndarray) -> list[Layer]:
+    """Counts of the windows that start ``at`` these symbols, and of their beginnings."""
+    names, node, weight = np.unique(languages[at], return_inverse=True, return_counts=True)
+    layers: list[Layer] = [(np.zeros(len(names), np.int64), names, weight)]
     for k in range(int(lengths.max())):
         longer = lengths > k
         at, lengths, node = at[longer], lengths[longer], node[longer]
-        key, node, weight = np.unique(node * len(alphabet) + ranks[at + k], return_inverse=True, return_counts=True)
-        tree.append((key // len(alphabet), alphabet[key % len(alphabet)], weight))
-    for number in np.unique(tree[0][0]).tolist():
-        low, high, cut = *np.searchsorted(tree[0][0], [number, number + 1]), []
-        cut.append((np.zeros(high - low, np.int64), tree[0][1][low:high], tree[0][2][low:high]))
-        for parent, symbol, weight in tree[1:]:
-            before = low
-            low, high = np.searchsorted(parent, [low, high])
-            cut.append((parent[low:high] - before, symbol[low:high], weight[low:high]))
-        yield number, cut
+        alphabet, rank = np.unique(symbols[at + k], return_inverse=True)
+        key, node, weight = np.unique(node * len(alphabet) + rank, return_inverse=True, return_counts=True)
+        layers.append((key // len(alphabet), alphabet[key % len(alphabet)], weight))
+    return layers
+
+
+def transducers(symbols: np.ndarray, languages: np.ndarray, at: np.ndarray, lengths: np.ndarray, borders: np.ndarray) -> Iterator[tuple[int, list[Layer]]]:
+    """For each prefix range the transducer of the windows that start ``at`` these symbols.
+
+    Windows are dealt to their ranges first, so only those of one range are sorted at a time.
+    """
+    if not len(at):
+        return
+    steps = range(0, len(at), RANGED_WINDOWS)
+    number = np.concatenate([own_ranges(symbols, languages, at[k : k + RANGED_WINDOWS], lengths[k : k + RANGED_WINDOWS], borders) for k in steps])
+    order = np.argsort(number, kind="stable")
+    for own in np.split(order, np.flatnonzero(np.diff(number[order])) + 1):
+        yield int(number[own[0]]), transducer(symbols, languages, at[own], lengths[own])
 
 
 # ------------------------------------------------------------------ counting
@@ -201,6 +220,7 @@ def _shards(borders: np.ndarray, longest: int, marks: np.ndarray | None):
 
     def flush(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         symbols, languages, lengths = (np.concatenate(part) for part in zip(*parts, strict=True))
+        parts.clear()
         at = np.flatnonzero(lengths > (0 if marks is None else 2))
         found = [(number, packed(layers)) for number, layers in transducers(symbols, languages, at, lengths[at], borders)]
         return _batch(found, [])
@@ -219,11 +239,12 @@ def _shards(borders: np.ndarray, longest: int, marks: np.ndarray | None):
                     new = _names(own, languages, known)
                     if new:
                         yield _batch([], new)
-                parts.append((own.words, own.languages, own.room))
-                waiting += len(own.words)
+                kept = slice(None) if marks is None else in_long_windows(own.room)
+                parts.append((own.words[kept], own.languages[kept], own.room[kept]))
+                waiting += len(parts[-1][0])
                 if waiting > TASK_WINDOWS:
                     yield flush(parts)
-                    parts, waiting = [], 0
+                    waiting = 0
         if parts:
             yield flush(parts)
 
