@@ -118,6 +118,20 @@ def test_one_document_of_each_group_stays_whatever_repeats(spark):
     assert near_duplicates.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_pairs_are_confirmed_with_one_shuffle_of_the_sets(spark, tmp_path):
+    rows = [(1, [1, 2, 3, 4]), (2, [1, 2, 3, 4, 5]), (3, [7, 8]), (4, []), (None, [1, 2, 3, 4])]
+    spark.createDataFrame(rows, "id bigint, shingles array<bigint>").write.parquet(f"{tmp_path}/sets")
+    pairs = spark.createDataFrame([(2, 1), (2, 1), (3, 1), (4, 1), (9, 1), (None, 1)], "id bigint, hub bigint")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = near_duplicates._confirmed(spark.read.parquet(f"{tmp_path}/sets"), pairs, 80)
+        assert [tuple(row) for row in found.collect()] == [(2, 1)]
+        assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_rarest_shingles_of_many_sets_take_little_memory(spark):
     sizes, counts = np.tile([0, 300, 700], 2_000), np.arange(1 << near_duplicates.CELL_BITS) % 7
     limits = np.concatenate(([0], np.cumsum(sizes)))

@@ -300,7 +300,8 @@ def _sharing_rare_shingles(sets: DataFrame, placed: DataFrame, percent: int, fol
 
 def _confirmed(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are alike enough, as ``(a, b)``."""
-    hubs = pairs.join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles")), "hub")
+    # Columns are renamed after the join only, so that both joins read one shuffle of the sets.
+    hubs = pairs.alias("p").join(sets.alias("s"), F.col("p.hub") == F.col("s.id")).select("p.id", "p.hub", F.col("s.shingles").alias("hub_shingles"))
     both = hubs.join(sets, "id")
     shared = F.size(F.array_intersect("shingles", "hub_shingles"))
     alike = 100 * shared >= percent * (F.size("shingles") + F.size("hub_shingles") - shared)
